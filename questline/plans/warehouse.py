@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from questline.config import Config
-from questline.plans import cleaning, core, intermediate
+from questline.plans import cleaning, core, intermediate, marts
 from questline.schemas import RAW_TABLES
 from questline.sources.raw import read_raw
 from questline.session import apply_runtime_conf
@@ -160,3 +160,40 @@ class Warehouse:
     @cached_property
     def release_fact(self) -> DataFrame:
         return core.release_fact(self.clean_releases, self.release_measures, self.config)
+
+    # ---- reports ------------------------------------------------------------
+    def monetization(self, match_legacy: bool = False) -> DataFrame:
+        return marts.monetization_mart(self.transaction_fact, self.sku_dim, self.title_dim,
+                                       self.session_fact, match_legacy=match_legacy,
+                                       sku_rows=self.row_count("skus"), config=self.config)
+
+    @cached_property
+    def monetization_mart(self) -> DataFrame:
+        return self.monetization(False)
+
+    @cached_property
+    def monetization_legacy_sku_match(self) -> DataFrame:
+        return self.monetization(True)
+
+    @cached_property
+    def title_performance_mart(self) -> DataFrame:
+        return marts.title_performance_mart(self.title_dim, self.session_fact, self.transaction_fact,
+                                            self.clean_reviews, self.config)
+
+    @cached_property
+    def studio_kpis_mart(self) -> DataFrame:
+        return marts.studio_kpis_mart(self.spark, self.title_dim, self.player_dim, self.session_fact,
+                                      self.transaction_fact, self.clean_marketing_spend, self.config)
+
+    @cached_property
+    def live_ops_health_mart(self) -> DataFrame:
+        return marts.live_ops_health_mart(self.release_fact, self.title_dim, self.transaction_fact,
+                                          self.config, releases_rows=self.row_count("releases"))
+
+    @cached_property
+    def player_retention_mart(self) -> DataFrame:
+        return marts.player_retention_mart(self.player_dim, self.session_fact, self.config)
+
+    @cached_property
+    def player_leaderboard_mart(self) -> DataFrame:
+        return marts.player_leaderboard_mart(self.clean_high_scores)
