@@ -78,9 +78,11 @@ def account_status_history(spark: SparkSession, account_extracts: DataFrame, roo
     the last extract again would change nothing anyway.
     """
     history = latest_history(spark, root)
-    done = None
-    if history is not None:
-        done = history.agg(F.max("valid_from")).first()[0]
+    if history is None:
+        # Nothing stored yet: build every version in one pass.
+        path = store_history(account_status_history_all(account_extracts), root)
+        return spark.read.parquet(path)
+    done = history.agg(F.max("valid_from")).first()[0]
     times = [r[0] for r in account_extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
     for at in times:
         if done is not None and at <= done:
