@@ -28,7 +28,10 @@ from questline.schemas import CORE_DDL
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the declared columns in declared order, cast to the declared types."""
     schema = StructType.fromDDL(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    current = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[
+        F.col(f.name) if current.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
 
 
 def date_calendar(spark: SparkSession, config: Config = Config()) -> DataFrame:

@@ -49,7 +49,9 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, check: bool = True)
     declared = StructType.fromDDL(RAW_DDL[name])
     path = table_path(base_dir, name)
     if check:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        df = spark.read.parquet(path)
+        check_schema(df.schema, declared, name)
+        return df.select(*declared.fieldNames())
     return spark.read.schema(declared).parquet(path)
 
 
