@@ -18,6 +18,7 @@ from questline.functions import (
     to_utc,
 )
 from questline.operators import keep_first
+from questline.sql_text import new_york_to_utc, with_ctes
 
 
 def clean_platforms(platforms: DataFrame, revision: int = 3) -> DataFrame:
@@ -151,3 +152,54 @@ def clean_marketing_spend(marketing_spend: DataFrame) -> DataFrame:
         "campaign_id", "title_id", normalize_label("channel").alias("channel"), "week_start_date",
         "spend_usd", "impressions", "clicks", "installs",
     )
+
+
+# ---- reference SQL ----------------------------------------------------------------
+
+CLEAN_PLATFORMS_SQL = """
+SELECT platform AS platform_id, platform_family, storefront_fee_rate, 3::DECIMAL(9,0) AS additional_fee
+FROM platforms"""
+
+CLEAN_TITLES_SQL = """
+SELECT title_id, trim(title_name) AS title_name, trim(genre) AS genre, trim(sub_genre) AS sub_genre,
+       monetization_model, launch_date, list_price_usd, trim(internal_team) AS internal_team,
+       trim(engine) AS engine, esrb_rating, is_live_service, sunset_date, _loaded_at AS loaded_at
+FROM titles"""
+
+CLEAN_PLAYERS_SQL = """
+SELECT player_id, registered_at, platform_registered_on AS platform_registered_on_id, birth_year,
+       marketing_opt_in, account_status, last_login_at, _loaded_at AS loaded_at,
+       nullif(upper(trim(country_code)), '') AS country_code,
+       lower(replace(trim(acquisition_channel), ' ', '_')) AS acquisition_channel,
+       nullif(trim(acquisition_campaign_id), '') AS acquisition_campaign_id,
+       lower(trim(email)) AS email_address
+FROM players"""
+
+CLEAN_MARKETING_SPEND_SQL = """
+SELECT campaign_id, title_id, lower(replace(trim(channel), ' ', '_')) AS channel, week_start_date,
+       spend_usd, impressions, clicks, installs
+FROM marketing_spend"""
+
+DEDUPE_PLAY_SESSIONS_CTE = """
+dedupe_play_sessions AS (
+  SELECT session_id, player_id, title_id, platform AS platform_id, session_start_at, session_end_at,
+         duration_seconds, device_model, app_version, levels_completed, crashed_flag, network_type,
+         _loaded_at AS loaded_at, nullif(upper(trim(country_code)), '') AS country_code
+  FROM play_sessions
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY _loaded_at, session_start_at) = 1
+)"""
+
+DEDUPE_PLAY_SESSIONS_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, select="SELECT * FROM dedupe_play_sessions")
+
+CLEAN_TRANSACTIONS_CTE = f"""
+clean_transactions AS (
+  SELECT transaction_id, player_id, title_id, transaction_type, currency_code, payment_method,
+         platform AS platform_id, transaction_at AS transaction_at_local, gross_amount_usd, platform_fee_usd,
+         local_amount, is_first_purchase, _loaded_at AS loaded_at,
+         {new_york_to_utc('transaction_at')} AS transaction_at,
+         -gross_amount_usd AS gross_amount_usd_signed,
+         nullif(trim(sku_id), '') AS sku_id
+  FROM transactions
+)"""
+
+CLEAN_TRANSACTIONS_SQL = with_ctes(CLEAN_TRANSACTIONS_CTE, select="SELECT * FROM clean_transactions")

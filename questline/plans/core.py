@@ -23,6 +23,9 @@ from questline.functions import (
 )
 from questline.operators import with_rank_stats, window_join
 from questline.schemas import CORE_DDL
+from questline.plans.cleaning import CLEAN_TRANSACTIONS_CTE, DEDUPE_PLAY_SESSIONS_CTE
+from questline.plans.intermediate import SESSIONS_ENRICHED_CTE, TRANSACTIONS_ENRICHED_CTE
+from questline.sql_text import with_ctes
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -257,3 +260,35 @@ def release_fact(clean_releases: DataFrame, measures: DataFrame, config: Config
         ((sa - sb < 0) | _exceeds(ca, sa, cb, sb, config.crash_rise_threshold)).alias("made_engagement_worse"),
     )
     return conform(out, CORE_DDL["release_fact"])
+
+
+# ---- reference SQL ----------------------------------------------------------------
+
+TRANSACTION_FACT_CTE = """
+transaction_fact AS (
+  SELECT transaction_id, player_id, title_id, platform_id, sku_id, transaction_at, transaction_at_local,
+         transaction_at::DATE AS transaction_date, date_trunc('month', transaction_at)::DATE AS transaction_month,
+         transaction_type, revenue_stream_group, is_live_service_revenue, is_first_purchase, currency_code,
+         payment_method, gross_amount_usd, platform_fee_usd, net_amount_usd,
+         studio_net_revenue_usd::DECIMAL(12,2) AS studio_net_revenue_usd
+  FROM transactions_enriched
+)"""
+
+SESSION_FACT_CTE = """
+session_fact AS (
+  SELECT session_id, player_id, title_id, platform_id, release_id_in_effect, session_start_at, session_end_at,
+         session_start_at::DATE AS session_date, session_month, session_week, duration_seconds::INTEGER AS duration_seconds,
+         duration_minutes AS session_duration_minutes, is_valid_session, levels_completed::INTEGER AS levels_completed,
+         crashed_flag, network_type, device_model, app_version, release_version_in_effect, country_code,
+         registration_cohort_month, week_offset_from_registration::INTEGER AS week_offset_from_registration,
+         is_weekend_session
+  FROM sessions_enriched
+)"""
+
+# Every transaction-side reference query starts from these.
+TRANSACTION_CTES = (CLEAN_TRANSACTIONS_CTE, TRANSACTIONS_ENRICHED_CTE, TRANSACTION_FACT_CTE)
+# Every session-side reference query starts from these.
+SESSION_CTES = (DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, SESSION_FACT_CTE)
+
+TRANSACTION_FACT_SQL = with_ctes(*TRANSACTION_CTES, select="SELECT * FROM transaction_fact")
+SESSION_FACT_SQL = with_ctes(*SESSION_CTES, select="SELECT * FROM session_fact")
