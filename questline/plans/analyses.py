@@ -9,9 +9,10 @@ from pyspark.sql.window import Window
 from questline.config import Config
 from questline.functions import exact, ratio, whole_days_elapsed
 from questline.operators import rank_stats
-from questline.plans.core import conform
+from questline.plans.core import SESSION_CTES, TRANSACTION_CTES, conform
 from questline.plans.marts import history_months
 from questline.plans.intermediate import CATALOG_TYPES, LIVE_SERVICE_TYPES
+from questline.sql_text import exact_ratio, with_ctes
 
 
 def retention_by_channel(retention: DataFrame, weeks=(1, 2, 4)) -> DataFrame:
@@ -181,3 +182,56 @@ __all__ = [
     "status_from_recency", "channel_acquisition_cost", "approx_monthly_active_players",
     "best_score_quantiles", "revenue_reconciliation",
 ]
+
+
+# ---- reference SQL ----------------------------------------------------------------
+REVENUE_BY_TRANSACTION_TYPE_SQL = with_ctes(*TRANSACTION_CTES[:2], """
+by_type AS (SELECT transaction_type, count(*) AS transactions, sum(net_amount_usd) AS net_revenue_usd
+            FROM transactions_enriched GROUP BY transaction_type)""", """
+total AS (SELECT sum(net_amount_usd) AS t FROM transactions_enriched)""", select=f"""
+SELECT transaction_type, transactions, net_revenue_usd,
+       {exact_ratio('net_revenue_usd * 100', 't * 100', 4)} AS share_of_net
+FROM by_type, total""")
+
+SESSION_SHARE_BY_TITLE_SQL = with_ctes(*SESSION_CTES, """
+per_title AS (SELECT title_id, count(*) AS sessions, max(session_start_at) AS last_session_at,
+                     count(*) FILTER (WHERE session_date >= DATE '2026-06-06') AS sessions_since
+              FROM session_fact GROUP BY title_id)""", """
+total AS (SELECT count(*) AS t FROM session_fact)""", select=f"""
+SELECT title_id, sessions, {exact_ratio('sessions', 't', 4)} AS session_share, last_session_at, sessions_since
+FROM per_title, total""")
+
+FLAG_FIRST_PURCHASE_SQL = with_ctes(TRANSACTION_CTES[0], """
+ranked AS (SELECT transaction_id,
+                  row_number() OVER (PARTITION BY player_id ORDER BY transaction_at, transaction_id) AS rn
+           FROM clean_transactions WHERE transaction_type IN ('premium_purchase', 'iap', 'season_pass', 'dlc'))""",
+    select="""
+SELECT t.transaction_id, t.player_id, t.transaction_at, t.is_first_purchase, coalesce(r.rn = 1, false) AS derived_first_purchase
+FROM clean_transactions t LEFT JOIN ranked r ON r.transaction_id = t.transaction_id""")
+
+STATUS_FROM_RECENCY_SQL = with_ctes(SESSION_CTES[0], """
+last_play AS (SELECT player_id, max(session_start_at) AS last_session FROM dedupe_play_sessions GROUP BY player_id)""",
+    """
+activity AS (SELECT p.player_id, coalesce(l.last_session, p.registered_at) AS last_activity_at, p.account_status
+             FROM players p LEFT JOIN last_play l ON l.player_id = p.player_id)""", """
+idle AS (SELECT *, floor((epoch_us(TIMESTAMP '2026-08-05 06:00:00') - epoch_us(last_activity_at)) / 86400000000.0)::BIGINT
+                   AS days_idle FROM activity)""", select="""
+SELECT player_id, last_activity_at, days_idle,
+       CASE WHEN days_idle <= 30 THEN 'active' WHEN days_idle <= 90 THEN 'dormant' ELSE 'churned' END AS derived_status,
+       account_status AS recorded_status,
+       coalesce((CASE WHEN days_idle <= 30 THEN 'active' WHEN days_idle <= 90 THEN 'dormant' ELSE 'churned' END)
+                = account_status, false) AS status_matches
+FROM idle""")
+
+CHANNEL_ACQUISITION_COST_SQL = with_ctes("""
+spend AS (SELECT lower(replace(trim(channel), ' ', '_')) AS channel, sum(spend_usd) AS spend_usd, sum(installs) AS installs
+          FROM marketing_spend WHERE channel IS NOT NULL GROUP BY 1)""", """
+regs AS (SELECT lower(replace(trim(acquisition_channel), ' ', '_')) AS channel, count(*) AS registered_players
+         FROM players WHERE acquisition_channel IS NOT NULL GROUP BY 1)""", """
+joined AS (SELECT coalesce(s.channel, r.channel) AS channel, coalesce(s.spend_usd, 0) AS spend_usd,
+                  coalesce(s.installs, 0) AS installs, coalesce(r.registered_players, 0) AS registered_players
+           FROM spend s FULL OUTER JOIN regs r ON s.channel = r.channel)""", select=f"""
+SELECT channel, spend_usd, installs, registered_players,
+       {exact_ratio('spend_usd * 100', 'installs * 100', 2)} AS cost_per_install_usd,
+       {exact_ratio('spend_usd * 100', 'registered_players * 100', 2)} AS cost_per_registration_usd
+FROM joined""")

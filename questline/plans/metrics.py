@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questline.plans.core import SESSION_CTES, TRANSACTION_CTES
+from questline.sql_text import with_ctes
+
 SESSIONS = "sessions"
 TRANSACTIONS = "transactions"
 
@@ -144,3 +147,86 @@ def monthly_studio_performance(facts: Mapping[str, DataFrame]) -> DataFrame:
 def revenue_by_title_month(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Saved query: net revenue and revenue per paying player by title and month."""
     return query_metrics(facts, ["net_revenue", "arppu"], group_by=["title_id"], grain="month")
+
+
+# ---- reference SQL ----------------------------------------------------------------
+def _tx_sql(select: str) -> str:
+    return with_ctes(*TRANSACTION_CTES, select=select)
+
+
+def _session_sql(select: str) -> str:
+    return with_ctes(*SESSION_CTES, select=select)
+
+
+_TX_MONTH = "date_trunc('month', transaction_date)::DATE AS metric_time__month"
+_SESSION_MONTH = "date_trunc('month', session_date)::DATE AS metric_time__month"
+
+METRIC_NET_REVENUE_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH}, sum(net_amount_usd) AS net_revenue FROM transaction_fact GROUP BY ALL""")
+
+METRIC_GROSS_REVENUE_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH}, sum(gross_amount_usd) AS gross_revenue FROM transaction_fact GROUP BY ALL""")
+
+METRIC_STUDIO_NET_REVENUE_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH}, sum(studio_net_revenue_usd) AS studio_net_revenue FROM transaction_fact GROUP BY ALL""")
+
+METRIC_PAYING_PLAYERS_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH}, count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS paying_players
+FROM transaction_fact GROUP BY ALL""")
+
+METRIC_ARPPU_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH},
+       sum(net_amount_usd)::DOUBLE / nullif(count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END), 0) AS arppu
+FROM transaction_fact GROUP BY ALL""")
+
+REVENUE_BY_TITLE_MONTH_SQL = _tx_sql(f"""
+SELECT title_id, {_TX_MONTH}, sum(net_amount_usd) AS net_revenue,
+       sum(net_amount_usd)::DOUBLE / nullif(count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END), 0) AS arppu
+FROM transaction_fact GROUP BY ALL""")
+
+METRIC_MONTHLY_ACTIVE_PLAYERS_SQL = _session_sql(f"""
+SELECT title_id, {_SESSION_MONTH}, count(DISTINCT player_id) AS monthly_active_players FROM session_fact GROUP BY ALL""")
+
+METRIC_SESSION_COUNT_SQL = _session_sql(f"""
+SELECT title_id, {_SESSION_MONTH}, count(session_id) AS session_count FROM session_fact GROUP BY ALL""")
+
+METRIC_VALID_SESSION_COUNT_SQL = _session_sql(f"""
+SELECT title_id, {_SESSION_MONTH}, count(*) FILTER (WHERE is_valid_session) AS valid_session_count
+FROM session_fact GROUP BY ALL""")
+
+METRIC_PLAY_MINUTES_SQL = _session_sql(f"""
+SELECT title_id, {_SESSION_MONTH}, sum(session_duration_minutes) AS play_minutes FROM session_fact GROUP BY ALL""")
+
+METRIC_COHORT_PLAYERS_SQL = _session_sql("""
+SELECT registration_cohort_month, count(DISTINCT player_id) AS cohort_players FROM session_fact GROUP BY ALL""")
+
+METRIC_WEEK4_RETURNED_PLAYERS_SQL = _session_sql("""
+SELECT registration_cohort_month,
+       count(DISTINCT CASE WHEN week_offset_from_registration = 4 THEN player_id END) AS week4_returned_players
+FROM session_fact GROUP BY ALL""")
+
+METRIC_WEEK_4_RETENTION_SQL = _session_sql("""
+SELECT registration_cohort_month,
+       count(DISTINCT CASE WHEN week_offset_from_registration = 4 THEN player_id END)::DOUBLE
+         / nullif(count(DISTINCT player_id), 0) AS week_4_retention
+FROM session_fact GROUP BY ALL""")
+
+METRIC_PAYER_CONVERSION_RATE_SQL = with_ctes(*TRANSACTION_CTES, *SESSION_CTES, f"""
+payers AS (SELECT title_id, {_TX_MONTH},
+                  count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS paying
+           FROM transaction_fact GROUP BY ALL)""", f"""
+actives AS (SELECT title_id, {_SESSION_MONTH}, count(DISTINCT player_id) AS active FROM session_fact GROUP BY ALL)""",
+    select="""
+SELECT coalesce(p.title_id, a.title_id) AS title_id, coalesce(p.metric_time__month, a.metric_time__month) AS metric_time__month,
+       p.paying::DOUBLE / nullif(a.active, 0) AS payer_conversion_rate
+FROM payers p FULL OUTER JOIN actives a ON p.title_id = a.title_id AND p.metric_time__month = a.metric_time__month""")
+
+MONTHLY_STUDIO_PERFORMANCE_SQL = with_ctes(*TRANSACTION_CTES, *SESSION_CTES, """
+tx AS (SELECT date_trunc('month', transaction_date)::DATE AS m, sum(net_amount_usd) AS net_revenue,
+              count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS paying
+       FROM transaction_fact GROUP BY ALL)""", """
+se AS (SELECT date_trunc('month', session_date)::DATE AS m, count(DISTINCT player_id) AS monthly_active_players
+       FROM session_fact GROUP BY ALL)""", select="""
+SELECT coalesce(tx.m, se.m) AS metric_time__month, tx.net_revenue, se.monthly_active_players,
+       tx.paying::DOUBLE / nullif(se.monthly_active_players, 0) AS payer_conversion_rate
+FROM tx FULL OUTER JOIN se ON tx.m = se.m""")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from questline.functions import REVERSAL_TYPES
 from questline.operators import bounded_broadcast
 from questline.operators.checks import contract_report, duplicate_keys, null_counts, orphans, values_outside
+from questline.plans.core import SESSION_CTES, TRANSACTION_CTES
 from questline.schemas import CORE_DDL, CORE_KEYS
+from questline.sql_text import with_ctes
 
 CLEAN_TABLES = (
     "clean_platforms", "clean_titles", "clean_title_platforms", "clean_skus", "clean_players",
@@ -198,3 +200,36 @@ def quality_report(tables: dict[str, DataFrame], rules: dict[str, DataFrame]) ->
             F.lit("rule").alias("check_type"), F.lit(name).alias("table_name"), F.lit("").alias("column_name"),
             "violations"))
     return _union(rows)
+
+
+# ---- reference SQL ----------------------------------------------------------------
+SESSIONS_BEFORE_REGISTRATION_SQL = with_ctes(*SESSION_CTES, select="""
+SELECT s.session_id, s.player_id, s.session_start_at, p.registered_at
+FROM session_fact s JOIN players p ON p.player_id = s.player_id
+WHERE s.session_start_at < p.registered_at""")
+
+SESSIONS_BEFORE_PLATFORM_LAUNCH_SQL = with_ctes(*SESSION_CTES, select="""
+SELECT s.session_id, s.title_id, s.platform_id, s.session_date, tp.platform_launch_date
+FROM session_fact s JOIN title_platforms tp ON tp.title_id = s.title_id AND tp.platform = s.platform_id
+WHERE s.session_date < tp.platform_launch_date""")
+
+SESSIONS_ON_UNRELEASED_PLATFORM_SQL = with_ctes(*SESSION_CTES, select="""
+SELECT s.session_id, s.title_id, s.platform_id, s.session_date
+FROM session_fact s
+WHERE NOT EXISTS (SELECT 1 FROM title_platforms tp WHERE tp.title_id = s.title_id AND tp.platform = s.platform_id)""")
+
+REFUNDS_EXCEEDING_GROSS_SQL = with_ctes(*TRANSACTION_CTES, """
+per_title AS (
+  SELECT title_id,
+         sum(CASE WHEN transaction_type NOT IN ('refund', 'chargeback') THEN gross_amount_usd ELSE 0 END) AS sold_gross_usd,
+         sum(CASE WHEN transaction_type IN ('refund', 'chargeback') THEN gross_amount_usd ELSE 0 END) AS reversed_gross_usd
+  FROM transaction_fact GROUP BY title_id)""", select="""
+SELECT * FROM per_title WHERE reversed_gross_usd > sold_gross_usd""")
+
+NEGATIVE_NET_REVENUE_MONTHS_SQL = with_ctes(*TRANSACTION_CTES, select="""
+SELECT transaction_month, sum(net_amount_usd) AS net_revenue_usd FROM transaction_fact
+GROUP BY transaction_month HAVING sum(net_amount_usd) < 0""")
+
+UTC_CONVERSION_VIOLATIONS_SQL = with_ctes(*TRANSACTION_CTES, select="""
+SELECT transaction_id, transaction_at, transaction_at_local FROM transaction_fact
+WHERE transaction_at <= transaction_at_local""")
