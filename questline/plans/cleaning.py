@@ -109,6 +109,18 @@ def clean_session_rows(play_sessions: DataFrame) -> DataFrame:
     )
 
 
+def first_load_order(columns: list[str]) -> list:
+    """Sort order that picks a session id's kept row.
+
+    Earliest load, then earliest start. Rows still tied are copies; the
+    remaining columns (non-NULL values first) break the tie so the choice is
+    the same on every run.
+    """
+    head = ["loaded_at", "session_start_at"]
+    rest = [c for c in columns if c not in head and c != "session_id"]
+    return [F.col(c).asc() for c in head] + [F.col(c).asc_nulls_last() for c in rest]
+
+
 def dedupe_play_sessions(play_sessions: DataFrame) -> DataFrame:
     """One row per session id: its earliest load, then earliest start.
 
@@ -116,7 +128,7 @@ def dedupe_play_sessions(play_sessions: DataFrame) -> DataFrame:
     earliest load makes the result independent of later reloads.
     """
     cleaned = clean_session_rows(play_sessions)
-    return keep_first(cleaned, ["session_id"], ["loaded_at", "session_start_at"]).select(*SESSION_COLUMNS)
+    return keep_first(cleaned, ["session_id"], first_load_order(SESSION_COLUMNS)).select(*SESSION_COLUMNS)
 
 
 def clean_transactions(transactions: DataFrame, config: Config = Config()) -> DataFrame:
@@ -186,7 +198,12 @@ dedupe_play_sessions AS (
          duration_seconds, device_model, app_version, levels_completed, crashed_flag, network_type,
          _loaded_at AS loaded_at, nullif(upper(trim(country_code)), '') AS country_code
   FROM play_sessions
-  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY _loaded_at, session_start_at) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY session_id
+    ORDER BY _loaded_at, session_start_at, player_id NULLS LAST, title_id NULLS LAST, platform NULLS LAST,
+             session_end_at NULLS LAST, duration_seconds NULLS LAST, device_model NULLS LAST, app_version NULLS LAST,
+             levels_completed NULLS LAST, crashed_flag NULLS LAST, network_type NULLS LAST,
+             nullif(upper(trim(country_code)), '') NULLS LAST) = 1
 )"""
 
 DEDUPE_PLAY_SESSIONS_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, select="SELECT * FROM dedupe_play_sessions")

@@ -50,7 +50,7 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return w.start()
 
 
-def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, order: list[str],
+def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, order: list,
                        partition_col: str) -> DataFrame:
     """Store the rows of ``batch`` whose ``key`` is new, keeping the first by ``order``.
 
@@ -76,8 +76,8 @@ def start_session_ingest(spark: SparkSession, landing: str, target: str, checkpo
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned = cleaning.clean_session_rows(batch).withColumn(
             "session_month", month_start("session_start_at"))
-        append_first_loads(cleaned, batch_id, target, "session_id", ["loaded_at", "session_start_at"],
-                           "session_month")
+        append_first_loads(cleaned, batch_id, target, "session_id",
+                           cleaning.first_load_order(cleaning.SESSION_COLUMNS), "session_month")
 
     return _start(_raw_stream(spark, landing, "play_sessions", files_per_batch).writeStream
                   .foreachBatch(process), checkpoint, available_now)
@@ -128,7 +128,7 @@ def start_title_day_activity(spark: SparkSession, landing: str, target: str, che
             F.col("session_start_at").cast("date").alias("session_date"),
             month_start("session_start_at").alias("session_month"))
         fresh = append_first_loads(rows, batch_id, sessions_store, "session_id",
-                                   ["loaded_at", "session_start_at"], "session_month")
+                                   cleaning.first_load_order(rows.columns), "session_month")
         months = [r[0] for r in fresh.select("session_month").distinct().collect()]
         if not months:
             return
