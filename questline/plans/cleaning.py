@@ -220,3 +220,25 @@ clean_transactions AS (
 )"""
 
 CLEAN_TRANSACTIONS_SQL = with_ctes(CLEAN_TRANSACTIONS_CTE, select="SELECT * FROM clean_transactions")
+
+CLEAN_TITLE_PLATFORMS_SQL = """
+SELECT title_id, platform AS platform_id, platform_launch_date, store_page_url FROM title_platforms"""
+
+CLEAN_SKUS_SQL = """
+SELECT sku_id, title_id, trim(sku_name) AS sku_name, sku_category, price_usd, is_active, first_available_date
+FROM skus"""
+
+CLEAN_RELEASES_SQL = """
+SELECT release_id, title_id, app_version, released_at, release_type, trim(release_notes) AS release_notes,
+       dev_days_estimated, dev_days_actual, qa_bug_count, is_rollback, _loaded_at AS loaded_at
+FROM releases"""
+
+CLEAN_HIGH_SCORES_SQL = """
+SELECT score_id, player_id, title_id, leaderboard_id, score_value, submitted_at, is_verified, flagged_for_cheating,
+       _loaded_at AS loaded_at
+FROM high_scores"""
+
+CLEAN_REVIEWS_SQL = """
+SELECT review_id, player_id, title_id, platform AS platform_id, rating, review_text_length, reviewed_at,
+       is_recommended, playtime_at_review_hours
+FROM reviews"""

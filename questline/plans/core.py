@@ -24,8 +24,13 @@ from questline.functions import (
 from questline.operators import with_rank_stats, window_join
 from questline.schemas import CORE_DDL
 from questline.plans.cleaning import CLEAN_TRANSACTIONS_CTE, DEDUPE_PLAY_SESSIONS_CTE
-from questline.plans.intermediate import SESSIONS_ENRICHED_CTE, TRANSACTIONS_ENRICHED_CTE
-from questline.sql_text import with_ctes
+from questline.plans.intermediate import (
+    PLAYER_ACTIVITY_CTE,
+    SESSIONS_ENRICHED_CTE,
+    TITLE_ACTIVITY_CTE,
+    TRANSACTIONS_ENRICHED_CTE,
+)
+from questline.sql_text import exact_ratio, with_ctes
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -292,3 +297,142 @@ SESSION_CTES = (DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, SESSION_FACT_CT
 
 TRANSACTION_FACT_SQL = with_ctes(*TRANSACTION_CTES, select="SELECT * FROM transaction_fact")
 SESSION_FACT_SQL = with_ctes(*SESSION_CTES, select="SELECT * FROM session_fact")
+
+DATE_CALENDAR_SQL = """
+SELECT d::DATE AS date_day, year(d) AS year_number, quarter(d) AS quarter_number, month(d) AS month_number,
+       strftime(d, '%b') AS month_name, day(d) AS day_of_month, isodow(d) AS day_of_week_iso,
+       strftime(d, '%a') AS day_name, isodow(d) IN (6, 7) AS is_weekend,
+       date_trunc('week', d)::DATE AS week_start_date, date_trunc('month', d)::DATE AS month_start_date,
+       date_trunc('quarter', d)::DATE AS quarter_start_date,
+       d::DATE BETWEEN DATE '2025-08-01' AND DATE '2026-08-05' AS is_within_history_window
+FROM generate_series(DATE '2025-08-01', DATE '2026-11-02', INTERVAL 1 DAY) AS g(d)"""
+
+SKU_DIM_SQL = """
+SELECT s.sku_id, s.title_id, trim(t.title_name) AS title_name, trim(s.sku_name) AS sku_name, s.sku_category,
+       s.price_usd, s.is_active, s.first_available_date, replace(s.sku_id, 'SKU', 'SK-') AS legacy_sku_id
+FROM skus s LEFT JOIN titles t ON t.title_id = s.title_id"""
+
+TITLE_DIM_CTE = f"""
+title_reach AS (SELECT title_id, count(*) AS platform_count, min(platform_launch_date) AS earliest_platform_launch_date
+                FROM title_platforms GROUP BY title_id),
+title_dim AS (
+  SELECT t.title_id, trim(t.title_name) AS title_name, trim(t.genre) AS genre, trim(t.sub_genre) AS sub_genre,
+         t.monetization_model, t.is_live_service, t.launch_date, t.list_price_usd, trim(t.internal_team) AS internal_team,
+         trim(t.engine) AS engine, t.esrb_rating, t.sunset_date,
+         (DATE '2026-08-05' - t.launch_date) AS days_since_launch,
+         r.earliest_platform_launch_date, a.first_session_at, a.last_session_at, a.days_since_last_session,
+         coalesce(r.platform_count, 0) AS platform_count,
+         CASE WHEN (DATE '2026-08-05' - t.launch_date) <= 90 THEN 'launch_window'
+              WHEN coalesce(a.days_since_last_session, 9999) > 60 AND (DATE '2026-08-05' - t.launch_date) > 365
+                THEN 'sunset_candidate'
+              WHEN (DATE '2026-08-05' - t.launch_date) <= 365 THEN 'growth'
+              WHEN coalesce(a.active_players_last_90d, 0) >= 5 THEN 'mature'
+              ELSE 'declining' END AS lifecycle_stage,
+         coalesce(a.lifetime_sessions, 0) AS lifetime_sessions, coalesce(a.lifetime_players, 0) AS lifetime_players,
+         coalesce(a.sessions_last_60d, 0) AS sessions_last_60d,
+         coalesce(a.active_players_last_90d, 0) AS active_players_last_90d,
+         {exact_ratio('a.rating_sum', 'a.review_count', 2)} AS avg_review_rating,
+         coalesce(a.review_count, 0) AS review_count,
+         {exact_ratio('a.recommended', 'a.review_count', 4)} AS recommend_rate
+  FROM titles t LEFT JOIN title_activity a ON a.title_id = t.title_id LEFT JOIN title_reach r ON r.title_id = t.title_id
+)"""
+
+TITLE_DIM_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, TITLE_ACTIVITY_CTE, TITLE_DIM_CTE,
+                          select="SELECT * FROM title_dim")
+
+PLAYER_SPEND_CTE = """
+player_spend AS (
+  SELECT player_id,
+         sum(CASE WHEN transaction_type IN ('iap', 'season_pass', 'refund', 'chargeback') THEN net_amount_usd ELSE 0 END)
+           AS live_service_net_usd,
+         sum(net_amount_usd) AS lifetime_net_revenue_usd,
+         sum(studio_net_revenue_usd) AS lifetime_studio_net_usd,
+         min(CASE WHEN is_first_purchase THEN transaction_at END) AS first_purchase_at
+  FROM transactions_enriched GROUP BY player_id
+)"""
+
+PLAYER_DIM_CTE = """
+player_dim AS (
+  SELECT p.player_id, p.registered_at, date_trunc('month', p.registered_at)::DATE AS registration_cohort_month,
+         nullif(upper(trim(p.country_code)), '') AS country_code, p.platform_registered_on AS platform_registered_on_id,
+         lower(replace(trim(p.acquisition_channel), ' ', '_')) AS acquisition_channel,
+         nullif(trim(p.acquisition_campaign_id), '') AS acquisition_campaign_id,
+         p.birth_year, 2026 - p.birth_year AS age_years, p.marketing_opt_in, p.account_status, p.last_login_at,
+         coalesce(a.lifetime_sessions, 0) AS lifetime_sessions,
+         coalesce(a.lifetime_valid_sessions, 0) AS lifetime_valid_sessions,
+         coalesce(a.lifetime_play_minutes, 0) AS lifetime_play_minutes,
+         coalesce(a.distinct_titles_played, 0) AS distinct_titles_played,
+         a.first_session_at, a.last_session_at,
+         (DATE '2026-08-05' - a.last_session_at::DATE) AS days_since_last_session,
+         a.favorite_title_id, trim(t.title_name) AS favorite_title_name, a.primary_platform_id,
+         coalesce(sp.live_service_net_usd, 0) AS live_service_net_usd,
+         coalesce(sp.lifetime_net_revenue_usd, 0) AS lifetime_net_revenue_usd,
+         coalesce(sp.lifetime_studio_net_usd, 0) AS lifetime_studio_net_usd,
+         CASE WHEN sp.live_service_net_usd >= 300 THEN 'whale' WHEN sp.live_service_net_usd >= 50 THEN 'dolphin'
+              WHEN sp.live_service_net_usd >= 0.01 THEN 'minnow' ELSE 'non_payer' END AS payer_segment,
+         coalesce(sp.live_service_net_usd >= 0.01, false) AS is_payer,
+         sp.first_purchase_at,
+         coalesce((DATE '2026-08-05' - a.last_session_at::DATE) > 30, true) AS is_churned
+  FROM players p
+  LEFT JOIN player_activity a ON a.player_id = p.player_id
+  LEFT JOIN player_spend sp ON sp.player_id = p.player_id
+  LEFT JOIN titles t ON t.title_id = a.favorite_title_id
+)"""
+
+PLAYER_DIM_CTES = (DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, PLAYER_ACTIVITY_CTE, CLEAN_TRANSACTIONS_CTE,
+                   TRANSACTIONS_ENRICHED_CTE, PLAYER_SPEND_CTE, PLAYER_DIM_CTE)
+
+PLAYER_DIM_SQL = with_ctes(*PLAYER_DIM_CTES, select="SELECT * FROM player_dim")
+
+HIGH_SCORE_FACT_SQL = f"""
+WITH eligible AS (
+  SELECT score_id,
+         rank() OVER (PARTITION BY leaderboard_id ORDER BY score_value DESC) AS leaderboard_rank,
+         rank() OVER (PARTITION BY leaderboard_id ORDER BY score_value) - 1 AS n_lower,
+         count(*) OVER (PARTITION BY leaderboard_id) AS n_board
+  FROM high_scores WHERE flagged_for_cheating = false)
+SELECT h.score_id, h.player_id, h.title_id, h.leaderboard_id, h.score_value, h.submitted_at,
+       h.submitted_at::DATE AS submitted_date, h.is_verified, h.flagged_for_cheating, e.leaderboard_rank,
+       CASE WHEN e.n_board = 1 THEN 0 ELSE {exact_ratio('e.n_lower', 'e.n_board - 1', 4)} END AS score_percentile
+FROM high_scores h LEFT JOIN eligible e ON e.score_id = h.score_id"""
+
+RELEASE_MEASURES_CTE = """
+release_sessions AS (
+  SELECT r.release_id, s.player_id, s.crashed_flag, s.is_valid_session, s.duration_minutes,
+         s.session_start_at < r.released_at AS is_pre
+  FROM releases r JOIN sessions_enriched s
+    ON s.title_id = r.title_id AND s.session_start_at >= r.released_at - INTERVAL 10 DAY
+   AND s.session_start_at < r.released_at + INTERVAL 10 DAY),
+release_measures AS (
+  SELECT release_id,
+         count(*) FILTER (WHERE is_pre) AS sb, count(*) FILTER (WHERE NOT is_pre) AS sa,
+         count(DISTINCT player_id) FILTER (WHERE is_pre) AS pb, count(DISTINCT player_id) FILTER (WHERE NOT is_pre) AS pa,
+         count(*) FILTER (WHERE is_pre AND crashed_flag) AS cb, count(*) FILTER (WHERE NOT is_pre AND crashed_flag) AS ca,
+         sum(duration_minutes) FILTER (WHERE is_pre AND is_valid_session) AS mb,
+         count(*) FILTER (WHERE is_pre AND is_valid_session) AS vb,
+         sum(duration_minutes) FILTER (WHERE NOT is_pre AND is_valid_session) AS ma,
+         count(*) FILTER (WHERE NOT is_pre AND is_valid_session) AS va
+  FROM release_sessions GROUP BY release_id)"""
+
+RELEASE_FACT_CTE = f"""
+release_fact AS (
+  SELECT r.release_id, r.title_id, r.app_version, r.released_at, r.released_at::DATE AS released_date, r.release_type,
+         r.is_rollback, r.dev_days_estimated, r.dev_days_actual, r.dev_days_actual - r.dev_days_estimated AS dev_days_variance,
+         {exact_ratio('r.dev_days_actual - r.dev_days_estimated', 'r.dev_days_estimated', 4)} AS dev_days_variance_pct,
+         r.dev_days_actual > r.dev_days_estimated AS is_over_budget, r.qa_bug_count,
+         coalesce(m.sb, 0) AS sessions_10d_before, coalesce(m.sa, 0) AS sessions_10d_after,
+         coalesce(m.sa, 0) - coalesce(m.sb, 0) AS session_count_delta,
+         coalesce(m.pb, 0) AS active_players_10d_before, coalesce(m.pa, 0) AS active_players_10d_after,
+         {exact_ratio('m.cb', 'm.sb', 4)} AS crash_rate_10d_before,
+         {exact_ratio('m.ca', 'm.sa', 4)} AS crash_rate_10d_after,
+         {exact_ratio('m.mb * 100', 'm.vb * 100', 2)} AS avg_minutes_10d_before,
+         {exact_ratio('m.ma * 100', 'm.va * 100', 2)} AS avg_minutes_10d_after,
+         (coalesce(m.sa, 0) < coalesce(m.sb, 0))
+         OR (20 * coalesce(m.ca, 0)::HUGEINT * greatest(coalesce(m.sb, 0), 1)
+             > 20 * CASE WHEN coalesce(m.sb, 0) > 0 THEN m.cb ELSE 0 END::HUGEINT * greatest(coalesce(m.sa, 0), 1)
+               + greatest(coalesce(m.sa, 0), 1)::HUGEINT * greatest(coalesce(m.sb, 0), 1))
+           AS made_engagement_worse
+  FROM releases r LEFT JOIN release_measures m ON m.release_id = r.release_id)"""
+
+RELEASE_FACT_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, RELEASE_MEASURES_CTE, RELEASE_FACT_CTE,
+                             select="SELECT * FROM release_fact")
