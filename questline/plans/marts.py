@@ -15,7 +15,18 @@ from pyspark.sql.window import Window
 from questline.config import Config
 from questline.functions import REVERSAL_TYPES, exact, month_start, ratio
 from questline.operators import bounded_broadcast, rank_stats, top_share, window_join
-from questline.plans.core import conform
+from questline.plans.cleaning import DEDUPE_PLAY_SESSIONS_CTE
+from questline.plans.core import (
+    RELEASE_FACT_CTE,
+    RELEASE_MEASURES_CTE,
+    SESSION_CTES,
+    SESSION_FACT_CTE,
+    TITLE_DIM_CTE,
+    TRANSACTION_CTES,
+    conform,
+)
+from questline.plans.intermediate import SESSIONS_ENRICHED_CTE, TITLE_ACTIVITY_CTE
+from questline.sql_text import exact_ratio, with_ctes
 
 MONETIZATION_DDL = (
     "title_id string, title_name string, purchase_category string, activity_month date, "
@@ -399,3 +410,207 @@ def player_leaderboard_mart(clean_scores: DataFrame) -> DataFrame:
         _percentile("g_").alias("percentile_global"),
     )
     return conform(out, LEADERBOARD_DDL)
+
+
+# ---- reference SQL ----------------------------------------------------------------
+_SALES_CTES = (*TRANSACTION_CTES, *SESSION_CTES)
+
+
+def _monetization_sql(match_legacy: bool) -> str:
+    if match_legacy:
+        lookup = """
+sku_lookup AS (
+  SELECT k, arg_min(cat, pref) AS cat FROM (
+    SELECT sku_id AS k, sku_category AS cat, 0 AS pref FROM skus
+    UNION ALL SELECT replace(sku_id, 'SKU', 'SK-'), sku_category, 1 FROM skus) GROUP BY k)"""
+    else:
+        lookup = "sku_lookup AS (SELECT sku_id AS k, sku_category AS cat FROM skus)"
+    return with_ctes(*_SALES_CTES, lookup, """
+categorized AS (
+  SELECT t.*, CASE WHEN t.transaction_type = 'premium_purchase' THEN 'premium_base' ELSE coalesce(l.cat, 'other') END
+                AS purchase_category
+  FROM transaction_fact t LEFT JOIN sku_lookup l ON l.k = t.sku_id)""", """
+cells AS (
+  SELECT title_id, purchase_category, transaction_month AS activity_month,
+         count(*) FILTER (WHERE transaction_type NOT IN ('refund', 'chargeback')) AS purchase_count,
+         count(*) FILTER (WHERE transaction_type IN ('refund', 'chargeback')) AS refund_count,
+         count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS paying_players,
+         count(*) FILTER (WHERE is_first_purchase) AS first_purchases,
+         coalesce(sum(gross_amount_usd) FILTER (WHERE transaction_type NOT IN ('refund', 'chargeback')), 0)
+           AS gross_revenue_usd,
+         sum(net_amount_usd) AS net_revenue_usd, sum(studio_net_revenue_usd) AS studio_net_revenue_usd,
+         coalesce(sum(gross_amount_usd) FILTER (WHERE transaction_type IN ('refund', 'chargeback')), 0)
+           AS refund_gross_usd
+  FROM categorized GROUP BY ALL)""", """
+actives AS (SELECT title_id, session_month AS activity_month, count(DISTINCT player_id) AS mau
+            FROM session_fact GROUP BY ALL)""", select=f"""
+SELECT c.title_id, trim(t.title_name) AS title_name, c.purchase_category, c.activity_month, c.purchase_count,
+       c.refund_count, c.paying_players, c.first_purchases, c.gross_revenue_usd, c.net_revenue_usd,
+       c.studio_net_revenue_usd, c.refund_gross_usd, coalesce(a.mau, 0) AS monthly_active_players,
+       {exact_ratio('c.paying_players', 'coalesce(a.mau, 0)', 4)} AS attach_rate,
+       {exact_ratio('c.first_purchases', 'coalesce(a.mau, 0)', 4)} AS first_purchase_conversion_rate,
+       {exact_ratio('c.refund_gross_usd * 100', 'c.gross_revenue_usd * 100', 4)} AS refund_rate
+FROM cells c LEFT JOIN titles t ON t.title_id = c.title_id
+LEFT JOIN actives a ON a.title_id = c.title_id AND a.activity_month = c.activity_month""")
+
+
+MONETIZATION_MART_SQL = _monetization_sql(False)
+MONETIZATION_LEGACY_SKU_MATCH_SQL = _monetization_sql(True)
+
+_DIM_CTES = (*TRANSACTION_CTES, DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, SESSION_FACT_CTE,
+             TITLE_ACTIVITY_CTE, TITLE_DIM_CTE)
+
+TITLE_PERFORMANCE_MART_SQL = with_ctes(*_DIM_CTES, """
+grid AS (
+  SELECT title_id, title_name, monetization_model, lifecycle_stage,
+         unnest(generate_series(greatest(date_trunc('month', launch_date)::DATE, DATE '2025-08-01'),
+                                DATE '2026-08-01', INTERVAL 1 MONTH))::DATE AS activity_month
+  FROM title_dim)""", """
+sess AS (SELECT title_id, session_month AS activity_month, count(DISTINCT player_id) AS mau, count(*) AS sessions,
+                count(*) FILTER (WHERE is_valid_session) AS valid_sessions,
+                sum(session_duration_minutes) FILTER (WHERE is_valid_session) AS valid_minutes
+         FROM session_fact GROUP BY ALL)""", """
+tx AS (SELECT title_id, transaction_month AS activity_month,
+              count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS payers,
+              sum(net_amount_usd) AS net, sum(studio_net_revenue_usd) AS studio
+       FROM transaction_fact GROUP BY ALL)""", """
+rv AS (SELECT title_id, date_trunc('month', reviewed_at)::DATE AS activity_month, count(*) AS review_count,
+              sum(rating) AS rating_sum
+       FROM reviews GROUP BY ALL)""", """
+filled AS (
+  SELECT g.*, coalesce(s.mau, 0) AS monthly_active_players, coalesce(s.sessions, 0) AS sessions,
+         coalesce(s.valid_sessions, 0) AS valid_sessions, coalesce(x.payers, 0) AS paying_players,
+         coalesce(r.review_count, 0) AS review_count, coalesce(x.net, 0) AS net_revenue_usd,
+         coalesce(x.studio, 0) AS studio_net_revenue_usd, s.valid_minutes, r.rating_sum
+  FROM grid g
+  LEFT JOIN sess s ON s.title_id = g.title_id AND s.activity_month = g.activity_month
+  LEFT JOIN tx x ON x.title_id = g.title_id AND x.activity_month = g.activity_month
+  LEFT JOIN rv r ON r.title_id = g.title_id AND r.activity_month = g.activity_month)""", select=f"""
+SELECT title_id, title_name, monetization_model, lifecycle_stage, activity_month, monthly_active_players, sessions,
+       valid_sessions, paying_players, review_count,
+       {exact_ratio('valid_sessions', 'monthly_active_players', 2)} AS sessions_per_active_player,
+       {exact_ratio('valid_minutes * 100', 'valid_sessions * 100', 2)} AS avg_session_minutes,
+       net_revenue_usd, studio_net_revenue_usd,
+       {exact_ratio('net_revenue_usd * 100', 'monthly_active_players * 100', 2)} AS arpu_usd,
+       {exact_ratio('net_revenue_usd * 100', 'paying_players * 100', 2)} AS arppu_usd,
+       {exact_ratio('paying_players', 'monthly_active_players', 4)} AS payer_conversion_rate,
+       {exact_ratio('rating_sum', 'review_count', 2)} AS avg_review_rating,
+       monthly_active_players - lag(monthly_active_players) OVER w AS map_mom_delta,
+       net_revenue_usd - lag(net_revenue_usd) OVER w AS net_revenue_mom_delta,
+       monthly_active_players >= 5 AS has_sufficient_volume
+FROM filled WINDOW w AS (PARTITION BY title_id ORDER BY activity_month)""")
+
+STUDIO_KPIS_MART_SQL = with_ctes(*_DIM_CTES, """
+months AS (SELECT unnest(generate_series(DATE '2025-08-01', DATE '2026-08-01', INTERVAL 1 MONTH))::DATE AS activity_month)""",
+    """
+portfolio AS (SELECT count(*) AS titles_total, count(*) FILTER (WHERE lifecycle_stage = 'launch_window') AS titles_in_launch,
+                     count(*) FILTER (WHERE lifecycle_stage = 'declining') AS titles_declining,
+                     count(*) FILTER (WHERE lifecycle_stage = 'sunset_candidate') AS titles_sunset_candidate
+              FROM title_dim)""", """
+sess AS (SELECT session_month AS activity_month, count(DISTINCT player_id) AS mau, count(*) AS sessions
+         FROM session_fact GROUP BY ALL)""", """
+regs AS (SELECT date_trunc('month', registered_at)::DATE AS activity_month, count(*) AS regs FROM players GROUP BY ALL)""",
+    """
+tx AS (SELECT transaction_month AS activity_month, sum(net_amount_usd) AS net, sum(studio_net_revenue_usd) AS studio,
+              coalesce(sum(net_amount_usd) FILTER (WHERE transaction_type = 'premium_purchase'), 0) AS premium,
+              coalesce(sum(net_amount_usd) FILTER (WHERE transaction_type = 'iap'), 0) AS iap,
+              coalesce(sum(net_amount_usd) FILTER (WHERE transaction_type = 'season_pass'), 0) AS season_pass,
+              coalesce(sum(net_amount_usd) FILTER (WHERE transaction_type = 'dlc'), 0) AS dlc,
+              coalesce(sum(net_amount_usd) FILTER (WHERE transaction_type IN ('refund', 'chargeback')), 0) AS reversals,
+              count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS payers
+       FROM transaction_fact GROUP BY ALL)""", """
+by_title AS (SELECT transaction_month AS activity_month, title_id, sum(net_amount_usd) AS t FROM transaction_fact GROUP BY ALL)""",
+    """
+by_player AS (SELECT transaction_month AS activity_month, player_id, sum(net_amount_usd) AS t FROM transaction_fact GROUP BY ALL)""",
+    f"""
+top_title AS (SELECT activity_month, {exact_ratio('max(t) * 100', 'sum(t) * 100', 4)} AS share FROM by_title GROUP BY ALL)""",
+    f"""
+top_player AS (SELECT activity_month, {exact_ratio('max(t) * 100', 'sum(t) * 100', 4)} AS share FROM by_player GROUP BY ALL)""",
+    """
+mkt AS (SELECT date_trunc('month', week_start_date)::DATE AS activity_month, sum(spend_usd) AS spend,
+               sum(installs) AS installs FROM marketing_spend GROUP BY ALL)""", select=f"""
+SELECT m.activity_month, p.titles_total, p.titles_in_launch, p.titles_declining, p.titles_sunset_candidate,
+       coalesce(s.mau, 0) AS monthly_active_players, coalesce(s.sessions, 0) AS sessions,
+       coalesce(r.regs, 0) AS new_registrations, coalesce(x.net, 0) AS net_revenue_usd,
+       coalesce(x.studio, 0) AS studio_net_revenue_usd, coalesce(x.premium, 0) AS net_revenue_premium_usd,
+       coalesce(x.iap, 0) AS net_revenue_iap_usd, coalesce(x.season_pass, 0) AS net_revenue_season_pass_usd,
+       coalesce(x.dlc, 0) AS net_revenue_dlc_usd, coalesce(x.reversals, 0) AS refunds_chargebacks_usd,
+       coalesce(x.payers, 0) AS paying_players,
+       {exact_ratio('coalesce(x.payers, 0)', 'coalesce(s.mau, 0)', 4)} AS payer_conversion_rate,
+       {exact_ratio('coalesce(x.net, 0) * 100', 'coalesce(s.mau, 0) * 100', 2)} AS arpu_usd,
+       tt.share AS top_title_revenue_share, tp.share AS top_player_revenue_share,
+       coalesce(k.spend, 0) AS marketing_spend_usd, coalesce(k.installs, 0) AS marketing_installs,
+       {exact_ratio('coalesce(k.spend, 0) * 100', 'coalesce(r.regs, 0) * 100', 2)} AS blended_cac_usd
+FROM months m CROSS JOIN portfolio p
+LEFT JOIN sess s ON s.activity_month = m.activity_month LEFT JOIN regs r ON r.activity_month = m.activity_month
+LEFT JOIN tx x ON x.activity_month = m.activity_month LEFT JOIN top_title tt ON tt.activity_month = m.activity_month
+LEFT JOIN top_player tp ON tp.activity_month = m.activity_month LEFT JOIN mkt k ON k.activity_month = m.activity_month""")
+
+LIVE_OPS_HEALTH_MART_SQL = with_ctes(*_DIM_CTES, RELEASE_MEASURES_CTE, RELEASE_FACT_CTE, """
+revenue AS (
+  SELECT r.release_id,
+         coalesce(sum(t.net_amount_usd) FILTER (WHERE t.transaction_at < r.released_at), 0) AS rb,
+         coalesce(sum(t.net_amount_usd) FILTER (WHERE t.transaction_at >= r.released_at), 0) AS ra
+  FROM releases r JOIN transaction_fact t ON t.title_id = r.title_id
+   AND t.transaction_at >= r.released_at - INTERVAL 10 DAY AND t.transaction_at < r.released_at + INTERVAL 10 DAY
+  GROUP BY r.release_id)""", select=f"""
+SELECT f.release_id, f.title_id, d.title_name, d.lifecycle_stage, f.app_version, f.released_date, f.release_type,
+       f.is_rollback, f.dev_days_estimated, f.dev_days_actual, f.dev_days_variance, f.dev_days_variance_pct,
+       f.is_over_budget, f.qa_bug_count, f.sessions_10d_before, f.sessions_10d_after, f.session_count_delta,
+       f.active_players_10d_before, f.active_players_10d_after, f.avg_minutes_10d_before, f.avg_minutes_10d_after,
+       f.crash_rate_10d_before, f.crash_rate_10d_after, f.made_engagement_worse,
+       f.active_players_10d_after - f.active_players_10d_before AS active_players_delta,
+       f.avg_minutes_10d_after - f.avg_minutes_10d_before AS avg_minutes_delta,
+       f.crash_rate_10d_after - f.crash_rate_10d_before AS crash_rate_delta,
+       coalesce(v.rb, 0) AS net_revenue_10d_before, coalesce(v.ra, 0) AS net_revenue_10d_after,
+       {exact_ratio('coalesce(v.rb, 0) * 100', 'f.active_players_10d_before * 100', 2)} AS net_rev_per_active_before,
+       {exact_ratio('coalesce(v.ra, 0) * 100', 'f.active_players_10d_after * 100', 2)} AS net_rev_per_active_after,
+       f.made_engagement_worse OR f.crash_rate_10d_after > 0.15
+         OR (f.is_over_budget AND f.dev_days_variance_pct > 0.30) AS regressed_release
+FROM release_fact f LEFT JOIN title_dim d ON d.title_id = f.title_id LEFT JOIN revenue v ON v.release_id = f.release_id""")
+
+PLAYER_RETENTION_CTE = f"""
+cohort_players AS (
+  SELECT player_id, date_trunc('month', registered_at)::DATE AS registration_cohort_month,
+         lower(replace(trim(acquisition_channel), ' ', '_')) AS acquisition_channel
+  FROM players),
+cohorts AS (SELECT registration_cohort_month, acquisition_channel, count(*) AS cohort_size
+            FROM cohort_players GROUP BY ALL),
+retention_grid AS (SELECT *, unnest(generate_series(0, 8))::BIGINT AS week_offset FROM cohorts),
+played_weeks AS (SELECT DISTINCT player_id, week_offset_from_registration AS week_offset FROM session_fact
+                 WHERE week_offset_from_registration BETWEEN 0 AND 8),
+retained AS (SELECT c.registration_cohort_month, c.acquisition_channel, w.week_offset, count(*) AS retained_players
+             FROM played_weeks w JOIN cohort_players c ON c.player_id = w.player_id GROUP BY ALL),
+player_retention AS (
+  SELECT g.registration_cohort_month, g.acquisition_channel, g.week_offset, g.cohort_size,
+         coalesce(r.retained_players, 0) AS retained_players,
+         g.registration_cohort_month + (7 * g.week_offset)::INTEGER <= DATE '2026-08-05' AS is_observable,
+         CASE WHEN g.registration_cohort_month + (7 * g.week_offset)::INTEGER <= DATE '2026-08-05'
+              THEN {exact_ratio('coalesce(r.retained_players, 0)', 'g.cohort_size', 4)} END AS retention_rate
+  FROM retention_grid g LEFT JOIN retained r
+    ON r.registration_cohort_month = g.registration_cohort_month AND r.acquisition_channel = g.acquisition_channel
+   AND r.week_offset = g.week_offset)"""
+
+PLAYER_RETENTION_MART_SQL = with_ctes(*SESSION_CTES, PLAYER_RETENTION_CTE, select="SELECT * FROM player_retention")
+
+PLAYER_LEADERBOARD_MART_SQL = f"""
+WITH best AS (
+  SELECT player_id, title_id, leaderboard_id, max(score_value) AS best_score, count(*) AS legit_submissions
+  FROM high_scores WHERE flagged_for_cheating = false GROUP BY ALL),
+flagged AS (
+  SELECT player_id, title_id, leaderboard_id, count(*) AS n FROM high_scores WHERE flagged_for_cheating = true
+  GROUP BY ALL),
+ranked AS (
+  SELECT b.*, rank() OVER (PARTITION BY leaderboard_id ORDER BY best_score DESC) AS rank_in_leaderboard,
+         count(*) OVER (PARTITION BY leaderboard_id) AS leaderboard_player_count,
+         rank() OVER (PARTITION BY leaderboard_id ORDER BY best_score) - 1 AS board_lower,
+         rank() OVER (ORDER BY best_score) - 1 AS global_lower, count(*) OVER () AS global_count
+  FROM best b)
+SELECT r.player_id, r.title_id, r.leaderboard_id, r.best_score, r.legit_submissions, r.rank_in_leaderboard,
+       r.leaderboard_player_count, coalesce(f.n, 0) AS flagged_submissions,
+       CASE WHEN r.leaderboard_player_count = 1 THEN 0
+            ELSE {exact_ratio('r.board_lower', 'r.leaderboard_player_count - 1', 4)} END AS percentile_in_leaderboard,
+       CASE WHEN r.global_count = 1 THEN 0
+            ELSE {exact_ratio('r.global_lower', 'r.global_count - 1', 4)} END AS percentile_global
+FROM ranked r LEFT JOIN flagged f
+  ON f.player_id = r.player_id AND f.title_id = r.title_id AND f.leaderboard_id = r.leaderboard_id"""
