@@ -9,9 +9,15 @@ from pyspark.sql.window import Window
 from questline.config import Config
 from questline.functions import exact, ratio, whole_days_elapsed
 from questline.operators import rank_stats
-from questline.plans.core import SESSION_CTES, TRANSACTION_CTES, conform
-from questline.plans.marts import history_months
-from questline.plans.intermediate import CATALOG_TYPES, LIVE_SERVICE_TYPES
+from questline.plans.cleaning import DEDUPE_PLAY_SESSIONS_CTE
+from questline.plans.core import PLAYER_DIM_CTES, SESSION_CTES, TITLE_DIM_CTE, TRANSACTION_CTES, conform
+from questline.plans.marts import PLAYER_RETENTION_CTE, history_months
+from questline.plans.intermediate import (
+    CATALOG_TYPES,
+    LIVE_SERVICE_TYPES,
+    SESSIONS_ENRICHED_CTE,
+    TITLE_ACTIVITY_CTE,
+)
 from questline.sql_text import exact_ratio, with_ctes
 
 
@@ -235,3 +241,25 @@ SELECT channel, spend_usd, installs, registered_players,
        {exact_ratio('spend_usd * 100', 'installs * 100', 2)} AS cost_per_install_usd,
        {exact_ratio('spend_usd * 100', 'registered_players * 100', 2)} AS cost_per_registration_usd
 FROM joined""")
+
+RETENTION_BY_CHANNEL_SQL = with_ctes(*SESSION_CTES, PLAYER_RETENTION_CTE, select=f"""
+SELECT acquisition_channel, week_offset, sum(retained_players) AS retained_players, sum(cohort_size) AS cohort_players,
+       {exact_ratio('sum(retained_players)', 'sum(cohort_size)', 3)} AS retention_rate
+FROM player_retention WHERE week_offset IN (1, 2, 4) AND is_observable GROUP BY ALL""")
+
+TOP_SPENDERS_SQL = with_ctes(*PLAYER_DIM_CTES, select="""
+SELECT row_number() OVER (ORDER BY live_service_net_usd DESC, player_id) AS spend_rank, player_id, payer_segment,
+       live_service_net_usd, lifetime_net_revenue_usd
+FROM player_dim ORDER BY live_service_net_usd DESC, player_id LIMIT 10""")
+
+TITLE_DROUGHT_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, TITLE_ACTIVITY_CTE, TITLE_DIM_CTE,
+                              select="""
+SELECT title_id, title_name, lifecycle_stage, lifetime_sessions, days_since_last_session FROM title_dim""")
+
+REVENUE_BY_PAYER_SEGMENT_SQL = with_ctes(*PLAYER_DIM_CTES, """
+seg AS (SELECT payer_segment, count(*) AS players, sum(live_service_net_usd) AS live_service_net_usd
+        FROM player_dim GROUP BY ALL)""", """
+total AS (SELECT sum(live_service_net_usd) AS t FROM player_dim)""", select=f"""
+SELECT payer_segment, players, live_service_net_usd,
+       {exact_ratio('live_service_net_usd * 100', 't * 100', 4)} AS share_of_live_service_net
+FROM seg, total""")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from questline.functions import REVERSAL_TYPES
 from questline.operators import bounded_broadcast
 from questline.operators.checks import contract_report, duplicate_keys, null_counts, orphans, values_outside
+from questline.plans import cleaning
 from questline.plans.core import SESSION_CTES, TRANSACTION_CTES
 from questline.schemas import CORE_DDL, CORE_KEYS
 from questline.sql_text import with_ctes
@@ -233,3 +234,82 @@ GROUP BY transaction_month HAVING sum(net_amount_usd) < 0""")
 UTC_CONVERSION_VIOLATIONS_SQL = with_ctes(*TRANSACTION_CTES, select="""
 SELECT transaction_id, transaction_at, transaction_at_local FROM transaction_fact
 WHERE transaction_at <= transaction_at_local""")
+
+CLEAN_TABLE_CTES = (
+    f"clean_platforms AS ({cleaning.CLEAN_PLATFORMS_SQL})",
+    f"clean_titles AS ({cleaning.CLEAN_TITLES_SQL})",
+    f"clean_title_platforms AS ({cleaning.CLEAN_TITLE_PLATFORMS_SQL})",
+    f"clean_skus AS ({cleaning.CLEAN_SKUS_SQL})",
+    f"clean_players AS ({cleaning.CLEAN_PLAYERS_SQL})",
+    f"clean_releases AS ({cleaning.CLEAN_RELEASES_SQL})",
+    cleaning.DEDUPE_PLAY_SESSIONS_CTE,
+    cleaning.CLEAN_TRANSACTIONS_CTE,
+    f"clean_high_scores AS ({cleaning.CLEAN_HIGH_SCORES_SQL})",
+    f"clean_reviews AS ({cleaning.CLEAN_REVIEWS_SQL})",
+    f"clean_marketing_spend AS ({cleaning.CLEAN_MARKETING_SPEND_SQL})",
+)
+
+
+def _literal(v) -> str:
+    return f"'{v}'" if isinstance(v, str) else str(v)
+
+
+def _not_null_selects() -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+            for t, cols in NOT_NULL_CHECKS.items() for c in cols]
+
+
+def _duplicate_selects() -> list[str]:
+    out = []
+    for t, keys in UNIQUE_CHECKS:
+        present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        value = "concat_ws('|', " + ", ".join(f"{k}::VARCHAR" for k in keys) + ")"
+        out.append(f"SELECT '{t}' AS table_name, '{','.join(keys)}' AS key_columns, {value} AS key_value, "
+                   f"count(*) AS occurrences FROM {t} WHERE {present} GROUP BY {', '.join(keys)} HAVING count(*) > 1")
+    return out
+
+
+def _accepted_selects() -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS bad_value, count(*) AS violating_rows "
+            f"FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(_literal(v) for v in vals)}) GROUP BY {c}"
+            for t, c, vals in ACCEPTED_VALUES]
+
+
+def _orphan_selects() -> list[str]:
+    return [f"SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table, {cc}::VARCHAR AS orphan_value, "
+            f"count(*) AS violating_rows FROM {c} WHERE {cc} IS NOT NULL "
+            f"AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {cc}"
+            for c, cc, p, pc in RELATIONSHIPS]
+
+
+NOT_NULL_VIOLATIONS_SQL = with_ctes(*CLEAN_TABLE_CTES, select="\nUNION ALL ".join(_not_null_selects()))
+DUPLICATE_KEY_VIOLATIONS_SQL = with_ctes(*CLEAN_TABLE_CTES, select="\nUNION ALL ".join(_duplicate_selects()))
+ACCEPTED_VALUE_VIOLATIONS_SQL = with_ctes(*CLEAN_TABLE_CTES, select="\nUNION ALL ".join(_accepted_selects()))
+ORPHAN_REFERENCE_VIOLATIONS_SQL = with_ctes(*CLEAN_TABLE_CTES, select="\nUNION ALL ".join(_orphan_selects()))
+
+_RULE_SQL = {
+    "sessions_before_registration": SESSIONS_BEFORE_REGISTRATION_SQL,
+    "sessions_before_platform_launch": SESSIONS_BEFORE_PLATFORM_LAUNCH_SQL,
+    "sessions_on_unreleased_platform": SESSIONS_ON_UNRELEASED_PLATFORM_SQL,
+    "refunds_exceeding_gross": REFUNDS_EXCEEDING_GROSS_SQL,
+    "negative_net_revenue_months": NEGATIVE_NET_REVENUE_MONTHS_SQL,
+    "utc_conversion_violations": UTC_CONVERSION_VIOLATIONS_SQL,
+}
+
+
+def _report_selects() -> list[str]:
+    out = [f"SELECT 'row_count' AS check_type, '{t}' AS table_name, '' AS column_name, count(*) AS violations FROM {t}"
+           for t in CLEAN_TABLES]
+    out += [f"SELECT 'not_null', table_name, column_name, null_rows FROM ({q})" for q in _not_null_selects()]
+    for t, c, vals in ACCEPTED_VALUES:
+        out.append(f"SELECT 'accepted_values', '{t}', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN "
+                   f"({', '.join(_literal(v) for v in vals)})) FROM {t}")
+    for (t, keys), q in zip(UNIQUE_CHECKS, _duplicate_selects()):
+        out.append(f"SELECT 'unique', '{t}', '{','.join(keys)}', coalesce(sum(occurrences), 0) FROM ({q})")
+    for (c, cc, _, _), q in zip(RELATIONSHIPS, _orphan_selects()):
+        out.append(f"SELECT 'relationships', '{c}', '{cc}', coalesce(sum(violating_rows), 0) FROM ({q})")
+    out += [f"SELECT 'rule', '{name}', '', count(*) FROM ({sql})" for name, sql in _RULE_SQL.items()]
+    return out
+
+
+QUALITY_REPORT_SQL = with_ctes(*CLEAN_TABLE_CTES, select="\nUNION ALL ".join(_report_selects()))
