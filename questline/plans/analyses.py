@@ -263,3 +263,16 @@ total AS (SELECT sum(live_service_net_usd) AS t FROM player_dim)""", select=f"""
 SELECT payer_segment, players, live_service_net_usd,
        {exact_ratio('live_service_net_usd * 100', 't * 100', 4)} AS share_of_live_service_net
 FROM seg, total""")
+
+BEST_SCORE_QUANTILES_SQL = """
+WITH best AS (SELECT player_id, title_id, leaderboard_id, max(score_value) AS best_score
+              FROM high_scores WHERE flagged_for_cheating = false GROUP BY ALL),
+cum AS (SELECT leaderboard_id, best_score, count(*) OVER (PARTITION BY leaderboard_id) AS n,
+               count(*) OVER (PARTITION BY leaderboard_id ORDER BY best_score
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_or_below
+        FROM best)
+SELECT leaderboard_id, max(n) AS players,
+       min(best_score) FILTER (WHERE at_or_below * 100 >= n * 50) AS p50,
+       min(best_score) FILTER (WHERE at_or_below * 100 >= n * 90) AS p90,
+       min(best_score) FILTER (WHERE at_or_below * 100 >= n * 99) AS p99
+FROM cum GROUP BY leaderboard_id"""

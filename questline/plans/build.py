@@ -139,12 +139,14 @@ def merge_session_batch(spark: SparkSession, target: str, batch_raw: DataFrame,
     """
     new_rows = _enrich_sessions(batch_raw, w)
     existing = spark.read.parquet(target)
-    months = [r[0] for r in new_rows.select("session_month").distinct().collect()]
+    # Known ids are looked up across all months (only the id column is read),
+    # since a reload may carry a different start time than the stored row.
+    fresh = new_rows.join(existing.select("session_id"), "session_id", "left_anti")
+    months = [r[0] for r in fresh.select("session_month").distinct().collect()]
     if not months:
         return
     touched = existing.where(F.col("session_month").isin(months))
-    fresh = new_rows.join(touched.select("session_id", "session_month"), ["session_id", "session_month"], "left_anti")
-    merged = touched.select(*new_rows.columns).unionByName(fresh)
+    merged = touched.select(*new_rows.columns).unionByName(fresh.select(*new_rows.columns))
     staging = target.rstrip("/") + "__staging"
     write_table(merged, staging, ["session_month"])
     restaged = spark.read.parquet(staging).select(*new_rows.columns)
@@ -153,7 +155,7 @@ def merge_session_batch(spark: SparkSession, target: str, batch_raw: DataFrame,
 
 def session_fact_incremental_merge(spark: SparkSession, raw_dir: str, root: str | None = None,
                                    cutoff: dt.datetime | None = None, config: Config = Config()) -> DataFrame:
-    """Build the session fact from rows loaded up to ``cutoff``, then merge later loads day by day."""
+    """Build the session fact from rows loaded up to ``cutoff``, then merge later loads week by week."""
     root = root or default_root(spark, raw_dir, "incremental")
     cutoff = cutoff or config.as_of_time
     w = Warehouse(spark, raw_dir, config)
@@ -162,8 +164,13 @@ def session_fact_incremental_merge(spark: SparkSession, raw_dir: str, root: str
     initial = _enrich_sessions(raw.where(F.col("_loaded_at") <= F.lit(cutoff)), w)
     write_table(initial, target, ["session_month"])
     later = raw.where(F.col("_loaded_at") > F.lit(cutoff))
-    days = [r[0] for r in later.select(F.col("_loaded_at").cast("date").alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        batch = later.where(F.col("_loaded_at").cast("date") == F.lit(d))
-        merge_session_batch(spark, target, batch, w)
+    load_week = F.trunc(F.col("_loaded_at").cast("date"), "week")
+    weeks = [r[0] for r in later.select(load_week.alias("wk")).distinct().orderBy("wk").collect()]
+    for wk in weeks:
+        merge_session_batch(spark, target, later.where(load_week == F.lit(wk)), w)
     return spark.read.parquet(target).select(*StructType.fromDDL(CORE_DDL["session_fact"]).fieldNames())
+
+
+# ---- reference SQL ----------------------------------------------------------------
+INGEST_RAW_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES)

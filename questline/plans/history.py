@@ -119,3 +119,21 @@ def account_status_history_all(account_extracts: DataFrame) -> DataFrame:
         F.col("extracted_at").alias("valid_from"),
         F.lead("extracted_at").over(wv).alias("valid_to"),
     )
+
+
+# ---- reference SQL ----------------------------------------------------------------
+SNAPSHOT_TITLES_SQL = """
+SELECT title_id, trim(title_name) AS title_name, monetization_model, list_price_usd, sunset_date,
+       TIMESTAMP '2026-08-05 06:00:00' AS valid_from, NULL::TIMESTAMP AS valid_to
+FROM titles"""
+
+SNAPSHOT_ACCOUNT_STATUS_SQL = """
+WITH runs AS (SELECT DISTINCT player_id, extracted_at, account_status, last_login_at FROM account_extracts),
+opened AS (
+  SELECT r.* FROM runs r
+  WHERE NOT EXISTS (SELECT 1 FROM runs e WHERE e.player_id = r.player_id AND e.extracted_at < r.extracted_at)
+     OR (SELECT e.account_status FROM runs e WHERE e.player_id = r.player_id AND e.extracted_at < r.extracted_at
+         ORDER BY e.extracted_at DESC LIMIT 1) IS DISTINCT FROM r.account_status)
+SELECT player_id, account_status, last_login_at, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY player_id ORDER BY extracted_at) AS valid_to
+FROM opened"""

@@ -26,6 +26,7 @@ from questline.operators import keep_first
 from questline.plans import cleaning, core, intermediate
 from questline.schemas import RAW_DDL
 from questline.sources.raw import write_table
+from questline.sql_text import with_ctes
 
 BATCH_COLUMN = "_batch_id"
 
@@ -60,9 +61,9 @@ def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, or
     spark = batch.sparkSession
     first = keep_first(batch, [key], order)
     if _exists(spark, store):
-        parts = [r[0] for r in first.select(partition_col).distinct().collect()]
-        known = spark.read.parquet(store).where(
-            F.col(partition_col).isin(parts) & (F.col(BATCH_COLUMN) < batch_id)).select(key)
+        # Ids are looked up across all partitions (only the key column is read):
+        # a reload may carry a different partition value than the stored row.
+        known = spark.read.parquet(store).where(F.col(BATCH_COLUMN) < batch_id).select(key)
         first = first.join(known, key, "left_anti")
     tagged = first.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     write_table(tagged, store, [partition_col, BATCH_COLUMN], replace_touched_partitions_only=True)
@@ -145,3 +146,10 @@ def start_title_day_activity(spark: SparkSession, landing: str, target: str, che
 
 def read_title_day_activity(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "by_day")).select(*TITLE_DAY_COLUMNS)
+
+
+# ---- reference SQL ----------------------------------------------------------------
+TITLE_DAY_ACTIVITY_SQL = with_ctes(cleaning.DEDUPE_PLAY_SESSIONS_CTE, select="""
+SELECT title_id, session_start_at::DATE AS session_date, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT player_id) AS active_players, count(*) FILTER (WHERE crashed_flag) AS crashed_sessions
+FROM dedupe_play_sessions GROUP BY ALL""")
