@@ -276,3 +276,27 @@ SELECT leaderboard_id, max(n) AS players,
        min(best_score) FILTER (WHERE at_or_below * 100 >= n * 90) AS p90,
        min(best_score) FILTER (WHERE at_or_below * 100 >= n * 99) AS p99
 FROM cum GROUP BY leaderboard_id"""
+
+
+def _revenue_reconciliation_sql() -> str:
+    from questline.plans.core import TRANSACTION_FACT_SQL
+    from questline.plans.marts import MONETIZATION_MART_SQL, STUDIO_KPIS_MART_SQL, TITLE_PERFORMANCE_MART_SQL
+    return f"""
+WITH months AS (SELECT unnest(generate_series(DATE '2025-08-01', DATE '2026-08-01', INTERVAL 1 MONTH))::DATE AS m),
+fact AS ({TRANSACTION_FACT_SQL}),
+mon AS ({MONETIZATION_MART_SQL}),
+tp AS ({TITLE_PERFORMANCE_MART_SQL}),
+sk AS ({STUDIO_KPIS_MART_SQL}),
+sums AS (
+  SELECT months.m AS activity_month,
+         coalesce((SELECT sum(net_amount_usd) FROM fact WHERE transaction_month = months.m), 0) AS fact_net_usd,
+         coalesce((SELECT sum(net_revenue_usd) FROM mon WHERE activity_month = months.m), 0) AS monetization_net_usd,
+         coalesce((SELECT sum(net_revenue_usd) FROM tp WHERE activity_month = months.m), 0) AS title_performance_net_usd,
+         coalesce((SELECT sum(net_revenue_usd) FROM sk WHERE activity_month = months.m), 0) AS studio_kpis_net_usd
+  FROM months)
+SELECT *, fact_net_usd = monetization_net_usd AND fact_net_usd = title_performance_net_usd
+          AND fact_net_usd = studio_kpis_net_usd AS agrees
+FROM sums"""
+
+
+REVENUE_RECONCILIATION_SQL = _revenue_reconciliation_sql()

@@ -174,3 +174,40 @@ def session_fact_incremental_merge(spark: SparkSession, raw_dir: str, root: str
 # ---- reference SQL ----------------------------------------------------------------
 INGEST_RAW_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES)
+
+
+def _full_build_sql() -> str:
+    from questline.plans import marts
+    stored = {
+        "clean_platforms": cleaning.CLEAN_PLATFORMS_SQL,
+        "clean_titles": cleaning.CLEAN_TITLES_SQL,
+        "clean_title_platforms": cleaning.CLEAN_TITLE_PLATFORMS_SQL,
+        "clean_skus": cleaning.CLEAN_SKUS_SQL,
+        "clean_players": cleaning.CLEAN_PLAYERS_SQL,
+        "clean_releases": cleaning.CLEAN_RELEASES_SQL,
+        "dedupe_play_sessions": cleaning.DEDUPE_PLAY_SESSIONS_SQL,
+        "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
+        "clean_high_scores": cleaning.CLEAN_HIGH_SCORES_SQL,
+        "clean_reviews": cleaning.CLEAN_REVIEWS_SQL,
+        "clean_marketing_spend": cleaning.CLEAN_MARKETING_SPEND_SQL,
+        "date_calendar": core.DATE_CALENDAR_SQL,
+        "platform_dim": cleaning.CLEAN_PLATFORMS_SQL,
+        "sku_dim": core.SKU_DIM_SQL,
+        "session_fact": core.SESSION_FACT_SQL,
+        "transaction_fact": core.TRANSACTION_FACT_SQL,
+        "title_dim": core.TITLE_DIM_SQL,
+        "player_dim": core.PLAYER_DIM_SQL,
+        "high_score_fact": core.HIGH_SCORE_FACT_SQL,
+        "release_fact": core.RELEASE_FACT_SQL,
+        "monetization_mart": marts.MONETIZATION_MART_SQL,
+        "title_performance_mart": marts.TITLE_PERFORMANCE_MART_SQL,
+        "studio_kpis_mart": marts.STUDIO_KPIS_MART_SQL,
+        "live_ops_health_mart": marts.LIVE_OPS_HEALTH_MART_SQL,
+        "player_retention_mart": marts.PLAYER_RETENTION_MART_SQL,
+        "player_leaderboard_mart": marts.PLAYER_LEADERBOARD_MART_SQL,
+    }
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+                               for name, sql in stored.items())
+
+
+FULL_BUILD_ROW_COUNTS_SQL = _full_build_sql()

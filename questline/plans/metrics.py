@@ -230,3 +230,18 @@ se AS (SELECT date_trunc('month', session_date)::DATE AS m, count(DISTINCT playe
 SELECT coalesce(tx.m, se.m) AS metric_time__month, tx.net_revenue, se.monthly_active_players,
        tx.paying::DOUBLE / nullif(se.monthly_active_players, 0) AS payer_conversion_rate
 FROM tx FULL OUTER JOIN se ON tx.m = se.m""")
+
+PLATFORM_MONTH_METRICS_SQL = with_ctes(*TRANSACTION_CTES, *SESSION_CTES, f"""
+tx AS (SELECT platform_id, {_TX_MONTH}, sum(net_amount_usd) AS net_revenue,
+              count(DISTINCT CASE WHEN net_amount_usd > 0 THEN player_id END) AS paying_players
+       FROM transaction_fact GROUP BY ALL)""", f"""
+se AS (SELECT platform_id, {_SESSION_MONTH}, count(DISTINCT player_id) AS monthly_active_players,
+              count(session_id) AS session_count
+       FROM session_fact GROUP BY ALL)""", select="""
+SELECT coalesce(tx.platform_id, se.platform_id) AS platform_id,
+       coalesce(tx.metric_time__month, se.metric_time__month) AS metric_time__month,
+       tx.net_revenue, tx.paying_players, se.monthly_active_players, se.session_count,
+       tx.paying_players::DOUBLE / nullif(se.monthly_active_players, 0) AS payer_conversion_rate,
+       tx.net_revenue::DOUBLE / nullif(tx.paying_players, 0) AS arppu
+FROM tx FULL OUTER JOIN se ON tx.platform_id IS NOT DISTINCT FROM se.platform_id
+ AND tx.metric_time__month = se.metric_time__month""")
