@@ -292,18 +292,8 @@ def _clean_tables(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def _rules(w: Warehouse) -> dict[str, DataFrame]:
-    limit = w.config.broadcast_row_limit
-    pairs = w.row_count("title_platforms")
-    return {
-        "sessions_before_registration": quality.sessions_before_registration(w.sessions_enriched),
-        "sessions_before_platform_launch": quality.sessions_before_platform_launch(
-            w.session_fact, w.clean_title_platforms, pairs, limit),
-        "sessions_on_unreleased_platform": quality.sessions_on_unreleased_platform(
-            w.session_fact, w.clean_title_platforms, pairs, limit),
-        "refunds_exceeding_gross": quality.refunds_exceeding_gross(w.transaction_fact),
-        "negative_net_revenue_months": quality.negative_net_revenue_months(w.transaction_fact),
-        "utc_conversion_violations": quality.utc_conversion_violations(w.transaction_fact),
-    }
+    return quality.business_rules(w.sessions_enriched, w.session_fact, w.clean_title_platforms, w.transaction_fact,
+                                  w.row_count("title_platforms"), w.config.broadcast_row_limit)
 
 
 def not_null_violations(spark, raw_dir):

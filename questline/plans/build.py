@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,45 +38,77 @@ def _stored_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def ingest_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def _in_parallel(tasks, workers: int) -> list:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Spark schedules jobs from several threads concurrently, so small tables
+    that do not depend on each other are written side by side instead of one
+    after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def ingest_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                      workers: int = 4) -> DataFrame:
     """Read each raw table with its declared schema and store a typed copy.
 
     A table whose columns drift from the declaration raises before anything of
     it is written. Rerunning replaces the stored copies with identical ones.
     """
     out_dir = out_dir or default_root(spark, raw_dir, "raw")
-    rows = []
-    for name in RAW_TABLES:
-        df = read_raw(spark, raw_dir, name, check=True)
+    # Check every table's schema first, so drift stops the load before any write.
+    frames = {name: read_raw(spark, raw_dir, name, check=True) for name in RAW_TABLES}
+
+    def store(name):
         path = os.path.join(out_dir, name)
-        write_table(df, path)
-        rows.append((name, _stored_count(spark, path)))
+        write_table(frames[name], path)
+        return name, _stored_count(spark, path)
+
+    rows = _in_parallel([lambda n=n: store(n) for n in RAW_TABLES], workers)
     return spark.createDataFrame(rows, COUNTS_DDL)
 
 
 class _Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, workers: int):
         self.spark = spark
         self.root = root
-        self.counts: list[tuple[str, int]] = []
-
-    def put(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        self.workers = workers
+        self.counts: dict[str, int] = {}
+
+    def _put(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None, core_table: bool):
+        if core_table:
+            row = contract_report(df, name, CORE_DDL[name], CORE_KEYS[name]).first()
+            if not row["passed"]:
+                raise ContractViolation(f"{name} not written: {row.asDict()}")
         path = os.path.join(self.root, "tables", name)
         write_table(df, path, partition_by)
         stored = self.spark.read.parquet(path).select(*df.columns)
-        w.__dict__[name] = stored
-        self.counts.append((name, stored.count()))
-        return stored
+        return name, stored, stored.count()
+
+    def level(self, w: Warehouse, specs: list[tuple[str, list[str] | None, bool]]) -> None:
+        """Store a set of tables that do not depend on each other, then read them back.
+
+        Each spec is (table name, partition columns, is a contracted core table).
+        Contracted tables are checked before they are written and a failing one
+        is not written.
+        """
+        frames = [(name, getattr(w, name), parts, core_table) for name, parts, core_table in specs]
+        results = _in_parallel([lambda f=f: self._put(w, *f) for f in frames], self.workers)
+        for name, stored, count in results:
+            w.__dict__[name] = stored
+            self.counts[name] = count
+
 
-    def put_core(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        row = contract_report(df, name, CORE_DDL[name], CORE_KEYS[name]).first()
-        if not row["passed"]:
-            raise ContractViolation(f"{name} not written: {row.asDict()}")
-        return self.put(w, name, df, partition_by)
+STORED_TABLES = (
+    *quality.CLEAN_TABLES, "date_calendar", "platform_dim", "sku_dim", "session_fact", "transaction_fact",
+    "title_dim", "player_dim", "high_score_fact", "release_fact", "monetization_mart", "title_performance_mart",
+    "studio_kpis_mart", "live_ops_health_mart", "player_retention_mart", "player_leaderboard_mart",
+)
 
 
 def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
-               config: Config = Config()) -> DataFrame:
+               config: Config = Config(), workers: int = 4) -> DataFrame:
     """Rebuild every cleaned, core and report table in dependency order.
 
     Facts are stored split by month; the eight contracted core tables are
@@ -85,25 +118,19 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
     """
     root = root or default_root(spark, raw_dir, "warehouse")
     raw_root = os.path.join(root, "raw")
-    ingest_raw_tables(spark, raw_dir, raw_root)
+    ingest_raw_tables(spark, raw_dir, raw_root, workers)
     raw = {n: spark.read.parquet(os.path.join(raw_root, n)) for n in RAW_TABLES}
     w = Warehouse(spark, raw_dir, config, raw=raw)
-    s = _Store(spark, root)
-    for name in quality.CLEAN_TABLES:
-        s.put(w, name, getattr(w, name))
-    s.put_core(w, "date_calendar", w.date_calendar)
-    s.put(w, "platform_dim", w.platform_dim)
-    s.put_core(w, "sku_dim", w.sku_dim)
-    s.put_core(w, "session_fact", w.session_fact, ["session_month"])
-    s.put_core(w, "transaction_fact", w.transaction_fact, ["transaction_month"])
-    s.put_core(w, "title_dim", w.title_dim)
-    s.put_core(w, "player_dim", w.player_dim)
-    s.put_core(w, "high_score_fact", w.high_score_fact)
-    s.put_core(w, "release_fact", w.release_fact)
-    for name in ("monetization_mart", "title_performance_mart", "studio_kpis_mart",
-                 "live_ops_health_mart", "player_retention_mart", "player_leaderboard_mart"):
-        s.put(w, name, getattr(w, name))
-    counts = list(s.counts)
+    s = _Store(spark, root, workers)
+    s.level(w, [(name, None, False) for name in quality.CLEAN_TABLES])
+    s.level(w, [("date_calendar", None, True), ("platform_dim", None, False), ("sku_dim", None, True),
+                ("session_fact", ["session_month"], True), ("transaction_fact", ["transaction_month"], True),
+                ("high_score_fact", None, True)])
+    s.level(w, [("title_dim", None, True), ("player_dim", None, True), ("release_fact", None, True)])
+    s.level(w, [(name, None, False) for name in (
+        "monetization_mart", "title_performance_mart", "studio_kpis_mart", "live_ops_health_mart",
+        "player_retention_mart", "player_leaderboard_mart")])
+    counts = [(name, s.counts[name]) for name in STORED_TABLES]
 
     # History: one title snapshot run at the configured time, and the account
     # status history extended by every extract not yet applied.
@@ -113,8 +140,9 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
     history.account_status_history(spark, raw["account_extracts"], os.path.join(root, "history", "snapshot_account_status"))
 
     # Checks: the report is stored even when checks find violations.
-    from questline import jobs
-    report = quality.quality_report({t: getattr(w, t) for t in quality.CLEAN_TABLES}, jobs._rules(w))
+    rules = quality.business_rules(w.sessions_enriched, w.session_fact, w.clean_title_platforms, w.transaction_fact,
+                                   w.row_count("title_platforms"), config.broadcast_row_limit)
+    report = quality.quality_report({t: getattr(w, t) for t in quality.CLEAN_TABLES}, rules)
     write_table(report, os.path.join(root, "tables", "quality_report"))
     return spark.createDataFrame(counts, COUNTS_DDL)
 

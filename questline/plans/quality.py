@@ -161,6 +161,21 @@ def utc_conversion_violations(transaction_fact: DataFrame) -> DataFrame:
         "transaction_id", "transaction_at", "transaction_at_local")
 
 
+def business_rules(sessions_enriched: DataFrame, session_fact: DataFrame, clean_title_platforms: DataFrame,
+                   transaction_fact: DataFrame, pairs_rows: int | None, limit: int) -> dict[str, DataFrame]:
+    """The six business-rule checks by name; each returns its violating rows."""
+    return {
+        "sessions_before_registration": sessions_before_registration(sessions_enriched),
+        "sessions_before_platform_launch": sessions_before_platform_launch(
+            session_fact, clean_title_platforms, pairs_rows, limit),
+        "sessions_on_unreleased_platform": sessions_on_unreleased_platform(
+            session_fact, clean_title_platforms, pairs_rows, limit),
+        "refunds_exceeding_gross": refunds_exceeding_gross(transaction_fact),
+        "negative_net_revenue_months": negative_net_revenue_months(transaction_fact),
+        "utc_conversion_violations": utc_conversion_violations(transaction_fact),
+    }
+
+
 # ---- report -------------------------------------------------------------------------
 
 def quality_report(tables: dict[str, DataFrame], rules: dict[str, DataFrame]) -> DataFrame:

@@ -101,17 +101,28 @@ class Warehouse:
             players_rows=self.row_count("players"), releases_rows=self.row_count("releases"),
         )
 
+    @cached_property
+    def session_rows(self) -> DataFrame:
+        """Enriched sessions as read back from the session fact.
+
+        The fact holds the same rows and values as the enriched sessions, so
+        per-player, per-title and per-release rollups read it; once the fact is
+        stored they start from the stored copy instead of repeating the
+        deduplication and the release lookup.
+        """
+        return self.session_fact.withColumnRenamed("session_duration_minutes", "duration_minutes")
+
     @cached_property
     def player_spend(self) -> DataFrame:
         return intermediate.player_spend(self.transactions_enriched, self.config)
 
     @cached_property
     def player_activity(self) -> DataFrame:
-        return intermediate.player_activity(self.sessions_enriched)
+        return intermediate.player_activity(self.session_rows)
 
     @cached_property
     def title_activity_full(self) -> DataFrame:
-        return intermediate.title_activity_full(self.sessions_enriched, self.clean_reviews, self.config)
+        return intermediate.title_activity_full(self.session_rows, self.clean_reviews, self.config)
 
     @cached_property
     def title_activity(self) -> DataFrame:
@@ -154,7 +165,7 @@ class Warehouse:
 
     @cached_property
     def release_measures(self) -> DataFrame:
-        return core.release_measures(self.clean_releases, self.sessions_enriched, self.config,
+        return core.release_measures(self.clean_releases, self.session_rows, self.config,
                                      releases_rows=self.row_count("releases"))
 
     @cached_property
