@@ -7,6 +7,8 @@ the lazily planned result; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from questline.config import Config
@@ -14,8 +16,41 @@ from questline.plans import analyses, history, metrics, quality
 from questline.plans.warehouse import Warehouse
 
 
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
+def _local_signature(raw_dir: str) -> tuple | None:
+    """Names, sizes and modification times of a local raw folder's files; None if not local."""
+    if "://" in raw_dir and not raw_dir.startswith("file://"):
+        return None
+    root = raw_dir[len("file://"):] if raw_dir.startswith("file://") else raw_dir
+    if not os.path.isdir(root):
+        return None
+    sig = []
+    for dirpath, _, files in os.walk(root):
+        for f in sorted(files):
+            st = os.stat(os.path.join(dirpath, f))
+            sig.append((os.path.relpath(os.path.join(dirpath, f), root), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(sig))
+
+
 def _wh(spark: SparkSession, raw_dir: str, config: Config | None = None) -> Warehouse:
-    return Warehouse(spark, raw_dir, config or Config())
+    """The warehouse over ``raw_dir``, shared by jobs of one session while the files are unchanged.
+
+    Sharing keeps the typed reads, row-count bounds and composed plans of one
+    folder from being rebuilt by every job.
+    """
+    config = config or Config()
+    sig = _local_signature(raw_dir)
+    if sig is None:
+        return Warehouse(spark, raw_dir, config)
+    key = (id(spark), os.path.abspath(raw_dir), config)
+    cached = _WAREHOUSES.get(key)
+    if cached is None or cached.signature != sig or cached.spark is not spark:
+        cached = Warehouse(spark, raw_dir, config)
+        cached.signature = sig
+        _WAREHOUSES[key] = cached
+    return cached
 
 
 # ---- cleaning -----------------------------------------------------------------------
