@@ -74,6 +74,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     are replaced and the others are left as they are.
     """
     mode = "dynamic" if replace_touched_partitions_only else "static"
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution then splits a
+        # very large month across several writers and merges small ones, so
+        # each partition gets a few well-sized files instead of one per task.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
