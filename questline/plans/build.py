@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from questline.config import Config
-from questline.operators.checks import ContractViolation, contract_report
+from questline.operators.checks import enforce_contract
 from questline.plans import cleaning, core, history, quality
 from questline.plans.warehouse import Warehouse
 from questline.schemas import CORE_DDL, CORE_KEYS, RAW_TABLES
@@ -78,9 +78,7 @@ class _Store:
 
     def _put(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None, core_table: bool):
         if core_table:
-            row = contract_report(df, name, CORE_DDL[name], CORE_KEYS[name]).first()
-            if not row["passed"]:
-                raise ContractViolation(f"{name} not written: {row.asDict()}")
+            enforce_contract(df, name, CORE_DDL[name], CORE_KEYS[name])
         path = os.path.join(self.root, "tables", name)
         write_table(df, path, partition_by)
         stored = self.spark.read.parquet(path).select(*df.columns)

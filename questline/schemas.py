@@ -6,8 +6,6 @@ tables are checked against theirs before they are stored.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # Raw tables as the loaders deliver them, in file column order.
 RAW_DDL = {
     "platforms": "platform string, platform_family string, storefront_fee_rate decimal(4,3)",
@@ -162,7 +160,3 @@ CORE_KEYS = {
     "release_fact": "release_id",
 }
 
-
-def struct_of(ddl: str) -> StructType:
-    """Parse a column list into a schema (all columns nullable)."""
-    return StructType.fromDDL(ddl)
