@@ -159,3 +159,15 @@ def test_leaderboard_mart_matches_brute_force(spark):
         assert abs(m.percentile_in_leaderboard - exp) < 1e-9
         expg = round(sum(v < best[key] for v in allv) / (len(allv) - 1), 4)
         assert abs(m.percentile_global - expg) < 1e-9
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from questline.operators.joins import skew_safe_join
+    # One key holds most rows; a NULL key and a key missing from the small side are included.
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(50)]
+                                + [(None, 1), ("missing", 2)], "k string, v int")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(50)], "k string, name string")
+    for how in ("inner", "left"):
+        got = sorted(skew_safe_join(big, small, "k", how, max_hot_keys=10).collect(), key=str)
+        want = sorted(big.join(small, "k", how).collect(), key=str)
+        assert got == want

@@ -122,3 +122,14 @@ def test_rank_statistics_share_one_range_exchange(spark, small_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
+
+
+def test_large_side_fallbacks_give_the_same_tables(spark, small_dir):
+    """With no side small enough to broadcast, the day-bucket and hot-key joins take over."""
+    from questline.config import Config
+    from questline.plans.warehouse import Warehouse
+    normal = Warehouse(spark, small_dir, Config())
+    spread = Warehouse(spark, small_dir, Config(broadcast_row_limit=0))
+    for name in ("session_fact", "release_fact", "live_ops_health_mart", "monetization_legacy_sku_match"):
+        a, b = getattr(normal, name), getattr(spread, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
