@@ -391,3 +391,21 @@ def snapshot_titles(spark, raw_dir):
 def snapshot_account_status(spark, raw_dir):
     """Account status history from every weekly extract, applied in time order."""
     return history.account_status_history_all(_wh(spark, raw_dir).raw("account_extracts"))
+
+
+# ---- engagement --------------------------------------------------------------------------
+def weekly_active_players_by_platform(spark, raw_dir):
+    from questline.plans import engagement
+    return engagement.weekly_active_players_by_platform(_wh(spark, raw_dir).session_fact)
+
+
+def dau_mau_stickiness(spark, raw_dir):
+    from questline.plans import engagement
+    w = _wh(spark, raw_dir)
+    return engagement.dau_mau_stickiness(w.session_fact, w.config)
+
+
+def weekend_engagement_lift(spark, raw_dir):
+    from questline.plans import engagement
+    w = _wh(spark, raw_dir)
+    return engagement.weekend_engagement_lift(w.session_fact, w.date_calendar)
