@@ -220,17 +220,30 @@ def release_measures(clean_releases: DataFrame, enriched: DataFrame, config: Con
     crashed = F.coalesce(F.col("crashed_flag"), F.lit(False))
     valid = F.col("is_valid_session")
     mins = F.col("duration_minutes")
-    return paired.groupBy(F.col("_anchor_id").alias("release_id")).agg(
-        F.count_if(pre).alias("sessions_10d_before"),
-        F.count_if(post).alias("sessions_10d_after"),
-        F.countDistinct(F.when(pre, F.col("player_id"))).alias("active_players_10d_before"),
-        F.countDistinct(F.when(post, F.col("player_id"))).alias("active_players_10d_after"),
-        F.count_if(pre & crashed).alias("crashes_10d_before"),
-        F.count_if(post & crashed).alias("crashes_10d_after"),
-        F.sum(F.when(pre & valid, mins)).alias("_min_sum_before"),
-        F.count_if(pre & valid).alias("_valid_before"),
-        F.sum(F.when(post & valid, mins)).alias("_min_sum_after"),
-        F.count_if(post & valid).alias("_valid_after"),
+    # Two levels: per (release, player) first, then per release; the distinct
+    # player counts become counts of pre-aggregated rows.
+    per_player = paired.groupBy("_anchor_id", "player_id").agg(
+        F.count_if(pre).alias("_sb"),
+        F.count_if(post).alias("_sa"),
+        F.count_if(pre & crashed).alias("_cb"),
+        F.count_if(post & crashed).alias("_ca"),
+        F.sum(F.when(pre & valid, mins)).alias("_mb"),
+        F.count_if(pre & valid).alias("_vb"),
+        F.sum(F.when(post & valid, mins)).alias("_ma"),
+        F.count_if(post & valid).alias("_va"),
+    )
+    known = F.col("player_id").isNotNull()
+    return per_player.groupBy(F.col("_anchor_id").alias("release_id")).agg(
+        F.sum("_sb").alias("sessions_10d_before"),
+        F.sum("_sa").alias("sessions_10d_after"),
+        F.count_if(known & (F.col("_sb") > 0)).alias("active_players_10d_before"),
+        F.count_if(known & (F.col("_sa") > 0)).alias("active_players_10d_after"),
+        F.sum("_cb").alias("crashes_10d_before"),
+        F.sum("_ca").alias("crashes_10d_after"),
+        F.sum("_mb").alias("_min_sum_before"),
+        F.sum("_vb").alias("_valid_before"),
+        F.sum("_ma").alias("_min_sum_after"),
+        F.sum("_va").alias("_valid_after"),
     )
 
 
