@@ -98,3 +98,27 @@ def enforce_contract(df: DataFrame, table: str, ddl: str, key: str) -> None:
         raise ContractViolation(
             f"{table}: missing={row['missing_columns']!r} extra={row['extra_columns']!r} "
             f"null_key_rows={row['null_key_rows']}")
+
+
+def orphans_by_child(child: DataFrame, child_table: str,
+                     checks: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Several reference checks of one child table in a single pass over it.
+
+    ``checks`` holds (child column, parent frame, parent table, parent column).
+    The child's referencing columns are unpivoted into (column, value) pairs and
+    counted in one aggregation, then matched against all parents' keys at once.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(cc).alias("_col"), F.col(cc).cast("string").alias("_v")) for cc, _, _, _ in checks]))
+    counted = child.select(pairs.alias("_p")).select("_p._col", "_p._v").where(F.col("_v").isNotNull()) \
+        .groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("violating_rows"))
+    keys = None
+    for cc, parent, _, pc in checks:
+        k = parent.select(F.lit(cc).alias("_kcol"), F.col(pc).cast("string").alias("_k")).where(F.col("_k").isNotNull())
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.distinct()
+    missing = counted.join(keys, (F.col("_col") == F.col("_kcol")) & (F.col("_v") == F.col("_k")), "left_anti")
+    parent_of = F.create_map(*[x for cc, _, pt, _ in checks for x in (F.lit(cc), F.lit(pt))])
+    return missing.select(
+        F.lit(child_table).alias("child_table"), F.col("_col").alias("child_column"),
+        parent_of[F.col("_col")].alias("parent_table"), F.col("_v").alias("orphan_value"), "violating_rows")

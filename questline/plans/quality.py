@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from questline.functions import REVERSAL_TYPES
 from questline.operators import bounded_broadcast
-from questline.operators.checks import contract_report, duplicate_keys, null_counts, orphans, values_outside
+from questline.operators.checks import (
+    contract_report,
+    duplicate_keys,
+    null_counts,
+    orphans_by_child,
+    values_outside,
+)
 from questline.plans import cleaning
 from questline.plans.core import SESSION_CTES, TRANSACTION_CTES
 from questline.schemas import CORE_DDL, CORE_KEYS
@@ -106,8 +112,18 @@ def accepted_value_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([values_outside(tables[t], t, c, vals) for t, c, vals in ACCEPTED_VALUES])
 
 
+def _relationships_by_child() -> dict[str, list[tuple[str, str, str]]]:
+    grouped: dict[str, list[tuple[str, str, str]]] = {}
+    for c, cc, p, pc in RELATIONSHIPS:
+        grouped.setdefault(c, []).append((cc, p, pc))
+    return grouped
+
+
 def orphan_reference_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([orphans(tables[c], c, cc, tables[p], p, pc) for c, cc, p, pc in RELATIONSHIPS])
+    """Orphans of every declared relationship; each child table is read once for all its checks."""
+    return _union([
+        orphans_by_child(tables[c], c, [(cc, tables[p], p, pc) for cc, p, pc in checks])
+        for c, checks in _relationships_by_child().items()])
 
 
 def contract_enforcement(core_tables: dict[str, DataFrame]) -> DataFrame:
@@ -206,11 +222,14 @@ def quality_report(tables: dict[str, DataFrame], rules: dict[str, DataFrame]) ->
             F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"))
         rows.append(repeated.select(F.lit("unique").alias("check_type"), F.lit(t).alias("table_name"),
                                     F.lit(",".join(keys)).alias("column_name"), "violations"))
-    for c, cc, p, pc in RELATIONSHIPS:
-        found = orphans(tables[c], c, cc, tables[p], p, pc).agg(
-            F.coalesce(F.sum("violating_rows"), F.lit(0)).cast("bigint").alias("violations"))
-        rows.append(found.select(F.lit("relationships").alias("check_type"), F.lit(c).alias("table_name"),
-                                 F.lit(cc).alias("column_name"), "violations"))
+    found = orphan_reference_violations(tables).groupBy("child_table", "child_column").agg(
+        F.sum("violating_rows").alias("_orphans"))
+    declared = tables["clean_platforms"].sparkSession.createDataFrame(
+        [(c, cc) for c, cc, _, _ in RELATIONSHIPS], "child_table string, child_column string")
+    rows.append(declared.join(found, ["child_table", "child_column"], "left").select(
+        F.lit("relationships").alias("check_type"), F.col("child_table").alias("table_name"),
+        F.col("child_column").alias("column_name"),
+        F.coalesce(F.col("_orphans"), F.lit(0)).cast("bigint").alias("violations")))
     for name in BUSINESS_RULES:
         rows.append(rules[name].agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
             F.lit("rule").alias("check_type"), F.lit(name).alias("table_name"), F.lit("").alias("column_name"),
