@@ -72,34 +72,67 @@ def test_incremental_merge_equals_full_rebuild(spark, small_dir):
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
 
 
-def _landing(spark, raw_dir, table, parts):
+def _landing_parts(spark, raw_dir, table, parts):
     # Arriving files are made here from the sample table, split by load time.
-    root = tempfile.mkdtemp(prefix="landing-")
     df = read_raw(spark, raw_dir, table)
-    bounds = df.select(F.percentile_approx(F.unix_micros(F.col("_loaded_at").cast("timestamp")), [i / parts for i in range(1, parts)])).first()[0]
+    micros = F.unix_micros(F.col("_loaded_at").cast("timestamp"))
+    bounds = df.select(F.percentile_approx(micros, [i / parts for i in range(1, parts)])).first()[0]
     edges = [None] + list(bounds) + [None]
+    out = []
     for i in range(parts):
         cond = F.lit(True)
         if edges[i] is not None:
-            cond = cond & (F.unix_micros(F.col("_loaded_at").cast("timestamp")) > edges[i])
+            cond = cond & (micros > edges[i])
         if edges[i + 1] is not None:
-            cond = cond & (F.unix_micros(F.col("_loaded_at").cast("timestamp")) <= edges[i + 1])
-        df.where(cond).coalesce(1).write.parquet(os.path.join(root, f"b{i:03d}"))
+            cond = cond & (micros <= edges[i + 1])
+        out.append((f"b{i:03d}", df.where(cond)))
+    return out
+
+
+def _land(root, parts):
+    for name, df in parts:
+        df.coalesce(1).write.parquet(os.path.join(root, name))
+
+
+def _landing(spark, raw_dir, table, parts):
+    root = tempfile.mkdtemp(prefix="landing-")
+    _land(root, _landing_parts(spark, raw_dir, table, parts))
     return root
 
 
 def test_session_stream_with_restart_equals_batch(spark, small_dir):
-    landing = _landing(spark, small_dir, "play_sessions", 4)
+    parts = _landing_parts(spark, small_dir, "play_sessions", 4)
+    landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="stream-")
     target, ckpt = os.path.join(out, "t"), os.path.join(out, "c")
-    # Two runs over the same checkpoint: the second resumes and finds nothing new.
-    for _ in range(2):
-        ingest.start_session_ingest(spark, landing + "/*", target, ckpt).awaitTermination()
+    # First run sees half of the files; the restart over the same checkpoint
+    # picks up only the files that landed since.
+    _land(landing, parts[:2])
+    ingest.start_session_ingest(spark, landing + "/*", target, ckpt).awaitTermination()
+    _land(landing, parts[2:])
+    ingest.start_session_ingest(spark, landing + "/*", target, ckpt).awaitTermination()
     got = ingest.read_session_table(spark, target)
     ref = jobs.dedupe_play_sessions(spark, small_dir)
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
+def test_title_day_stream_with_restart(spark, small_dir):
+    parts = _landing_parts(spark, small_dir, "play_sessions", 3)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-")
+    target, ckpt = os.path.join(out, "t"), os.path.join(out, "c")
+    _land(landing, parts[:1])
+    ingest.start_title_day_activity(spark, landing + "/*", target, ckpt).awaitTermination()
+    _land(landing, parts[1:])
+    ingest.start_title_day_activity(spark, landing + "/*", target, ckpt).awaitTermination()
+    got = ingest.read_title_day_activity(spark, target)
+    sessions = jobs.dedupe_play_sessions(spark, small_dir)
+    ref = sessions.groupBy("title_id", F.col("session_start_at").cast("date").alias("session_date")).agg(
+        F.countDistinct("session_id").alias("sessions"), F.countDistinct("player_id").alias("active_players"),
+        F.count_if(F.coalesce("crashed_flag", F.lit(False))).alias("crashed_sessions"))
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
 def test_transaction_stream_equals_fact(spark, small_dir):
     landing = _landing(spark, small_dir, "transactions", 3)
     out = tempfile.mkdtemp(prefix="stream-")
@@ -133,3 +166,20 @@ def test_large_side_fallbacks_give_the_same_tables(spark, small_dir):
     for name in ("session_fact", "release_fact", "live_ops_health_mart", "monetization_legacy_sku_match"):
         a, b = getattr(normal, name), getattr(spread, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_replayed_micro_batch_is_written_once(spark, small_dir):
+    """A batch replayed after a failure rewrites its own partitions instead of adding rows."""
+    from questline.plans import cleaning
+    from questline.functions import month_start
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "s")
+    rows = cleaning.clean_session_rows(read_raw(spark, small_dir, "play_sessions")).withColumn(
+        "session_month", month_start("session_start_at"))
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    order = cleaning.first_load_order(cleaning.SESSION_COLUMNS)
+    ingest.append_first_loads(first, 0, store, "session_id", order, "session_month")
+    ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
+    once = spark.read.parquet(store).count()
+    ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
+    assert spark.read.parquet(store).count() == once
+    assert spark.read.parquet(store).select("session_id").distinct().count() == once
