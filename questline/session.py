@@ -22,10 +22,30 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "questline",
+# Starting points for a large cluster. Shuffle partitions are set high and
+# adaptive execution merges them down to the advisory size at run time; files
+# are split into 256 MB scan tasks; small sides up to 64 MB are broadcast by
+# Spark's own estimate (the jobs add counted bounds for the calendars).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def build_session(master: str | None = "local[*]", app_name: str = "questline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    With ``master=None`` the cluster's own master is used; pass
+    ``extra=CLUSTER_CONF`` (and ``shuffle_partitions``) for large inputs.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
