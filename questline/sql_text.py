@@ -15,11 +15,13 @@ def with_ctes(*ctes: str, select: str) -> str:
 def exact_ratio(num: str, den: str, scale: int) -> str:
     """Rounded ``num / den`` (both integer-valued expressions) without floating point.
 
-    Half away from zero at ``scale`` places; NULL when ``den`` is 0 or NULL.
+    Half away from zero at ``scale`` places, as a decimal; NULL when ``den`` is
+    0 or NULL.
     """
     p = 10 ** scale
-    return (f"(sign({num}) * sign({den}) * ((2 * abs(({num})::HUGEINT) * {p} + abs(({den})::HUGEINT)) "
-            f"// nullif(2 * abs(({den})::HUGEINT), 0)))::DOUBLE / {p}")
+    unit = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
+    return (f"((sign({num}) * sign({den}) * ((2 * abs(({num})::HUGEINT) * {p} + abs(({den})::HUGEINT)) "
+            f"// nullif(2 * abs(({den})::HUGEINT), 0)))::DECIMAL(38,0) * {unit})")
 
 
 def new_york_to_utc(col: str) -> str:
