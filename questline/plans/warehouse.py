@@ -44,6 +44,19 @@ class Warehouse:
             self._counts[name] = self.raw(name).count()
         return self._counts[name]
 
+    def publish(self, names: list[str] | None = None) -> list[str]:
+        """Expose tables to SQL as temporary views named after them, without storing them.
+
+        Defaults to the cleaned tables, the dimensions and the facts. Returns
+        the view names.
+        """
+        from questline.plans.quality import CLEAN_TABLES
+        from questline.schemas import CORE_DDL
+        names = list(names) if names is not None else [*CLEAN_TABLES, "platform_dim", *CORE_DDL]
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+        return names
+
     # ---- cleaning -----------------------------------------------------------
     @cached_property
     def clean_platforms(self) -> DataFrame:
