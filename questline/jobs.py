@@ -409,3 +409,8 @@ def weekend_engagement_lift(spark, raw_dir):
     from questline.plans import engagement
     w = _wh(spark, raw_dir)
     return engagement.weekend_engagement_lift(w.session_fact, w.date_calendar)
+
+
+def payer_migration(spark, raw_dir):
+    w = _wh(spark, raw_dir)
+    return analyses.payer_migration(w.transaction_fact, w.config)

@@ -300,3 +300,49 @@ FROM sums"""
 
 
 REVENUE_RECONCILIATION_SQL = _revenue_reconciliation_sql()
+
+
+def payer_migration(transaction_fact: DataFrame, config: Config = Config()) -> DataFrame:
+    """Players whose payer segment changes in a month, by month and (from, to) segment.
+
+    A player's segment at a month's end is set by cumulative live-service net
+    (iap, season pass and every reversal) up to that month, with the payer
+    thresholds. Only months in which a player transacts can change the segment,
+    so spend is first summed per (player, month); the running total per player
+    then runs over at most one row per month.
+    """
+    t = F.col("transaction_type")
+    live = t.isin(*LIVE_SERVICE_TYPES, "refund", "chargeback")
+    monthly = transaction_fact.groupBy("player_id", F.col("transaction_month").alias("activity_month")).agg(
+        F.sum(F.when(live, F.col("net_amount_usd")).otherwise(F.lit(0).cast("decimal(12,2)"))).alias("_net"))
+    running = Window.partitionBy("player_id").orderBy("activity_month").rowsBetween(Window.unboundedPreceding, 0)
+    cum = monthly.withColumn("_after", F.sum("_net").over(running)).withColumn("_before", F.col("_after") - F.col("_net"))
+
+    def segment(c):
+        return (F.when(c >= F.lit(config.payer_whale_min_usd).cast("decimal(12,2)"), "whale")
+                .when(c >= F.lit(config.payer_dolphin_min_usd).cast("decimal(12,2)"), "dolphin")
+                .when(c >= F.lit(config.payer_minnow_min_usd).cast("decimal(12,2)"), "minnow")
+                .otherwise("non_payer"))
+
+    moves = cum.select("activity_month", segment(F.col("_before")).alias("from_segment"),
+                       segment(F.col("_after")).alias("to_segment")).where(F.col("from_segment") != F.col("to_segment"))
+    return conform(moves.groupBy("activity_month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("players")),
+                   "activity_month date, from_segment string, to_segment string, players bigint")
+
+
+PAYER_MIGRATION_SQL = with_ctes(*TRANSACTION_CTES, """
+monthly AS (
+  SELECT player_id, transaction_month AS activity_month,
+         sum(CASE WHEN transaction_type IN ('iap', 'season_pass', 'refund', 'chargeback') THEN net_amount_usd ELSE 0 END)
+           AS net
+  FROM transaction_fact GROUP BY ALL)""", """
+cum AS (SELECT *, sum(net) OVER (PARTITION BY player_id ORDER BY activity_month) AS after_net FROM monthly)""", """
+segs AS (
+  SELECT activity_month,
+         CASE WHEN after_net - net >= 300 THEN 'whale' WHEN after_net - net >= 50 THEN 'dolphin'
+              WHEN after_net - net >= 0.01 THEN 'minnow' ELSE 'non_payer' END AS from_segment,
+         CASE WHEN after_net >= 300 THEN 'whale' WHEN after_net >= 50 THEN 'dolphin'
+              WHEN after_net >= 0.01 THEN 'minnow' ELSE 'non_payer' END AS to_segment
+  FROM cum)""", select="""
+SELECT activity_month, from_segment, to_segment, count(*) AS players FROM segs
+WHERE from_segment <> to_segment GROUP BY ALL""")
