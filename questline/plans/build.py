@@ -14,6 +14,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,12 +79,24 @@ class _Store:
 
     def _put(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None, core_table: bool):
         if core_table:
-            enforce_contract(df, name, CORE_DDL[name], CORE_KEYS[name])
-        path = os.path.join(self.root, "tables", name)
-        write_table(df, path, partition_by)
+            # The contract check and the write are two actions over one plan;
+            # keeping the rows between them avoids computing the table twice.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                enforce_contract(df, name, CORE_DDL[name], CORE_KEYS[name])
+                path = self._write(name, df, partition_by)
+            finally:
+                df.unpersist()
+        else:
+            path = self._write(name, df, partition_by)
         stored = self.spark.read.parquet(path).select(*df.columns)
         return name, stored, stored.count()
 
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
+        path = os.path.join(self.root, "tables", name)
+        write_table(df, path, partition_by)
+        return path
+
     def level(self, w: Warehouse, specs: list[tuple[str, list[str] | None, bool]]) -> None:
         """Store a set of tables that do not depend on each other, then read them back.
 
