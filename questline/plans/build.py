@@ -138,23 +138,34 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
                 ("session_fact", ["session_month"], True), ("transaction_fact", ["transaction_month"], True),
                 ("high_score_fact", None, True)])
     s.level(w, [("title_dim", None, True), ("player_dim", None, True), ("release_fact", None, True)])
-    s.level(w, [(name, None, False) for name in (
+    # The reports, the two history tables and the quality report depend only on
+    # what is stored by now, so they are built side by side.
+    titles_root = os.path.join(root, "history", "snapshot_titles")
+    status_root = os.path.join(root, "history", "snapshot_account_status")
+
+    def title_history():
+        prev = history.latest_history(spark, titles_root)
+        history.store_history(history.snapshot_titles_run(prev, w.clean_titles, config.as_of_time), titles_root)
+
+    def status_history():
+        history.account_status_history(spark, raw["account_extracts"], status_root)
+
+    def report():
+        # Published even when checks find violations.
+        rules = quality.business_rules(w.sessions_enriched, w.session_fact, w.clean_title_platforms,
+                                       w.transaction_fact, w.row_count("title_platforms"), config.broadcast_row_limit)
+        table = quality.quality_report({t: getattr(w, t) for t in quality.CLEAN_TABLES}, rules)
+        write_table(table, os.path.join(root, "tables", "quality_report"))
+
+    marts = [(name, getattr(w, name), None, False) for name in (
         "monetization_mart", "title_performance_mart", "studio_kpis_mart", "live_ops_health_mart",
-        "player_retention_mart", "player_leaderboard_mart")])
+        "player_retention_mart", "player_leaderboard_mart")]
+    results = _in_parallel([lambda m=m: s._put(w, *m) for m in marts] + [title_history, status_history, report],
+                           workers)
+    for name, stored, count in results[:len(marts)]:
+        w.__dict__[name] = stored
+        s.counts[name] = count
     counts = [(name, s.counts[name]) for name in STORED_TABLES]
-
-    # History: one title snapshot run at the configured time, and the account
-    # status history extended by every extract not yet applied.
-    titles_root = os.path.join(root, "history", "snapshot_titles")
-    prev = history.latest_history(spark, titles_root)
-    history.store_history(history.snapshot_titles_run(prev, w.clean_titles, config.as_of_time), titles_root)
-    history.account_status_history(spark, raw["account_extracts"], os.path.join(root, "history", "snapshot_account_status"))
-
-    # Checks: the report is stored even when checks find violations.
-    rules = quality.business_rules(w.sessions_enriched, w.session_fact, w.clean_title_platforms, w.transaction_fact,
-                                   w.row_count("title_platforms"), config.broadcast_row_limit)
-    report = quality.quality_report({t: getattr(w, t) for t in quality.CLEAN_TABLES}, rules)
-    write_table(report, os.path.join(root, "tables", "quality_report"))
     return spark.createDataFrame(counts, COUNTS_DDL)
 
 
