@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from questline.config import Config
-from questline.plans import analyses, history, metrics, quality
+from questline.plans import analyses, engagement, history, metrics, quality
+from questline.plans.marts import leaderboard_best_scores
 from questline.plans.warehouse import Warehouse
 
 
@@ -310,7 +311,6 @@ def approx_monthly_active_players(spark, raw_dir):
 
 
 def approx_leaderboard_quantiles(spark, raw_dir):
-    from questline.plans.marts import leaderboard_best_scores
     best = leaderboard_best_scores(_wh(spark, raw_dir).clean_high_scores)
     return analyses.best_score_quantiles(best)
 
@@ -395,18 +395,15 @@ def snapshot_account_status(spark, raw_dir):
 
 # ---- engagement --------------------------------------------------------------------------
 def weekly_active_players_by_platform(spark, raw_dir):
-    from questline.plans import engagement
     return engagement.weekly_active_players_by_platform(_wh(spark, raw_dir).session_fact)
 
 
 def dau_mau_stickiness(spark, raw_dir):
-    from questline.plans import engagement
     w = _wh(spark, raw_dir)
     return engagement.dau_mau_stickiness(w.session_fact, w.config)
 
 
 def weekend_engagement_lift(spark, raw_dir):
-    from questline.plans import engagement
     w = _wh(spark, raw_dir)
     return engagement.weekend_engagement_lift(w.session_fact, w.date_calendar)
 

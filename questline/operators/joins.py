@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from questline.functions import shift_days
+
 
 def bounded_broadcast(df: DataFrame, row_bound: int | None, limit: int) -> DataFrame:
     """Broadcast ``df`` only when its proven row bound is within ``limit``."""
@@ -86,8 +88,8 @@ def window_join(anchors: DataFrame, events: DataFrame, key: str, anchor_id: str,
         F.col(anchor_id).alias("_anchor_id"),
         F.col(key).alias("_anchor_key"),
         F.col(anchor_time).alias("_anchor_t"),
-        (F.col(anchor_time) - F.make_dt_interval(F.lit(before_days))).alias("_lo"),
-        (F.col(anchor_time) + F.make_dt_interval(F.lit(after_days))).alias("_hi"),
+        shift_days(anchor_time, -before_days).alias("_lo"),
+        shift_days(anchor_time, after_days).alias("_hi"),
     ).where(F.col("_anchor_t").isNotNull())
     t = F.col(event_time)
     in_range = (t >= F.col("_lo")) & (t < F.col("_hi"))
