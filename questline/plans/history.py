@@ -32,13 +32,14 @@ SNAPSHOT_STATUS_DDL = (
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-def _versions(root: str) -> list[int]:
+def _versions(root: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under ``root``; a version counts as complete once its write committed."""
     if not os.path.isdir(root):
         return []
     found = []
     for name in os.listdir(root):
         m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+        if m and (not complete_only or os.path.exists(os.path.join(root, name, "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -50,8 +51,12 @@ def latest_history(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def store_history(history: DataFrame, root: str) -> str:
-    """Write ``history`` as the next version under ``root`` and return its path."""
-    v = _versions(root)
+    """Write ``history`` as the next version under ``root`` and return its path.
+
+    The number is past every version folder, complete or not, so a write cut
+    short by a failure is never written over and never read.
+    """
+    v = _versions(root, complete_only=False)
     path = os.path.join(root, f"v{(v[-1] + 1) if v else 1:06d}")
     history.write.mode("errorifexists").parquet(path)
     return path

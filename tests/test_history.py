@@ -60,3 +60,16 @@ def test_one_pass_status_history_equals_run_by_run(spark):
         hist = history.snapshot_status_run(hist, state, at)
         hist = spark.createDataFrame(hist.collect(), hist.schema)
     assert _rows(one_pass.select(*hist.columns)) == _rows(hist)
+
+
+def test_history_versions_skip_an_interrupted_write(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="hist-")
+    first = spark.createDataFrame([("a", Decimal(1), "x", T(2026, 1, 1), None)],
+                                  DDL + ", valid_from timestamp_ntz, valid_to timestamp_ntz")
+    p1 = history.store_history(first, root)
+    os.makedirs(os.path.join(root, "v000002"))  # a version whose write never committed
+    assert history.latest_history(spark, root).count() == 1
+    p3 = history.store_history(first, root)
+    assert os.path.basename(p1) == "v000001" and os.path.basename(p3) == "v000003"
