@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.operators import scd2_apply
+from questline.sources import fs
 
 TITLE_TRACKED = ["list_price_usd", "sunset_date"]
 TITLE_CARRIED = ["title_name", "monetization_model"]
@@ -32,21 +33,19 @@ SNAPSHOT_STATUS_DDL = (
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-def _versions(root: str, complete_only: bool = True) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
     """Version numbers under ``root``; a version counts as complete once its write committed."""
-    if not os.path.isdir(root):
-        return []
     found = []
-    for name in os.listdir(root):
+    for name in fs.child_dirs(spark, root):
         m = _VERSION.match(name)
-        if m and (not complete_only or os.path.exists(os.path.join(root, name, "_SUCCESS"))):
+        if m and (not complete_only or fs.exists(spark, os.path.join(root, name, "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
 def latest_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete history version under ``root``, or None."""
-    v = _versions(root)
+    v = _versions(spark, root)
     return spark.read.parquet(os.path.join(root, f"v{v[-1]:06d}")) if v else None
 
 
@@ -56,7 +55,7 @@ def store_history(history: DataFrame, root: str) -> str:
     The number is past every version folder, complete or not, so a write cut
     short by a failure is never written over and never read.
     """
-    v = _versions(root, complete_only=False)
+    v = _versions(history.sparkSession, root, complete_only=False)
     path = os.path.join(root, f"v{(v[-1] + 1) if v else 1:06d}")
     history.write.mode("errorifexists").parquet(path)
     return path

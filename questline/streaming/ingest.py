@@ -25,19 +25,13 @@ from questline.functions import month_start
 from questline.operators import keep_first
 from questline.plans import cleaning, core, intermediate
 from questline.schemas import RAW_DDL
+from questline.sources import fs
 from questline.sources.raw import write_table
 from questline.sql_text import with_ctes
 
 BATCH_COLUMN = "_batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _raw_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(StructType.fromDDL(RAW_DDL[table]))
     if files_per_batch:
@@ -60,7 +54,7 @@ def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, or
     """
     spark = batch.sparkSession
     first = keep_first(batch, [key], order)
-    if _exists(spark, store):
+    if fs.exists(spark, store):
         # Ids are looked up across all partitions (only the key column is read):
         # a reload may carry a different partition value than the stored row.
         known = spark.read.parquet(store).where(F.col(BATCH_COLUMN) < batch_id).select(key)
