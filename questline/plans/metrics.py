@@ -104,6 +104,10 @@ def query_metrics(facts: Mapping[str, DataFrame], metrics: Sequence[str],
         if not measures:
             continue
         df = facts[fact]
+        absent = [k for k in keys if k not in df.columns]
+        if absent:
+            raise ValueError(f"group-by columns {absent} are not on the {fact} fact, "
+                             f"which the metrics {measures} are computed from")
         for col, values in (where or {}).items():
             if col in df.columns:
                 df = df.where(F.col(col).isin(list(values)))

@@ -61,6 +61,10 @@ def test_metric_service_filters_and_grains(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     with pytest.raises(ValueError):
         metrics.query_metrics(facts, ["no_such_metric"])
+    with pytest.raises(ValueError):
+        metrics.query_metrics(facts, ["payer_conversion_rate"], ["network_type"])
+    by_network = metrics.query_metrics(facts, ["session_count", "play_minutes"], ["network_type"], "month")
+    assert by_network.count() == w.session_fact.select("network_type", F.trunc("session_date", "month")).distinct().count()
 
 
 def test_cross_fact_metric_keeps_groups_of_either_fact(spark, small_dir):
