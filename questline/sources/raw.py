@@ -56,10 +56,14 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, check: bool = True)
 
 
 def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed CSV with declared types; an empty field is NULL, padding is kept."""
+    """Read a headed CSV with declared types; an empty field is NULL, padding is kept.
+
+    The header must name the declared columns in order and every value must
+    parse as its declared type; otherwise the read fails instead of guessing.
+    """
     return (
         spark.read.schema(StructType.fromDDL(ddl))
-        .options(header=True, mode="FAILFAST", escape='"', ignoreLeadingWhiteSpace=False,
+        .options(header=True, mode="FAILFAST", enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=False,
                  ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )

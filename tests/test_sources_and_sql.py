@@ -27,6 +27,12 @@ def test_typed_csv_keeps_padding_and_reads_empty_as_null(spark):
     assert rows[0].is_rollback is True and rows[1].is_rollback is False
     assert rows[1].release_notes is None and rows[1].qa_bug_count is None
     assert str(rows[0].released_at) == "2026-01-02 03:04:05"
+    # A header that names other columns fails the read.
+    bad = os.path.join(tempfile.mkdtemp(prefix="csv-"), "bad.csv")
+    with open(bad, "w", newline="") as f:
+        f.write(text.replace("qa_bug_count", "bug_count"))
+    with pytest.raises(Exception):
+        read_typed_csv(spark, bad, RAW_DDL["releases"]).collect()
 
 
 def test_schema_drift_is_rejected(spark):
