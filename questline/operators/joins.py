@@ -103,8 +103,8 @@ def window_join(anchors: DataFrame, events: DataFrame, key: str, anchor_id: str,
     return joined.withColumn("_is_before", t < F.col("_anchor_t")).drop("_anchor_key", "_lo", "_hi", "_anchor_t")
 
 
-def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                   max_hot_keys: int = 1000) -> DataFrame:
+def skew_safe_join(big: DataFrame, small: DataFrame, key, how: str = "inner",
+                   max_hot_keys: int = 1000, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join a large table to a keyed table too big to broadcast, with hot keys split off.
 
     Keys holding at least 1/``max_hot_keys`` of ``big``'s rows are hot: there
@@ -112,13 +112,17 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     key when ``small``'s key is unique) form a proven-small side that is
     broadcast, and the hot rows of ``big`` never enter a shuffle. The remaining
     rows take an ordinary shuffle join that no single key can dominate.
-    ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    ``key`` is a column name or a list of them; ``how`` is ``inner`` or
+    ``left`` (``big`` on the left). A caller that already knows the hot keys
+    (at most ``max_hot_keys`` rows of the key columns) passes them as ``hot``.
     """
-    per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows")).scalar()
-    hot = per_key.where(F.col("_rows") * F.lit(max_hot_keys) >= total).select(key)
-    hot_b = F.broadcast(hot)
-    small_hot = small.join(hot_b, key, "left_semi")
-    hot_part = big.join(hot_b, key, "left_semi").join(F.broadcast(small_hot), key, how)
-    rest_part = big.join(hot_b, key, "left_anti").join(small, key, how)
+    keys = [key] if isinstance(key, str) else list(key)
+    if hot is None:
+        per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        total = per_key.agg(F.sum("_rows")).scalar()
+        hot = per_key.where(F.col("_rows") * F.lit(max_hot_keys) >= total).select(*keys)
+    hot_b = F.broadcast(hot.select(*keys))
+    small_hot = small.join(hot_b, keys, "left_semi")
+    hot_part = big.join(hot_b, keys, "left_semi").join(F.broadcast(small_hot), keys, how)
+    rest_part = big.join(hot_b, keys, "left_anti").join(small.join(hot_b, keys, "left_anti"), keys, how)
     return hot_part.unionByName(rest_part)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from questline.operators.joins import skew_safe_join
+
 
 def rank_stats(df: DataFrame, groups: Sequence[str], value: str,
                buckets: int | None = None) -> DataFrame:
@@ -61,6 +63,20 @@ def rank_stats(df: DataFrame, groups: Sequence[str], value: str,
     )
 
 
+def attach_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], count_col: str = "n_equal",
+                 max_hot_values: int = 1000) -> DataFrame:
+    """Left-join per-value statistics back onto the rows they were counted from.
+
+    A value shared by very many rows (a tie) would send all of them to one
+    task. Values holding at least 1/``max_hot_values`` of all counted rows are
+    known from their row count (``count_col``) already, so they are split off
+    and joined against a broadcast of those few statistics rows.
+    """
+    total = stats.agg(F.sum(count_col)).scalar()
+    hot = stats.where(F.col(count_col) * F.lit(max_hot_values) >= total).select(*keys)
+    return skew_safe_join(df, stats, list(keys), "left", max_hot_keys=max_hot_values, hot=hot)
+
+
 def with_rank_stats(df: DataFrame, groups: Sequence[str], value: str, eligible=None,
                     buckets: int | None = None) -> DataFrame:
     """``df`` with ``n_lower``, ``n_equal``, ``n_total`` of each eligible row's value.
@@ -71,8 +87,8 @@ def with_rank_stats(df: DataFrame, groups: Sequence[str], value: str, eligible=N
     stats = rank_stats(base, groups, value, buckets)
     keys = list(groups) + [value]
     if eligible is None:
-        return df.join(stats, keys, "left")
+        return attach_stats(df, stats, keys)
     flag = "_eligible_row"
     tagged = df.withColumn(flag, F.coalesce(eligible, F.lit(False)))
     s = stats.withColumn(flag, F.lit(True))
-    return tagged.join(s, keys + [flag], "left").drop(flag)
+    return attach_stats(tagged, s, keys + [flag]).drop(flag)

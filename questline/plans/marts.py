@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from questline.config import Config
 from questline.functions import REVERSAL_TYPES, exact, month_start, ratio
 from questline.operators import bounded_broadcast, rank_stats, top_share, window_join
+from questline.operators.ranking import attach_stats
 from questline.plans.cleaning import DEDUPE_PLAY_SESSIONS_CTE
 from questline.plans.core import (
     RELEASE_FACT_CTE,
@@ -399,8 +400,10 @@ def player_leaderboard_mart(clean_scores: DataFrame) -> DataFrame:
         "leaderboard_id", "best_score", F.col("n_lower").alias("b_n_lower"),
         F.col("n_equal").alias("b_n_equal"), F.col("n_total").alias("b_n_total"))
     overall = rank_stats(best, [], "best_score").select(
-        "best_score", F.col("n_lower").alias("g_n_lower"), F.col("n_total").alias("g_n_total"))
-    j = best.join(board, ["leaderboard_id", "best_score"], "left").join(overall, ["best_score"], "left")
+        "best_score", F.col("n_lower").alias("g_n_lower"), F.col("n_equal").alias("g_n_equal"),
+        F.col("n_total").alias("g_n_total"))
+    with_board = attach_stats(best, board, ["leaderboard_id", "best_score"], count_col="b_n_equal")
+    j = attach_stats(with_board, overall, ["best_score"], count_col="g_n_equal")
     out = j.select(
         "player_id", "title_id", "leaderboard_id", "best_score", "legit_submissions",
         (F.col("b_n_total") - F.col("b_n_lower") - F.col("b_n_equal") + 1).alias("rank_in_leaderboard"),
