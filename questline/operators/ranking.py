@@ -72,7 +72,9 @@ def attach_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], count_col
     known from their row count (``count_col``) already, so they are split off
     and joined against a broadcast of those few statistics rows.
     """
-    total = stats.agg(F.sum(count_col)).scalar()
+    # Counting the rows of ``df`` is cheaper than summing the statistics and
+    # never smaller, so at most ``max_hot_values`` values qualify.
+    total = df.agg(F.count(F.lit(1))).scalar()
     hot = stats.where(F.col(count_col) * F.lit(max_hot_values) >= total).select(*keys)
     return skew_safe_join(df, stats, list(keys), "left", max_hot_keys=max_hot_values, hot=hot)
 
