@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,16 @@ def test_cross_fact_metric_keeps_groups_of_either_fact(spark, small_dir):
     se_keys = jobs.metric_session_count(spark, small_dir).select("title_id", "metric_time__month")
     assert df.count() == tx_keys.union(se_keys).distinct().count()
     assert all(r.payer_conversion_rate is None or r.payer_conversion_rate >= 0 for r in df.collect())
+
+
+def test_contract_report_names_missing_extra_and_null_keys(spark):
+    from questline.operators.checks import ContractViolation, contract_report, enforce_contract
+    ddl = "id string, amount decimal(12,2), day date"
+    df = spark.createDataFrame([("a", 1.5, "x"), (None, 2.0, "y")], "id string, amount double, note string")
+    row = contract_report(df, "t", ddl, "id").first()
+    assert (row.missing_columns, row.extra_columns, row.null_key_rows, row.passed) == ("amount,day", "note", 1, False)
+    good = spark.createDataFrame([("a", Decimal("1.00"), None)], ddl)
+    assert contract_report(good, "t", ddl, "id").first().passed is True
+    with pytest.raises(ContractViolation):
+        enforce_contract(df, "t", ddl, "id")
+    enforce_contract(good, "t", ddl, "id")
