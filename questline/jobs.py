@@ -486,3 +486,8 @@ def payer_migration(spark, raw_dir):
     """Players changing payer segment in a month, by from and to segment."""
     w = _wh(spark, raw_dir)
     return analyses.payer_migration(w.transaction_fact, w.config)
+
+
+def title_day_sketch_rollup(spark, raw_dir):
+    """Approximate monthly actives per title merged from per-day player sketches."""
+    return analyses.sketch_rollup(analyses.daily_player_sketches(_wh(spark, raw_dir).session_fact), "month")

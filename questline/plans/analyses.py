@@ -346,3 +346,20 @@ segs AS (
   FROM cum)""", select="""
 SELECT activity_month, from_segment, to_segment, count(*) AS players FROM segs
 WHERE from_segment <> to_segment GROUP BY ALL""")
+
+
+def daily_player_sketches(session_fact: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One mergeable distinct-player sketch per title and day, to be stored once."""
+    return session_fact.groupBy("title_id", "session_date").agg(
+        F.hll_sketch_agg("player_id", lg_config_k).alias("player_sketch"))
+
+
+def sketch_rollup(daily: DataFrame, grain: str = "month") -> DataFrame:
+    """Approximate distinct players per title at a coarser grain, merging stored daily sketches.
+
+    Only the small sketch table is read: sessions are not scanned again, and
+    any grain (week, month, quarter, year) comes from the same sketches.
+    """
+    period = F.trunc("session_date", grain)
+    return daily.groupBy("title_id", period.alias(f"metric_time__{grain}")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("player_sketch")).alias("approx_active_players"))

@@ -183,3 +183,16 @@ def test_replayed_micro_batch_is_written_once(spark, small_dir):
     ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
     assert spark.read.parquet(store).count() == once
     assert spark.read.parquet(store).select("session_id").distinct().count() == once
+
+
+def test_sketch_rollup_within_bounds_at_every_grain(spark, medium_dir):
+    from questline.plans import analyses
+    facts = jobs.session_fact(spark, medium_dir)
+    daily = analyses.daily_player_sketches(facts)
+    for grain in ("week", "month", "quarter"):
+        approx = analyses.sketch_rollup(daily, grain)
+        exact = facts.groupBy("title_id", F.trunc("session_date", grain).alias(f"metric_time__{grain}")).agg(
+            F.countDistinct("player_id").alias("n"))
+        rows = approx.join(exact, ["title_id", f"metric_time__{grain}"], "full_outer").collect()
+        for r in rows:
+            assert (r.approx_active_players == r.n) if r.n <= 100 else abs(r.approx_active_players - r.n) <= 0.05 * r.n
