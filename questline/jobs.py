@@ -491,3 +491,9 @@ def payer_migration(spark, raw_dir):
 def title_day_sketch_rollup(spark, raw_dir):
     """Approximate monthly actives per title merged from per-day player sketches."""
     return analyses.sketch_rollup(analyses.daily_player_sketches(_wh(spark, raw_dir).session_fact), "month")
+
+
+def cohort_ltv_curve(spark, raw_dir):
+    """Cumulative net revenue per player of each registration cohort by months since registration."""
+    w = _wh(spark, raw_dir)
+    return analyses.cohort_ltv_curve(w.clean_players, w.transaction_fact, w.config)

@@ -363,3 +363,55 @@ def sketch_rollup(daily: DataFrame, grain: str = "month") -> DataFrame:
     period = F.trunc("session_date", grain)
     return daily.groupBy("title_id", period.alias(f"metric_time__{grain}")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("player_sketch")).alias("approx_active_players"))
+
+
+def cohort_ltv_curve(clean_players: DataFrame, transaction_fact: DataFrame, config: Config = Config()) -> DataFrame:
+    """Cumulative net revenue per player of each registration-month cohort, by months since registration.
+
+    One row per cohort and month offset from 0 up to the as-of month, zero-filled.
+    Spend is summed per (player, month) before meeting the players, so a heavy
+    spender reaches the join as one row per month; transactions of unknown
+    players or outside the cohort's offsets are not counted.
+    """
+    players = clean_players.select("player_id", F.trunc(F.col("registered_at").cast("date"), "month")
+                                   .alias("registration_cohort_month"))
+    sizes = players.groupBy("registration_cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    last = F.lit(config.history_last_month)
+    grid = sizes.select("*", F.explode(F.sequence(
+        F.lit(0), F.months_between(last, F.col("registration_cohort_month")).cast("int"))).alias("months_since_registration"))
+    spend = transaction_fact.groupBy("player_id", "transaction_month").agg(F.sum("net_amount_usd").alias("_net"))
+    offset = F.months_between(F.col("transaction_month"), F.col("registration_cohort_month")).cast("int")
+    by_offset = spend.join(players, "player_id", "inner").groupBy(
+        "registration_cohort_month", offset.alias("months_since_registration")).agg(F.sum("_net").alias("_net"))
+    j = grid.join(by_offset, ["registration_cohort_month", "months_since_registration"], "left")
+    net = F.coalesce(F.col("_net"), F.lit(0).cast("decimal(22,2)"))
+    w = Window.partitionBy("registration_cohort_month").orderBy("months_since_registration") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.sum(net).over(w)
+    out = j.select("registration_cohort_month", "months_since_registration", "cohort_size",
+                   net.alias("net_revenue_usd"), cum.alias("cumulative_net_usd"),
+                   ratio(cum, exact("cohort_size"), 2).alias("cumulative_net_per_player_usd"))
+    return conform(out, "registration_cohort_month date, months_since_registration int, cohort_size bigint, "
+                        "net_revenue_usd decimal(22,2), cumulative_net_usd decimal(22,2), "
+                        "cumulative_net_per_player_usd decimal(24,2)")
+
+
+COHORT_LTV_CURVE_SQL = with_ctes(*TRANSACTION_CTES, """
+cohort_players AS (SELECT player_id, date_trunc('month', registered_at)::DATE AS registration_cohort_month FROM players)""",
+    """
+sizes AS (SELECT registration_cohort_month, count(*) AS cohort_size FROM cohort_players GROUP BY ALL)""", """
+grid AS (SELECT *, unnest(generate_series(0, date_diff('month', registration_cohort_month, DATE '2026-08-01')))
+                  AS months_since_registration FROM sizes)""", """
+by_offset AS (
+  SELECT c.registration_cohort_month,
+         date_diff('month', c.registration_cohort_month, t.transaction_month) AS months_since_registration,
+         sum(t.net_amount_usd) AS net
+  FROM transaction_fact t JOIN cohort_players c ON c.player_id = t.player_id GROUP BY ALL)""", select=f"""
+SELECT g.registration_cohort_month, g.months_since_registration, g.cohort_size,
+       coalesce(b.net, 0) AS net_revenue_usd,
+       sum(coalesce(b.net, 0)) OVER (PARTITION BY g.registration_cohort_month ORDER BY g.months_since_registration)
+         AS cumulative_net_usd,
+       {exact_ratio('sum(coalesce(b.net, 0)) OVER (PARTITION BY g.registration_cohort_month ORDER BY g.months_since_registration) * 100', 'g.cohort_size * 100', 2)}
+         AS cumulative_net_per_player_usd
+FROM grid g LEFT JOIN by_offset b ON b.registration_cohort_month = g.registration_cohort_month
+ AND b.months_since_registration = g.months_since_registration""")
