@@ -64,7 +64,7 @@ def rank_stats(df: DataFrame, groups: Sequence[str], value: str,
 
 
 def attach_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], count_col: str = "n_equal",
-                 max_hot_values: int = 1000) -> DataFrame:
+                 max_hot_values: int = 1000, total=None) -> DataFrame:
     """Left-join per-value statistics back onto the rows they were counted from.
 
     A value shared by very many rows (a tie) would send all of them to one
@@ -73,8 +73,10 @@ def attach_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], count_col
     and joined against a broadcast of those few statistics rows.
     """
     # Counting the rows of ``df`` is cheaper than summing the statistics and
-    # never smaller, so at most ``max_hot_values`` values qualify.
-    total = df.agg(F.count(F.lit(1))).scalar()
+    # never smaller, so at most ``max_hot_values`` values qualify. A caller may
+    # pass that count (``total``) when it already has it.
+    if total is None:
+        total = df.agg(F.count(F.lit(1))).scalar()
     hot = stats.where(F.col(count_col) * F.lit(max_hot_values) >= total).select(*keys)
     return skew_safe_join(df, stats, list(keys), "left", max_hot_keys=max_hot_values, hot=hot)
 

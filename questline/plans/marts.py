@@ -402,8 +402,9 @@ def player_leaderboard_mart(clean_scores: DataFrame) -> DataFrame:
     overall = rank_stats(best, [], "best_score").select(
         "best_score", F.col("n_lower").alias("g_n_lower"), F.col("n_equal").alias("g_n_equal"),
         F.col("n_total").alias("g_n_total"))
-    with_board = attach_stats(best, board, ["leaderboard_id", "best_score"], count_col="b_n_equal")
-    j = attach_stats(with_board, overall, ["best_score"], count_col="g_n_equal")
+    rows = best.agg(F.count(F.lit(1))).scalar()
+    with_board = attach_stats(best, board, ["leaderboard_id", "best_score"], count_col="b_n_equal", total=rows)
+    j = attach_stats(with_board, overall, ["best_score"], count_col="g_n_equal", total=rows)
     out = j.select(
         "player_id", "title_id", "leaderboard_id", "best_score", "legit_submissions",
         (F.col("b_n_total") - F.col("b_n_lower") - F.col("b_n_equal") + 1).alias("rank_in_leaderboard"),
