@@ -497,3 +497,10 @@ def cohort_ltv_curve(spark, raw_dir):
     """Cumulative net revenue per player of each registration cohort by months since registration."""
     w = _wh(spark, raw_dir)
     return analyses.cohort_ltv_curve(w.clean_players, w.transaction_fact, w.config)
+
+
+def device_crash_rates(spark, raw_dir):
+    """Crash rates per release, device model and client version, ten days before versus after."""
+    w = _wh(spark, raw_dir)
+    return engagement.device_crash_rates(w.clean_releases, w.session_fact, w.config,
+                                         releases_rows=w.row_count("releases"))

@@ -1,4 +1,4 @@
-"""Engagement reports: weekly actives by platform, stickiness and the weekend lift."""
+"""Engagement reports: weekly actives by platform, stickiness, the weekend lift and device crash rates."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from questline.config import Config
 from questline.functions import exact, ratio
+from questline.operators import window_join
 from questline.plans.core import SESSION_CTES, conform
 from questline.sql_text import exact_ratio, with_ctes
 
@@ -109,3 +110,58 @@ SELECT title_id, weekend_sessions, weekday_sessions,
        {exact_ratio('weekday_sessions', 'wd', 2)} AS sessions_per_weekday,
        {exact_ratio('weekend_sessions * wd', 'weekday_sessions * we', 4)} AS weekend_lift
 FROM per, days""")
+
+
+def device_crash_rates(clean_releases: DataFrame, session_fact: DataFrame, config: Config = Config(),
+                       releases_rows: int | None = None) -> DataFrame:
+    """Crash rates per release, device model and client version, ten days before versus after.
+
+    Sessions of the release's title in ``[t - 10 days, t)`` count as before and
+    in ``[t, t + 10 days)`` as after; a NULL device or version forms its own
+    group and a NULL crash flag counts as not crashed.
+    """
+    events = session_fact.select("title_id", "session_start_at", "device_model", "app_version", "crashed_flag")
+    paired = window_join(
+        clean_releases, events, key="title_id", anchor_id="release_id", anchor_time="released_at",
+        event_time="session_start_at", before_days=config.release_window_days,
+        after_days=config.release_window_days, anchor_rows=releases_rows,
+        broadcast_limit=config.broadcast_row_limit,
+    )
+    pre = F.col("_is_before")
+    crashed = F.coalesce(F.col("crashed_flag"), F.lit(False))
+    per = paired.groupBy(F.col("_anchor_id").alias("release_id"), "device_model", "app_version").agg(
+        F.count_if(pre).alias("sessions_before"),
+        F.count_if(pre & crashed).alias("crashes_before"),
+        F.count_if(~pre).alias("sessions_after"),
+        F.count_if(~pre & crashed).alias("crashes_after"),
+    )
+    titles = clean_releases.select("release_id", "title_id")
+    out = per.join(titles, "release_id", "inner").select(
+        "release_id", "title_id", "device_model", "app_version", "sessions_before", "crashes_before",
+        ratio(exact("crashes_before"), exact("sessions_before"), 4).alias("crash_rate_before"),
+        "sessions_after", "crashes_after",
+        ratio(exact("crashes_after"), exact("sessions_after"), 4).alias("crash_rate_after"),
+    )
+    return conform(out, "release_id string, title_id string, device_model string, app_version string, "
+                        "sessions_before bigint, crashes_before bigint, crash_rate_before decimal(24,4), "
+                        "sessions_after bigint, crashes_after bigint, crash_rate_after decimal(24,4)")
+
+
+DEVICE_CRASH_RATES_SQL = with_ctes(*SESSION_CTES, """
+paired AS (
+  SELECT r.release_id, r.title_id, s.device_model, s.app_version, coalesce(s.crashed_flag, false) AS crashed,
+         s.session_start_at < r.released_at AS is_pre
+  FROM releases r JOIN session_fact s
+    ON s.title_id = r.title_id AND s.session_start_at >= r.released_at - INTERVAL 10 DAY
+   AND s.session_start_at < r.released_at + INTERVAL 10 DAY)""", """
+per AS (
+  SELECT release_id, title_id, device_model, app_version,
+         count(*) FILTER (WHERE is_pre) AS sessions_before, count(*) FILTER (WHERE is_pre AND crashed) AS crashes_before,
+         count(*) FILTER (WHERE NOT is_pre) AS sessions_after,
+         count(*) FILTER (WHERE NOT is_pre AND crashed) AS crashes_after
+  FROM paired GROUP BY ALL)""", select=f"""
+SELECT release_id, title_id, device_model, app_version, sessions_before, crashes_before,
+       {exact_ratio('crashes_before', 'sessions_before', 4)} AS crash_rate_before,
+       sessions_after, crashes_after,
+       {exact_ratio('crashes_after', 'sessions_after', 4)} AS crash_rate_after
+FROM per""")
