@@ -504,3 +504,10 @@ def device_crash_rates(spark, raw_dir):
     w = _wh(spark, raw_dir)
     return engagement.device_crash_rates(w.clean_releases, w.session_fact, w.config,
                                          releases_rows=w.row_count("releases"))
+
+
+def platform_fee_reconciliation(spark, raw_dir):
+    """Recorded platform fees against fees expected from each storefront's rate, per platform and month."""
+    w = _wh(spark, raw_dir)
+    return analyses.platform_fee_reconciliation(w.transaction_fact, w.clean_platforms,
+                                                w.row_count("platforms"), w.config)

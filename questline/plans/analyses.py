@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from questline.config import Config
-from questline.functions import exact, ratio, whole_days_elapsed
-from questline.operators import rank_stats
+from questline.functions import REVERSAL_TYPES, exact, ratio, whole_days_elapsed
+from questline.operators import bounded_broadcast, rank_stats
 from questline.plans.cleaning import DEDUPE_PLAY_SESSIONS_CTE
 from questline.plans.core import PLAYER_DIM_CTES, SESSION_CTES, TITLE_DIM_CTE, TRANSACTION_CTES, conform
 from questline.plans.marts import PLAYER_RETENTION_CTE, history_months
@@ -415,3 +415,38 @@ SELECT g.registration_cohort_month, g.months_since_registration, g.cohort_size,
          AS cumulative_net_per_player_usd
 FROM grid g LEFT JOIN by_offset b ON b.registration_cohort_month = g.registration_cohort_month
  AND b.months_since_registration = g.months_since_registration""")
+
+
+def platform_fee_reconciliation(transaction_fact: DataFrame, clean_platforms: DataFrame,
+                                platform_rows: int | None = None, config: Config = Config()) -> DataFrame:
+    """Recorded platform fees against fees expected from each storefront's rate, per platform and month.
+
+    Over sales (reversals excluded): expected fee = gross x the platform's
+    storefront fee rate, rounded to cents per month; recorded fee sums the
+    stored fees, skipping rows without one, which are counted separately.
+    """
+    rates = bounded_broadcast(clean_platforms.select("platform_id", "storefront_fee_rate"), platform_rows,
+                              config.broadcast_row_limit)
+    sales = transaction_fact.where(~F.col("transaction_type").isin(*REVERSAL_TYPES)).join(rates, "platform_id", "left")
+    per = sales.groupBy("platform_id", F.col("transaction_month").alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("gross_amount_usd").alias("gross_usd"),
+        F.sum("platform_fee_usd").alias("recorded_fee_usd"),
+        F.round(F.sum(F.col("gross_amount_usd") * F.col("storefront_fee_rate")), 2).alias("expected_fee_usd"),
+        F.count_if(F.col("platform_fee_usd").isNull()).alias("sales_without_fee"),
+    )
+    out = per.withColumn("fee_gap_usd", F.col("recorded_fee_usd") - F.col("expected_fee_usd"))
+    return conform(out, "platform_id string, activity_month date, sales bigint, gross_usd decimal(22,2), "
+                        "recorded_fee_usd decimal(22,2), expected_fee_usd decimal(28,2), sales_without_fee bigint, "
+                        "fee_gap_usd decimal(29,2)")
+
+
+PLATFORM_FEE_RECONCILIATION_SQL = with_ctes(*TRANSACTION_CTES, select="""
+SELECT t.platform_id, t.transaction_month AS activity_month, count(*) AS sales, sum(t.gross_amount_usd) AS gross_usd,
+       sum(t.platform_fee_usd) AS recorded_fee_usd,
+       round(sum(t.gross_amount_usd * p.storefront_fee_rate), 2) AS expected_fee_usd,
+       count(*) FILTER (WHERE t.platform_fee_usd IS NULL) AS sales_without_fee,
+       sum(t.platform_fee_usd) - round(sum(t.gross_amount_usd * p.storefront_fee_rate), 2) AS fee_gap_usd
+FROM transaction_fact t LEFT JOIN platforms p ON p.platform = t.platform_id
+WHERE t.transaction_type NOT IN ('refund', 'chargeback')
+GROUP BY t.platform_id, t.transaction_month""")
