@@ -40,7 +40,7 @@ def _stored_count(spark: SparkSession, path: str) -> int:
 
 
 def _in_parallel(tasks, workers: int) -> list:
-    """Run independent Spark actions from a few driver threads; results in task order.
+    """Run independent Spark actions from a few threads of the Spark driver; results in task order.
 
     Spark schedules jobs from several threads concurrently, so small tables
     that do not depend on each other are written side by side instead of one
