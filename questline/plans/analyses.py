@@ -377,7 +377,7 @@ def cohort_ltv_curve(clean_players: DataFrame, transaction_fact: DataFrame, conf
                                    .alias("registration_cohort_month"))
     sizes = players.groupBy("registration_cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     last = F.lit(config.history_last_month)
-    grid = sizes.select("*", F.explode(F.sequence(
+    grid = sizes.where(F.col("registration_cohort_month") <= last).select("*", F.explode(F.sequence(
         F.lit(0), F.months_between(last, F.col("registration_cohort_month")).cast("int"))).alias("months_since_registration"))
     spend = transaction_fact.groupBy("player_id", "transaction_month").agg(F.sum("net_amount_usd").alias("_net"))
     offset = F.months_between(F.col("transaction_month"), F.col("registration_cohort_month")).cast("int")
@@ -390,7 +390,7 @@ def cohort_ltv_curve(clean_players: DataFrame, transaction_fact: DataFrame, conf
     cum = F.sum(net).over(w)
     out = j.select("registration_cohort_month", "months_since_registration", "cohort_size",
                    net.alias("net_revenue_usd"), cum.alias("cumulative_net_usd"),
-                   ratio(cum, exact("cohort_size"), 2).alias("cumulative_net_per_player_usd"))
+                   ratio(cum.cast("decimal(22,2)"), exact("cohort_size"), 2).alias("cumulative_net_per_player_usd"))
     return conform(out, "registration_cohort_month date, months_since_registration int, cohort_size bigint, "
                         "net_revenue_usd decimal(22,2), cumulative_net_usd decimal(22,2), "
                         "cumulative_net_per_player_usd decimal(24,2)")
@@ -401,7 +401,8 @@ cohort_players AS (SELECT player_id, date_trunc('month', registered_at)::DATE AS
     """
 sizes AS (SELECT registration_cohort_month, count(*) AS cohort_size FROM cohort_players GROUP BY ALL)""", """
 grid AS (SELECT *, unnest(generate_series(0, date_diff('month', registration_cohort_month, DATE '2026-08-01')))
-                  AS months_since_registration FROM sizes)""", """
+                  AS months_since_registration FROM sizes
+         WHERE registration_cohort_month <= DATE '2026-08-01')""", """
 by_offset AS (
   SELECT c.registration_cohort_month,
          date_diff('month', c.registration_cohort_month, t.transaction_month) AS months_since_registration,

@@ -89,7 +89,7 @@ class _Store:
                 df.unpersist()
         else:
             path = self._write(name, df, partition_by)
-        stored = self.spark.read.parquet(path).select(*df.columns)
+        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         return name, stored, stored.count()
 
     def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
@@ -188,7 +188,7 @@ def merge_session_batch(spark: SparkSession, target: str, batch_raw: DataFrame,
     rewritten. Running the same batch again leaves the table unchanged.
     """
     new_rows = _enrich_sessions(batch_raw, w)
-    existing = spark.read.parquet(target)
+    existing = spark.read.schema(new_rows.schema).parquet(target)
     # Known ids are looked up across all months (only the id column is read),
     # since a reload may carry a different start time than the stored row.
     fresh = new_rows.join(existing.select("session_id"), "session_id", "left_anti")

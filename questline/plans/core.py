@@ -273,8 +273,8 @@ def release_fact(clean_releases: DataFrame, measures: DataFrame, config: Config
         F.coalesce("active_players_10d_after", z).alias("active_players_10d_after"),
         ratio(exact(cb), exact(sb), 4).alias("crash_rate_10d_before"),
         ratio(exact(ca), exact(sa), 4).alias("crash_rate_10d_after"),
-        ratio(F.col("_min_sum_before"), exact("_valid_before"), 2).alias("avg_minutes_10d_before"),
-        ratio(F.col("_min_sum_after"), exact("_valid_after"), 2).alias("avg_minutes_10d_after"),
+        ratio(F.col("_min_sum_before").cast("decimal(22,2)"), exact("_valid_before"), 2).alias("avg_minutes_10d_before"),
+        ratio(F.col("_min_sum_after").cast("decimal(22,2)"), exact("_valid_after"), 2).alias("avg_minutes_10d_after"),
         ((sa - sb < 0) | _exceeds(ca, sa, cb, sb, config.crash_rise_threshold)).alias("made_engagement_worse"),
     )
     return conform(out, CORE_DDL["release_fact"])

@@ -75,31 +75,17 @@ def snapshot_status_run(history: DataFrame | None, state: DataFrame, at) -> Data
 
 
 def account_status_history(spark: SparkSession, account_extracts: DataFrame, root: str) -> DataFrame:
-    """Apply every weekly extract in time order, one stored version per extract.
+    """The stored status history brought up to date with all extracts, as a new stored version.
 
-    Runs whose extract time is already covered by the stored history are
-    skipped, so a restart after a stop resumes where it left off; applying
-    the last extract again would change nothing anyway.
+    Versions stored before count as extracts at the time they opened, so the
+    history keeps what it knew from extracts that are gone by now, and an
+    extract that arrives late takes its place in time instead of being skipped.
     """
-    history = latest_history(spark, root)
-    if history is None:
-        # Nothing stored yet: build every version in one pass.
-        path = store_history(account_status_history_all(account_extracts), root)
-        return spark.read.parquet(path)
-    done = history.agg(F.max("valid_from")).first()[0]
-    times = [r[0] for r in account_extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    for at in times:
-        if done is not None and at <= done:
-            continue
-        state = account_extracts.where(F.col("extracted_at") == F.lit(at)).select(
-            "player_id", "account_status", "last_login_at")
-        nxt = snapshot_status_run(history, state, at)
-        path = store_history(nxt, root)
-        history = spark.read.parquet(path)
-        done = at
-    if history is None:
-        return spark.createDataFrame([], SNAPSHOT_STATUS_DDL)
-    return history
+    columns = ["player_id", "extracted_at", "account_status", "last_login_at"]
+    known, history = account_extracts.select(columns), latest_history(spark, root)
+    if history is not None:
+        known = known.unionByName(history.withColumnRenamed("valid_from", "extracted_at").select(columns))
+    return spark.read.parquet(store_history(account_status_history_all(known), root))
 
 
 def account_status_history_all(account_extracts: DataFrame) -> DataFrame:

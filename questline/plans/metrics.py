@@ -108,9 +108,12 @@ def query_metrics(facts: Mapping[str, DataFrame], metrics: Sequence[str],
         if absent:
             raise ValueError(f"group-by columns {absent} are not on the {fact} fact, "
                              f"which the metrics {measures} are computed from")
+        unfiltered = [c for c in where or {} if c not in df.columns]
+        if unfiltered:
+            raise ValueError(f"filter columns {unfiltered} are not on the {fact} fact, "
+                             f"which the metrics {measures} are computed from")
         for col, values in (where or {}).items():
-            if col in df.columns:
-                df = df.where(F.col(col).isin(list(values)))
+            df = df.where(F.col(col).isin(list(values)))
         group_cols = [F.col(k) for k in keys]
         if time_name:
             group_cols.append(_time_key(fact, grain).alias(time_name))

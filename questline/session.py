@@ -81,6 +81,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc = None
     if not root and sc is not None:
         root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc is not None and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         local = tempfile.mkdtemp(prefix="questline-")
         if sc is not None:

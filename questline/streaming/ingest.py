@@ -57,7 +57,8 @@ def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, or
     if fs.exists(spark, store):
         # Ids are looked up across all partitions (only the key column is read):
         # a reload may carry a different partition value than the stored row.
-        known = spark.read.parquet(store).where(F.col(BATCH_COLUMN) < batch_id).select(key)
+        stored_as = first.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).schema
+        known = spark.read.schema(stored_as).parquet(store).where(F.col(BATCH_COLUMN) < batch_id).select(key)
         first = first.join(known, key, "left_anti")
     tagged = first.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     write_table(tagged, store, [partition_col, BATCH_COLUMN], replace_touched_partitions_only=True)
