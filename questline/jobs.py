@@ -2,7 +2,8 @@
 
 ``raw_dir`` is a folder holding the raw tables as ``<name>.parquet``. Each
 job builds a :class:`~questline.plans.warehouse.Warehouse` over it and returns
-the lazily planned result; nothing runs until the caller acts on it.
+the planned result. Planning may run small jobs that count a side of a join
+or rank values; the rest runs when the caller acts on the result.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@ the same numbers come from counts instead:
 3. add each bucket's offset, the total of the earlier buckets of the group
    (a table of at most groups + buckets rows).
 
+The bucketed counts are checkpointed between steps 2 and 3, so both read the
+same bucket of every value, whatever is recomputed or reused.
+
 For every distinct value this yields the rows of its group strictly below
 it, equal to it, and in total; rank and percentile follow by arithmetic.
 """
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from questline.operators.joins import skew_safe_join
+from questline.session import checkpoint_root
 
 
 def rank_stats(df: DataFrame, groups: Sequence[str], value: str,
@@ -44,6 +48,8 @@ def rank_stats(df: DataFrame, groups: Sequence[str], value: str,
     )
     ranged = counts.repartitionByRange(buckets, *[F.col(g) for g in groups], F.col(value)) \
         .withColumn("_bucket", F.spark_partition_id())
+    checkpoint_root(spark)  # sets a folder where a local session has none
+    ranged = ranged.checkpoint()
     within = Window.partitionBy("_bucket", *groups).orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_below_in_bucket", F.coalesce(F.sum("n_equal").over(within), F.lit(0)))

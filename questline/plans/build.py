@@ -24,14 +24,15 @@ from questline.plans import cleaning, core, history, quality
 from questline.plans.warehouse import Warehouse
 from questline.schemas import CORE_DDL, CORE_KEYS, RAW_TABLES
 from questline.session import work_dir
-from questline.sources.raw import read_raw, write_table
+from questline.sources.raw import append_table, read_raw, write_table
 
 COUNTS_DDL = "table_name string, row_count bigint"
 
 
 def default_root(spark: SparkSession, raw_dir: str, kind: str) -> str:
     """A stable folder under the shared checkpoint root for one raw folder."""
-    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    place = raw_dir if "://" in raw_dir else os.path.abspath(raw_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return work_dir(spark, "questline", tag, kind)
 
 
@@ -181,44 +182,31 @@ def _enrich_sessions(raw_sessions: DataFrame, w: Warehouse) -> DataFrame:
 
 
 def merge_session_batch(spark: SparkSession, target: str, batch_raw: DataFrame, w: Warehouse) -> None:
-    """Upsert one batch of raw session rows into the stored session fact at ``target``.
+    """Add the sessions of one batch of raw rows that the stored session fact at ``target`` lacks.
 
-    New session ids are inserted; reloads of stored ids change nothing, since
-    the stored row is the earlier load. Only the months the batch touches are
-    rewritten. Running the same batch again leaves the table unchanged.
+    Reloads of stored ids change nothing, since the stored row is the earlier
+    load, so no stored file is ever rewritten. After a stop at any point,
+    running the batch again adds what is missing and nothing twice.
     """
     new_rows = _enrich_sessions(batch_raw, w)
-    existing = spark.read.schema(new_rows.schema).parquet(target)
     # Known ids are looked up across all months (only the id column is read),
     # since a reload may carry a different start time than the stored row.
-    fresh = new_rows.join(existing.select("session_id"), "session_id", "left_anti")
-    months = [r[0] for r in fresh.select("session_month").distinct().collect()]
-    if not months:
-        return
-    touched = existing.where(F.col("session_month").isin(months))
-    merged = touched.select(*new_rows.columns).unionByName(fresh.select(*new_rows.columns))
-    staging = target.rstrip("/") + "__staging"
-    write_table(merged, staging, ["session_month"])
-    restaged = spark.read.parquet(staging).select(*new_rows.columns)
-    write_table(restaged, target, ["session_month"], replace_touched_partitions_only=True)
+    known = spark.read.schema(new_rows.schema).parquet(target).select("session_id")
+    append_table(new_rows.join(known, "session_id", "left_anti"), target, ["session_month"])
 
 
 def session_fact_incremental_merge(spark: SparkSession, raw_dir: str, root: str | None = None,
                                    cutoff: dt.datetime | None = None, config: Config = Config()) -> DataFrame:
-    """Build the session fact from rows loaded up to ``cutoff``, then merge later loads week by week."""
+    """Build the session fact from rows loaded up to ``cutoff``, then merge all later loads."""
     root = root or default_root(spark, raw_dir, "incremental")
     cutoff = cutoff or config.as_of_time
     w = Warehouse(spark, raw_dir, config)
     raw = w.raw("play_sessions")
     target = os.path.join(root, "session_fact")
-    initial = _enrich_sessions(raw.where(F.col("_loaded_at") <= F.lit(cutoff)), w)
-    write_table(initial, target, ["session_month"])
-    later = raw.where(F.col("_loaded_at") > F.lit(cutoff))
-    load_week = F.trunc(F.col("_loaded_at").cast("date"), "week")
-    weeks = [r[0] for r in later.select(load_week.alias("wk")).distinct().orderBy("wk").collect()]
-    for wk in weeks:
-        merge_session_batch(spark, target, later.where(load_week == F.lit(wk)), w)
-    return spark.read.parquet(target).select(*StructType.fromDDL(CORE_DDL["session_fact"]).fieldNames())
+    write_table(_enrich_sessions(raw.where(F.col("_loaded_at") <= F.lit(cutoff)), w), target, ["session_month"])
+    merge_session_batch(spark, target, raw.where(F.col("_loaded_at") > F.lit(cutoff)), w)
+    schema = StructType.fromDDL(CORE_DDL["session_fact"])
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 # ---- reference SQL ----------------------------------------------------------------

@@ -160,6 +160,12 @@ def player_dim(clean_players: DataFrame, activity: DataFrame, spend: DataFrame,
     return conform(out, CORE_DDL["player_dim"])
 
 
+def registrations(clean_players: DataFrame) -> DataFrame:
+    """Cohort month and acquisition channel of every player."""
+    return clean_players.select("player_id", month_start("registered_at").alias("registration_cohort_month"),
+                                "acquisition_channel")
+
+
 def session_fact(enriched: DataFrame) -> DataFrame:
     out = enriched.withColumn("session_date", F.col("session_start_at").cast("date")) \
         .withColumnRenamed("duration_minutes", "session_duration_minutes")
@@ -356,11 +362,9 @@ TITLE_DIM_SQL = with_ctes(DEDUPE_PLAY_SESSIONS_CTE, SESSIONS_ENRICHED_CTE, TITLE
 PLAYER_SPEND_CTE = """
 player_spend AS (
   SELECT player_id,
-         sum(CASE WHEN transaction_type IN ('iap', 'season_pass', 'refund', 'chargeback') THEN net_amount_usd ELSE 0 END)
-           AS live_service_net_usd,
-         sum(net_amount_usd) AS lifetime_net_revenue_usd,
-         sum(studio_net_revenue_usd) AS lifetime_studio_net_usd,
-         min(CASE WHEN is_first_purchase THEN transaction_at END) AS first_purchase_at
+         coalesce(sum(net_amount_usd) FILTER (is_live_service_revenue), 0) AS live_service_net_usd,
+         sum(net_amount_usd) AS lifetime_net_revenue_usd, sum(studio_net_revenue_usd) AS lifetime_studio_net_usd,
+         min(transaction_at) FILTER (is_first_purchase) AS first_purchase_at
   FROM transactions_enriched GROUP BY player_id
 )"""
 

@@ -27,6 +27,7 @@ from questline.plans.core import (
     conform,
 )
 from questline.plans.intermediate import SESSIONS_ENRICHED_CTE, TITLE_ACTIVITY_CTE
+from questline.session import checkpoint_root
 from questline.sql_text import exact_ratio, with_ctes
 
 MONETIZATION_DDL = (
@@ -197,7 +198,7 @@ STUDIO_KPIS_DDL = (
 )
 
 
-def studio_kpis_mart(spark: SparkSession, title_dim: DataFrame, player_dim: DataFrame,
+def studio_kpis_mart(spark: SparkSession, title_dim: DataFrame, registrations: DataFrame,
                      session_fact: DataFrame, transaction_fact: DataFrame,
                      clean_marketing_spend: DataFrame, config: Config = Config()) -> DataFrame:
     """Monthly studio summary over the history window."""
@@ -206,7 +207,7 @@ def studio_kpis_mart(spark: SparkSession, title_dim: DataFrame, player_dim: Data
         F.countDistinct("player_id").alias("monthly_active_players"),
         F.count(F.lit(1)).alias("sessions"),
     )
-    regs = player_dim.groupBy(F.col("registration_cohort_month").alias("activity_month")).agg(
+    regs = registrations.groupBy(F.col("registration_cohort_month").alias("activity_month")).agg(
         F.count(F.lit(1)).alias("new_registrations"))
     t = F.col("transaction_type")
     net = F.col("net_amount_usd")
@@ -336,11 +337,11 @@ RETENTION_DDL = (
 )
 
 
-def player_retention_mart(player_dim: DataFrame, session_fact: DataFrame,
+def player_retention_mart(registrations: DataFrame, session_fact: DataFrame,
                           config: Config = Config()) -> DataFrame:
     """Share of each registration-month and channel cohort playing in weeks 0..N after registration."""
     cohort_keys = ["registration_cohort_month", "acquisition_channel"]
-    cohorts = player_dim.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohorts = registrations.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = cohorts.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                     F.lit(config.retention_max_week).cast("bigint")))
                           .alias("week_offset"))
@@ -349,7 +350,7 @@ def player_retention_mart(player_dim: DataFrame, session_fact: DataFrame,
     weeks = session_fact.where(F.col("week_offset_from_registration").between(0, config.retention_max_week)) \
         .select("player_id", F.col("week_offset_from_registration").cast("bigint").alias("week_offset")) \
         .distinct()
-    members = player_dim.where(F.col("acquisition_channel").isNotNull()).select("player_id", *cohort_keys)
+    members = registrations.where(F.col("acquisition_channel").isNotNull()).select("player_id", *cohort_keys)
     retained = weeks.join(members, "player_id", "inner").groupBy(*cohort_keys, "week_offset").agg(
         F.count(F.lit(1)).alias("retained_players"))
     j = grid.join(retained, [*cohort_keys, "week_offset"], "left")
@@ -375,15 +376,14 @@ LEADERBOARD_DDL = (
 def leaderboard_best_scores(clean_scores: DataFrame) -> DataFrame:
     """Best legitimate score per player and board, with flagged submission counts."""
     keys = ["player_id", "title_id", "leaderboard_id"]
-    flag = F.col("flagged_for_cheating")
-    legit = clean_scores.where(flag == F.lit(False)).groupBy(*keys).agg(
-        F.max("score_value").alias("best_score"),
-        F.count(F.lit(1)).alias("legit_submissions"),
-    )
-    flagged = clean_scores.where(flag == F.lit(True)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("flagged_submissions"))
-    return legit.join(flagged, keys, "left").withColumn(
-        "flagged_submissions", F.coalesce("flagged_submissions", F.lit(0)))
+    legit = F.col("flagged_for_cheating") == F.lit(False)
+    # Submissions without a full key belong to no known player and board.
+    flagged = F.col("flagged_for_cheating") & F.concat(*keys).isNotNull()
+    return clean_scores.groupBy(*keys).agg(
+        F.max(F.when(legit, F.col("score_value"))).alias("best_score"),
+        F.count_if(legit).alias("legit_submissions"),
+        F.count_if(flagged).alias("flagged_submissions"),
+    ).where("legit_submissions > 0")
 
 
 def _percentile(prefix: str) -> F.Column:
@@ -395,7 +395,8 @@ def _percentile(prefix: str) -> F.Column:
 
 def player_leaderboard_mart(clean_scores: DataFrame) -> DataFrame:
     """Standings by best legitimate score: board rank, board and global percentiles."""
-    best = leaderboard_best_scores(clean_scores)
+    checkpoint_root(clean_scores.sparkSession)  # sets a folder where a local session has none
+    best = leaderboard_best_scores(clean_scores).checkpoint()
     board = rank_stats(best, ["leaderboard_id"], "best_score").select(
         "leaderboard_id", "best_score", F.col("n_lower").alias("b_n_lower"),
         F.col("n_equal").alias("b_n_equal"), F.col("n_total").alias("b_n_total"))

@@ -1,10 +1,10 @@
 """Wires the plans together over one set of raw tables.
 
 A :class:`Warehouse` reads the raw tables of one folder with their declared
-schemas and exposes every derived table as a lazily built DataFrame. Nothing
-runs until an action: each property only composes a plan, and frames used by
-several reports are built once per ``Warehouse`` so Spark can reuse their
-exchanges.
+schemas and exposes every derived table as a DataFrame. Each property composes
+a plan, which may count a small table first or checkpoint ranked values. Frames
+used by several reports are built once per ``Warehouse`` so Spark can reuse
+their exchanges.
 """
 
 from __future__ import annotations
@@ -164,6 +164,10 @@ class Warehouse:
         return core.player_dim(self.clean_players, self.player_activity, self.player_spend,
                                self.clean_titles, self.config)
 
+    @cached_property
+    def registrations(self) -> DataFrame:
+        return core.registrations(self.clean_players)
+
     @cached_property
     def session_fact(self) -> DataFrame:
         return core.session_fact(self.sessions_enriched)
@@ -206,7 +210,7 @@ class Warehouse:
 
     @cached_property
     def studio_kpis_mart(self) -> DataFrame:
-        return marts.studio_kpis_mart(self.spark, self.title_dim, self.player_dim, self.session_fact,
+        return marts.studio_kpis_mart(self.spark, self.title_dim, self.registrations, self.session_fact,
                                       self.transaction_fact, self.clean_marketing_spend, self.config)
 
     @cached_property
@@ -216,7 +220,7 @@ class Warehouse:
 
     @cached_property
     def player_retention_mart(self) -> DataFrame:
-        return marts.player_retention_mart(self.player_dim, self.session_fact, self.config)
+        return marts.player_retention_mart(self.registrations, self.session_fact, self.config)
 
     @cached_property
     def player_leaderboard_mart(self) -> DataFrame:

@@ -87,3 +87,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add the rows of ``df`` to the stored table at ``path`` as new files."""
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)

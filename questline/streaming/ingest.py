@@ -130,7 +130,7 @@ def start_title_day_activity(spark: SparkSession, landing: str, target: str, che
             return
         month_rows = spark.read.parquet(sessions_store).where(F.col("session_month").isin(months))
         figures = month_rows.groupBy("session_month", "title_id", "session_date").agg(
-            F.countDistinct("session_id").alias("sessions"),
+            F.count("session_id").alias("sessions"),  # ids are unique in the store
             F.countDistinct("player_id").alias("active_players"),
             F.count_if(F.coalesce(F.col("crashed_flag"), F.lit(False))).alias("crashed_sessions"))
         write_table(figures, result, ["session_month"], replace_touched_partitions_only=True)

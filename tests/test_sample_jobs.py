@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from questline import jobs
@@ -150,11 +151,17 @@ def test_full_build_counts_match_jobs(spark, small_dir):
         assert counts[name] == getattr(jobs, name)(spark, small_dir).count(), name
 
 
-def test_rank_statistics_share_one_range_exchange(spark, small_dir):
-    df = jobs.player_leaderboard_mart(spark, small_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+def test_ranks_do_not_depend_on_exchange_reuse(spark, medium_dir):
+    scores = read_raw(spark, medium_dir, "high_scores").where("not flagged_for_cheating and score_value is not null")
+    best_first = Window.partitionBy("leaderboard_id").orderBy(F.desc("score_value"))
+    expected = scores.select("score_id", F.rank().over(best_first).alias("place"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = jobs.high_score_fact(spark, medium_dir).join(expected, "score_id")
+        assert got.count() > 0
+        assert got.where("not (leaderboard_rank <=> place)").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_large_side_fallbacks_give_the_same_tables(spark, small_dir):
