@@ -13,10 +13,10 @@ are never listed:
 * texts with the same words are one node from the start;
 * the first pass compares each member of a band bucket only with the bucket's
   most central member, the one that shares buckets with most others;
-* the second pass looks at buckets that still hold several components. A text
-  can only be linked if enough of its shingles occur in another text there,
-  which rules out most leftovers without comparing them; the rest are compared
-  across components.
+* the second pass takes the texts of buckets that still hold several components.
+  A text can only be linked if enough of its shingles occur in another one,
+  which rules out most leftovers without comparing them. Of the rest, only pairs
+  across components that meet at a rare enough shingle are compared.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questline.llm.components import connected_components
@@ -160,8 +160,8 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, rules:
             .where(_linked(rules)("text_a", "text_b")).select("a", "b"))
 
 
-def _shared_counts(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each id, how many of its shingles occur in another text of ``ids`` too."""
+def _shingles_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, shingle)`` for every distinct shingle of the texts named in ``ids``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,42 +169,76 @@ def _shared_counts(ids: DataFrame, texts: DataFrame) -> DataFrame:
             for data, offsets in text_slices(batch.column(1)):
                 shingles, counts = shingle_codes(*word_codes(data, offsets))
                 own = np.repeat(batch.column(0).slice(done, len(counts)).to_numpy(), counts)
-                yield pa.record_batch([pa.array(own), pa.array(shingles.view(np.int64))], names=["id", "shingle"])
+                order = np.lexsort((shingles, own))
+                own, shingles = own[order], shingles[order]
+                fresh = np.ones(len(own), bool)
+                fresh[1:] = (own[1:] != own[:-1]) | (shingles[1:] != shingles[:-1])
+                yield pa.record_batch([pa.array(own[fresh]), pa.array(shingles[fresh].view(np.int64))],
+                                      names=["id", "shingle"])
                 done += len(counts)
 
-    held = texts.join(ids, "id").select("id", "text").mapInArrow(explode, "id long, shingle long")
-    alone = (held.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
+    return texts.join(ids, "id").select("id", "text").mapInArrow(explode, "id long, shingle long")
+
+
+def _shared_counts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each id, how many of its shingles occur in no other text of ``ids``."""
+    alone = (_shingles_of(ids, texts).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
              .where("id = other").groupBy("id").agg(F.count("*").alias("alone")))
     return ids.join(alone, "id", "left").select("id", F.coalesce("alone", F.lit(0)).alias("alone"))
 
 
+def _pairs_by_rarest(members: DataFrame, texts: DataFrame, rules: SimilarityRules) -> DataFrame:
+    """Pairs of ``members`` in different components whose first common shingle comes early enough.
+
+    ``members`` has ``(id, n, component)``. The shingles of every text are put
+    in one order, rarest first. If the first common shingle of two texts has
+    ``r`` shingles from there to the end of the shorter rest, they share ``r``
+    at most, so a later first meeting rules the pair out. Members of two large
+    families differ in shingles that are rarer than those both families have,
+    so they never meet in time and are not listed.
+    """
+    t = rules.threshold_pct
+    held = stored(_shingles_of(members.select("id"), texts), "open-shingles")
+    often = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_text = Window.partitionBy("id")
+    placed = (held.join(often, "shingle").join(members, "id")
+              .withColumn("rest", F.count("*").over(of_text) + 1
+                          - F.row_number().over(of_text.orderBy("holders", "shingle")))
+              .where(F.col("rest") * 100 >= t * F.col("n"))
+              .select("shingle", "id", "n", "component", "rest"))
+    placed = stored(placed, "rare-shingles")
+    largest = (placed.groupBy("shingle", "component").agg(F.count("*").alias("size"), F.min("n").alias("least_n"))
+               .groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"),
+                                       F.min("least_n").alias("least_n"))
+               .where("parts > 1").select("shingle", F.col("top.component").alias("largest"), "least_n"))
+    able = stored(placed.join(largest, "shingle")
+                  .where(F.col("rest") * (100 + t) >= t * (F.col("n") + F.col("least_n"))), "open-members")
+    # Of two texts in different components, one at least is outside the shingle's largest component.
+    a, b = able.where("component <> largest").alias("a"), able.alias("b")
+    fits = F.least("a.rest", "b.rest") * (100 + t) >= t * (F.col("a.n") + F.col("b.n"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & fits)
+            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct())
+
+
 def _pairs_left_over(entries: DataFrame, nodes: DataFrame, texts: DataFrame, groups: DataFrame,
                      tested: DataFrame, rules: SimilarityRules) -> DataFrame:
-    """Pairs in one bucket but in different components that could still be linked.
+    """Pairs of texts from buckets with several components that could still be linked.
 
     Similarity ``s`` needs ``s / (1 + s)`` of the two set sizes as common
     shingles, and only shingles found in some other text can be common.
     """
     t = rules.threshold_pct
-
-    def still_open(rows: DataFrame) -> DataFrame:
-        several = rows.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                             F.min("n").alias("least_n")).where("lo < hi")
-        return rows.drop("least_n").join(several.select("bucket", "least_n"), "bucket")
-
     placed = (entries.select("bucket", "id").join(groups, "id", "left")
               .join(nodes.select("id", F.col("n_shingles").alias("n")), "id")
               .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
-    placed = stored(still_open(placed), "open-buckets")
-    shared = _shared_counts(placed.select("id").distinct(), texts)
-    able = (placed.join(shared, "id").withColumn("common", F.col("n") - F.col("alone"))
-            .where(F.col("common") * (100 + t) >= t * (F.col("n") + F.col("least_n"))).drop("alone"))
-    able = stored(still_open(able), "open-members")
-    a, b = able.alias("a"), able.alias("b")
-    fits = (F.least("a.common", "b.common") * (100 + t)) >= t * (F.col("a.n") + F.col("b.n"))
-    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")) & fits)
-            .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
-            .join(tested, ["a", "b"], "left_anti"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                           F.min("n").alias("least_n")).where("lo < hi")
+    placed = stored(placed.join(several.select("bucket", "least_n"), "bucket")
+                    .groupBy("id", "n", "component").agg(F.min("least_n").alias("least_n")), "open-texts")
+    able = (placed.join(_shared_counts(placed.select("id"), texts), "id")
+            .where((F.col("n") - F.col("alone")) * (100 + t) >= t * (F.col("n") + F.col("least_n"))))
+    able = stored(able.select("id", "n", "component"), "able-texts")
+    return _pairs_by_rarest(able, texts, rules).join(tested, ["a", "b"], "left_anti")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",

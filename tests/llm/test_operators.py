@@ -21,22 +21,45 @@ def prose(n):
     return " ".join(random.choice(WORDS) for _ in range(n))
 
 
+def changed(text, count, mark):
+    """The text with ``count`` of its words replaced by words that no other text has."""
+    words = text.split()
+    for k, at in enumerate(random.sample(range(len(words)), count)):
+        words[at] = f"changed{mark}x{k}"
+    return " ".join(words)
+
+
+def groups_by_brute_force(texts):
+    sets = [shingle_set(t or "") for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a)
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = list(range(len(texts))), None
+    while group != before:
+        before = list(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return dict(enumerate(group))
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = [None, "", "one two", "ONE  two", "\n"] + [prose(120) for _ in range(6)]
-    for k in range(20):  # copies with more and more words changed
-        words = texts[6].split()
-        for at in random.sample(range(120), k % 7):
-            words[at] = "changed" + str(k)
-        texts.append(" ".join(words))
-    sets = [shingle_set(t or "") for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for a in range(len(texts)):
-            for b in range(len(texts)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
+    texts += [changed(texts[6], k % 7, k) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == groups_by_brute_force(texts)
+
+
+def test_families_that_share_passages_stay_apart_and_lose_no_link(spark):
+    shared, texts = prose(100), []
+    for family in range(2):
+        base = shared + " " + prose(30)
+        texts += [changed(base, k % 6, f"{family}y{k}") for k in range(40)]
+    # Linked only to a text that is itself too far from the middle of its family.
+    texts += [changed(texts[5], 2, "z"), changed(texts[45], 2, "zz")]
+    random.shuffle(texts)
+    expected = groups_by_brute_force(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+    assert {r.id: r.component_id for r in near_duplicate_groups(docs).collect()} == expected
+    assert 2 < len(set(expected.values())) < len(texts)
 
 
 def test_benchmark_words_match_brute_force(spark):
