@@ -288,11 +288,11 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
     histogram[:END] *= spelled / max(1, total)  # as many bytes as the spelled words' share
     histogram[[SPELL, SPELLED]] = spelled
     tree = code_tree(histogram)
-    # At most one row per slot and answer reaches the driver.
+    # At most one row per slot and answer reaches the driver, as two flat columns.
     slots = (docs.select(text).mapInArrow(_count_contexts(words, tree, rules.slot_bits), "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(CONTEXTS << rules.slot_bits + 1, np.float32)
-    counts[slots["slot"].to_numpy(np.int64)] = slots["n"]
+    counts[np.asarray(slots["slot"], np.int64)] = np.asarray(slots["n"], np.float32)
     model = MixingModel(words, tree, counts.reshape(-1, 2), np.zeros((CONTEXTS + 1, CONTEXTS)), rules)
     weights = _weights_from_sample(docs, text, model)
     return MixingModel(words, tree, model.counts, weights, rules), worded
