@@ -26,6 +26,9 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 PARAGRAPH_FENCES = {"table", "td", "th", "button"}
+# All that can stand in a head; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style",
+              "template", "title"}
 
 
 @dataclass
@@ -61,7 +64,13 @@ def read_html(page: str) -> list[Element]:
             if tag in fences:
                 return
 
+    def end_head() -> None:
+        if elements[open_now[-1]].tag == "head":
+            close({"head"})
+
     def add(text: str) -> None:
+        if text.strip():
+            end_head()
         if text and not hidden:
             elements[open_now[-1]].runs.append((block, at, html.unescape(text)))
 
@@ -79,6 +88,8 @@ def read_html(page: str) -> list[Element]:
         if token["close"]:
             close({tag})
             continue
+        if tag not in HEAD_PARTS:
+            end_head()
         if tag == "br":
             add(" ")
         if tag in BLOCKS:

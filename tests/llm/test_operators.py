@@ -9,6 +9,7 @@ from questline.llm.benchmark_overlap import drop_contaminated, normal_words, wit
 from questline.llm.dom import read_html
 from questline.llm.main_text import Trees, block_text, describe, kept_elements
 from questline.llm.near_duplicates import near_duplicate_groups, shingle_set
+from questline.llm.page_language import HIDDEN
 from questline.llm.repetition import RepetitionRules, measure
 from questline.llm.secrets import KINDS, find_secrets
 from questline.llm.site_lines import without_boilerplate
@@ -111,3 +112,12 @@ def test_main_text_cuts_whole_subtrees():
     kept = kept_elements(elements, Trees([], []).content_odds(describe(elements)))
     assert block_text(elements, kept) == "T & U\none two three"
     assert all(kept[e.parent] for e, k in zip(elements[1:], np.array(kept)[1:]) if k)
+
+
+def test_a_head_without_end_tag_hides_no_text():
+    head = ("<html><head><meta charset=utf-8><title>name</title><style>p {}</style>"
+            "<noscript><img src=x></noscript>")
+    for rest in ("<body><p>one<p>two", "<p>one<p>two", "one<p>two", "</head><body><p>one</p><p>two</p></body>"):
+        elements = read_html(head + rest)
+        assert block_text(elements, np.ones(len(elements), bool)) == "one\ntwo"
+        assert HIDDEN.sub(" ", head + rest).split() == ["one", "two"]
