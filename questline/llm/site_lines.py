@@ -3,10 +3,9 @@
 Menus, notices and slogans repeat over the pages of a host, prose does not. For
 each host the pages holding a line are divided by all pages of the host, and a
 line above the boilerplate ratio is dropped from every page of that host. Exact
-copies of a page count once, so a much-copied page does not make boilerplate of
-its own prose. Near copies are guarded per page: where the common lines would
-take most of a page, the page is a copy of others rather than a page with
-boilerplate, and stays whole.
+copies of a page count once, and so does a group of near copies, pages that
+share most of their lines: a much-copied page does not make boilerplate of its
+own prose.
 """
 
 from __future__ import annotations
@@ -16,36 +15,62 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.tables import free_name, read_table, text_key
+from questline.llm.components import connected_components
+from questline.llm.tables import free_name, read_table, stored
 
 
 @dataclass(frozen=True)
 class BoilerplateRules:
     """A line is boilerplate on more than ``ratio`` of a host's pages, and on ``min_pages`` at least.
 
-    At most ``max_removed`` of a page's characters are taken away.
+    Near copies are looked for in ``buckets`` buckets per page.
     """
 
     ratio: float = 0.02
     min_pages: int = 3
-    max_removed: float = 0.5
+    buckets: int = 8
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def near_copies(pages: DataFrame, buckets: int) -> DataFrame:
+    """``(id, component)`` of the pages ``(id, host, lines)`` that share most of their lines with another of their host.
+
+    Pages with the same smallest line under one of several hashes meet in a
+    bucket, where each is compared with one page only, so a large group of
+    copies costs no more than its pages.
+    """
+    def bucket(k: int) -> Column:
+        return F.xxhash64("host", F.lit(k), F.array_min(F.transform("lines", lambda line: F.xxhash64(line, F.lit(k)))))
+
+    entries = pages.where(F.size("lines") > 0).select("id", F.explode(F.array(*map(bucket, range(buckets)))).alias("bucket"))
+    hubs = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    pairs = entries.join(hubs, "bucket").where("id <> hub").select("id", "hub").distinct()
+    lines = pages.select("id", "lines")
+    links = (pairs.join(lines, "id").join(lines.toDF("hub", "hub_lines"), "hub")
+             .where(2 * F.size(F.array_intersect("lines", "hub_lines")) > F.greatest(F.size("lines"), F.size("hub_lines"))))
+    return connected_components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+
+
 def boilerplate_lines(pages: DataFrame, host: str, text: str, rules: BoilerplateRules) -> DataFrame:
     """``(host, line keys)``: the boilerplate lines of each host that has any.
 
     Every line of a host's pages is counted. A host keeps at most its mean number
     of lines per page divided by the ratio, so the list per host is bounded.
     """
-    keyed = pages.select(F.col(host).alias("host"), text_key(F.col(text)).alias("page"), F.col(text).alias("text"))
-    totals = keyed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    worded = F.filter(_lines(F.col("text")), lambda line: line.rlike(r"[^\x00-\x20]"))
-    counts = (keyed.select("host", "page", F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line))).alias("lines"))
-              .dropDuplicates(["host", "page"]).select("host", F.explode("lines").alias("line"))
+    site, whole = F.col(f"`{host}`"), F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    worded = F.filter(_lines(whole), lambda line: line.rlike(r"[^\x00-\x20]"))
+    keyed = pages.select(F.xxhash64(site.isNull(), site, whole).alias("id"), site.alias("host"),
+                         F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line))).alias("lines"))
+    single = stored(keyed.dropDuplicates(["id"]), "site-pages")
+    grouped = stored(single.join(near_copies(single, rules.buckets), "id", "left"), "site-groups")
+    alone, copied = grouped.where("component is null"), grouped.where("component is not null")
+    totals = (alone.select("host").union(copied.select("host", "component").distinct().select("host"))
+              .groupBy("host").agg(F.count("*").alias("pages")))
+    of_copies = copied.select("host", "component", F.explode("lines").alias("line")).distinct()
+    counts = (alone.select("host", F.explode("lines").alias("line")).union(of_copies.select("host", "line"))
               .groupBy("host", "line").agg(F.count("*").alias("found"))
               .where(F.col("found") >= rules.min_pages))
     same_host = F.col("c.host").eqNullSafe(F.col("t.host"))
@@ -66,9 +91,8 @@ def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "tex
     common = boilerplate_lines(pages, host, text, rules).toDF(on, listed)
     column = F.col(f"`{text}`")
     kept = F.array_join(F.filter(_lines(column), lambda line: ~F.array_contains(listed, F.xxhash64(line))), "\n")
-    enough = F.length(kept) >= (1 - rules.max_removed) * F.length(column)
     return (pages.join(common, F.col(f"`{host}`").eqNullSafe(F.col(on)), "left")
-            .withColumn(text, F.when(F.col(listed).isNotNull() & enough, kept).otherwise(column))
+            .withColumn(text, F.when(F.col(listed).isNotNull(), kept).otherwise(column))
             .drop(on, listed))
 
 

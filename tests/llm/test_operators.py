@@ -97,6 +97,16 @@ def test_boilerplate_goes_and_the_rest_stays(spark):
     assert sum("menu" in (r.text or "") for r in kept) == 1
 
 
+def test_boilerplate_goes_from_short_pages_and_near_copies_keep_their_prose(spark):
+    common, copied = ["menu", "a notice to all readers", "footer"], [prose(12) for _ in range(8)]
+    long = [[prose(12) for _ in range(6)] for _ in range(12)]
+    short = [[f"news {k}"] for k in range(5)]
+    copies = [copied[:k] + [f"changed {k}"] + copied[k + 1:] for k in range(8)]
+    rows = [("h", "\n".join(common + own)) for own in long + short + copies]
+    kept = without_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted("\n".join(own) for own in long + short + copies)
+
+
 def test_repetition_measures():
     rules = RepetitionRules()
     assert measure("", rules)["base_failed"] and not measure("a b c " * 40, rules)["kept"]
