@@ -10,8 +10,9 @@ with weights picked by a gate, how many of the contexts have an opinion, and
 refined after every decision as the text is read on.
 
 The counts cover every training document and are summed by slot across the
-cluster. The gated weights are fitted on a bounded sample. Beside the model the
-module gives the plain unigram score of the same text.
+cluster. The gated weights are fitted on every training document too, each step
+from slopes summed over the cluster. Beside the model the module gives the plain
+unigram score of the same text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ PIECE_SYMBOLS = 4096
 SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
 LEAN = 50.0  # how firmly the fitted weights hold to equal shares
+MOST_STEPS = 30
+FARTHEST_STEP = 0.5
+SETTLED = 0.01  # each step squares the error, so after one this small the next would not matter
 LEAST_CHANCE = np.float32(1e-6)
 
 
@@ -49,7 +53,7 @@ class MixingRules:
 
     ``slot_bits`` sizes the hashed table of each context, ``stretch_decisions``
     is how many decisions are read before the refined weights start anew,
-    ``sample`` the number of documents the gated weights are fitted on,
+    ``sample`` the number of documents that give the fit of the gated weights its start,
     ``word_symbols`` how many words have a symbol of their own, and
     ``common_words`` how many travel to the executors with their counts.
     """
@@ -204,25 +208,55 @@ class MixingModel:
         """
         no, yes = (self.counts[slots, k] for k in (0, 1))
         if without is not None:
-            no, yes = no - (without == 0), yes - (without == 1)
+            no, yes = np.maximum(no - (without == 0), 0), np.maximum(yes - (without == 1), 0)
         return np.log((yes + np.float32(0.4)) / (no + np.float32(0.4))).astype(np.float32)
 
 
-def fitted_weights(model: MixingModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mixing weights by gate, from logistic regression on texts that were among those counted."""
-    pieces = [(np.stack([model.guesses(own, bits) for own in slots], axis=1), bits)
-              for _, slots, bits in Decisions(data, offsets, Alphabet(model.words), model.tree, model.rules.slot_bits).pieces()]
-    x, bits = (np.concatenate(part) for part in zip(*pieces))
-    x, gate = x.astype(np.float64), np.count_nonzero(x, axis=1)
-    weights = np.full((CONTEXTS + 1, CONTEXTS), 1 / CONTEXTS)
-    for g in range(1, CONTEXTS + 1):
-        rows, answers = x[gate == g], bits[gate == g]
-        for _ in range(8):
-            p = 1 / (1 + np.exp(-np.clip(rows @ weights[g], -20, 20)))
-            slope = rows.T @ (rows * (p * (1 - p))[:, None]) + LEAN * np.eye(CONTEXTS)
-            step = np.linalg.solve(slope, rows.T @ (answers - p) - LEAN * (weights[g] - 1 / CONTEXTS))
+def _slopes(model: MixingModel, weights: np.ndarray):
+    """Sums over a partition's texts, by gate: the matrix of second slopes and, as its last column, the first slopes."""
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every = np.arange(len(model.counts))
+        table = np.stack([model.guesses(every, np.full(len(every), bit)) for bit in (0, 1)], axis=1).ravel()
+        alphabet, sums = Alphabet(model.words), np.zeros((CONTEXTS + 1, CONTEXTS, CONTEXTS + 1))
+        for batch in batches:
+            for data, offsets in text_slices(batch.column(0), 1_000_000):
+                for _, slots, bits in Decisions(data, offsets, alphabet, model.tree, model.rules.slot_bits).pieces():
+                    x = np.stack([table.take(2 * own + bits) for own in slots], axis=1)
+                    gate = np.count_nonzero(x, axis=1)
+                    for g in range(1, CONTEXTS + 1):
+                        rows, answers = x[gate == g], bits[gate == g]
+                        p = 1 / (1 + np.exp(-np.clip(rows @ weights[g].astype(np.float32), -20, 20)))
+                        sums[g, :, :CONTEXTS] += rows.T @ (rows * (p * (1 - p))[:, None])
+                        sums[g, :, CONTEXTS] += rows.T @ (answers - p)
+        yield pa.record_batch([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["place", "value"])
+
+    return slopes
+
+
+def fitted_weights(docs: DataFrame, text: str, model: MixingModel, weights: np.ndarray) -> np.ndarray:
+    """Mixing weights by gate, from logistic regression over all texts of ``docs``, which were among those counted.
+
+    A step that turns back goes half as far as the one before at most, so that none swings around the answer.
+    """
+    reach, last = np.full(CONTEXTS + 1, FARTHEST_STEP), np.zeros((CONTEXTS + 1, CONTEXTS))
+    for _ in range(MOST_STEPS):
+        sums = np.zeros((CONTEXTS + 1, CONTEXTS, CONTEXTS + 1))
+        for place, value in (docs.select(text).mapInArrow(_slopes(model, weights), "place long, value double")
+                             .groupBy("place").agg(F.sum("value")).collect()):
+            sums.flat[place] = value
+        before, weights = weights, weights.copy()
+        for g in range(1, CONTEXTS + 1):
+            step = np.linalg.solve(sums[g, :, :CONTEXTS] + LEAN * np.eye(CONTEXTS),
+                                   sums[g, :, CONTEXTS] - LEAN * (weights[g] - 1 / CONTEXTS))
+            if step @ last[g] < 0:
+                reach[g] = np.linalg.norm(last[g]) / 2
+            step *= min(1, reach[g] / max(np.linalg.norm(step), 1e-12))
             weights[g] = np.clip(weights[g] + step, -1, 2)
-    return weights
+        last = weights - before
+        if np.abs(weights - before).max() < SETTLED:
+            break
+    return weights.round(6)  # the order of summing shows in later digits
 
 
 class Scorer:
@@ -294,22 +328,12 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
     counts = np.zeros(CONTEXTS << rules.slot_bits + 1, np.float32)
     counts[np.asarray(slots["slot"], np.int64)] = np.asarray(slots["n"], np.float32)
     model = MixingModel(words, tree, counts.reshape(-1, 2), np.zeros((CONTEXTS + 1, CONTEXTS)), rules)
-    weights = _weights_from_sample(docs, text, model)
+    few = stored(docs.select(text).orderBy(F.xxhash64(text), text).limit(rules.sample), "first-texts")
+    start = fitted_weights(few, text, model, np.full((CONTEXTS + 1, CONTEXTS), 1 / CONTEXTS))
+    weights = fitted_weights(docs, text, model, start)
     return MixingModel(words, tree, model.counts, weights, rules), worded
 
 
-def _weights_from_sample(docs: DataFrame, text: str, model: MixingModel) -> np.ndarray:
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [fitted_weights(model, data, offsets) for batch in batches
-                 for data, offsets in text_slices(batch.column(0), 1_000_000)]
-        if found:
-            yield pa.record_batch([pa.array(np.mean(found, axis=0).ravel())], names=["w"])
-
-    sample = docs.select(text).orderBy(F.xxhash64(text), text).limit(model.rules.sample).coalesce(1)
-    fitted = [w for w, in sample.mapInArrow(fit, "w double").collect()]
-    return np.array(fitted).reshape(-1, CONTEXTS) if fitted else np.full((CONTEXTS + 1, CONTEXTS), 1 / CONTEXTS)
-
-
 SCORED = pa.struct([("score", pa.float64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()),
                     ("n_common", pa.int64()), ("common_logs", pa.float64()),
                     ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))])
