@@ -43,7 +43,7 @@ class PassageRules:
     """
 
     length: int = 200
-    anchor: int = 64
+    anchor: int = 48
     keep_first: bool = False
     bytes_in_order: int = 500_000
     bytes_per_anchor: int = 2_000_000
@@ -237,7 +237,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
 def repeated_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Ranges ``(row, first, last)`` of places where a repeated passage starts in ``texts``, given as ``(row, text)``."""
     pieces = stored(texts.mapInArrow(_cut(rules), "row long, start long, windows long, anchor long, digest long, "
-                                                  "moves boolean"), "pieces")
+                                                  "moves boolean"), "pieces", "zstd")
     kinds = stored(pieces.groupBy("anchor", "digest", "windows").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first"), F.max("moves").alias("moves")),
         "kinds")
@@ -304,7 +304,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     passage, and empty tables, have nothing repeated. Other columns are ignored.
     """
     texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                               F.coalesce(F.col(text), F.lit("")).alias("text")), "texts")
+                               F.coalesce(F.col(text), F.lit("")).alias("text")), "texts", "zstd")
     marks = (repeated_windows(texts.select("row", "text"), rules)
              .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     return (texts.join(marks, "row", "left").select("id", _trimmed(F.col("text"), F.col("ranges"), rules).alias("t"))

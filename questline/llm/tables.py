@@ -49,11 +49,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once to a fresh folder under the cluster's shared work folder and read back.
 
     Cuts the lineage: a lost executor repeats reads of this table, not the work behind it.
     """
     path = work_dir(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
