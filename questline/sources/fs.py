@@ -26,3 +26,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, with all it holds; never one named by a user."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
