@@ -17,7 +17,7 @@ searched apart. Neighbouring windows mostly share an anchor and form one piece.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.llm.shingles import BASE, scrambled, text_slices
-from questline.llm.tables import read_table, stored
+from questline.llm.tables import read_table, scratch, stored
 
 CHUNK = 1 << 18  # windows worked on at a time, however long their text is
 PLACE = np.uint64((1 << 20) - 1)  # the bits of a hash that give way to its place in the chunk
@@ -203,10 +203,10 @@ def _windows_of(rules: PassageRules):
     return spread
 
 
-def _counted_windows(pieces: DataFrame, rules: PassageRules) -> DataFrame:
+def _counted_windows(pieces: DataFrame, rules: PassageRules, keep: Callable[..., DataFrame]) -> DataFrame:
     """Ranges of repeated windows of hot anchors, by counting digests."""
-    spread = stored(pieces.select("row", "start", "windows", "bytes")
-                    .mapInArrow(_windows_of(rules), "row long, at long, whole long, half long"), "hot-windows")
+    spread = keep(pieces.select("row", "start", "windows", "bytes")
+                  .mapInArrow(_windows_of(rules), "row long, at long, whole long, half long"), "hot-windows")
     several = (spread.groupBy("whole", "half").agg(F.min(F.struct("row", "at")).alias("least"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     again = spread.join(several, ["whole", "half"])
@@ -234,11 +234,15 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
         cut, "row long, start long, windows long, anchor long, bytes binary")
 
 
-def repeated_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Ranges ``(row, first, last)`` of places where a repeated passage starts in ``texts``, given as ``(row, text)``."""
-    pieces = stored(texts.mapInArrow(_cut(rules), "row long, start long, windows long, anchor long, digest long, "
-                                                  "moves boolean"), "pieces", "zstd")
-    kinds = stored(pieces.groupBy("anchor", "digest", "windows").agg(
+def repeated_windows(texts: DataFrame, rules: PassageRules = PassageRules(),
+                     keep: Callable[..., DataFrame] = stored) -> DataFrame:
+    """Ranges ``(row, first, last)`` of places where a repeated passage starts in ``texts``, given as ``(row, text)``.
+
+    ``keep`` stores what the search finds on its way and must last until the result has been read.
+    """
+    pieces = keep(texts.mapInArrow(_cut(rules), "row long, start long, windows long, anchor long, digest long, "
+                                                "moves boolean"), "pieces", "zstd")
+    kinds = keep(pieces.groupBy("anchor", "digest", "windows").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first"), F.max("moves").alias("moves")),
         "kinds")
 
@@ -253,15 +257,15 @@ def repeated_windows(texts: DataFrame, rules: PassageRules = PassageRules()) ->
         F.sum(F.col("windows") + rules.length - 1).alias("size")).where("kinds > 1 or moves")
     if not rules.keep_first:
         open_ = open_.where("fewest = 1")
-    open_ = stored(open_.select("anchor", "size"), "open-anchors")
+    open_ = keep(open_.select("anchor", "size"), "open-anchors")
     firsts = kinds.join(open_.select("anchor"), "anchor").select("first.row", "first.start", "windows", "anchor")
-    cut = stored(_with_bytes(firsts, texts, rules), "open-pieces")
+    cut = keep(_with_bytes(firsts, texts, rules), "open-pieces")
     hot = open_.where(F.col("size") > rules.bytes_per_anchor).select("anchor")
     total = open_.where(F.col("size") <= rules.bytes_per_anchor).agg(F.sum("size")).first()[0] or 0
     groups = total // rules.bytes_in_order + 1
     found = (cut.join(hot, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
              .applyInArrow(_repeats_in(rules), MARKS))
-    return whole.union(found).union(_counted_windows(cut.join(hot, "anchor"), rules))
+    return whole.union(found).union(_counted_windows(cut.join(hot, "anchor"), rules, keep))
 
 
 def covered(ranges: list[dict], length: int, size: int) -> list[tuple[int, int]]:
@@ -305,8 +309,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                                F.coalesce(F.col(text), F.lit("")).alias("text")), "texts", "zstd")
-    marks = (repeated_windows(texts.select("row", "text"), rules)
-             .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    with scratch(docs.sparkSession) as keep:
+        marks = stored(repeated_windows(texts.select("row", "text"), rules, keep)
+                       .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "repeats")
     return (texts.join(marks, "row", "left").select("id", _trimmed(F.col("text"), F.col("ranges"), rules).alias("t"))
             .select("id", "t.n_bytes", "t.kept", "t.spans"))
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.session import work_dir
+from questline.sources.fs import remove_own
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,22 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     path = work_dir(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``stored`` whose tables are deleted at the end of the block.
+
+    What is needed later must be stored by other means within the block.
+    """
+    folder = work_dir(spark, "llm", f"scratch-{uuid.uuid4().hex}")
+
+    def keep(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+        path = f"{folder}/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path, compression=compression)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        remove_own(spark, folder)
