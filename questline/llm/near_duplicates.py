@@ -68,9 +68,9 @@ def shingle_set(text: str) -> frozenset[tuple[bytes, ...]]:
     return frozenset(zip(*(words[k:] for k in range(SHINGLE_WORDS)))) or frozenset([tuple(words)])
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=4)
 def recent_shingle_set(text: str) -> frozenset[tuple[bytes, ...]]:
-    """The shingle set, remembered for central texts that many pairs share."""
+    """The shingle set, remembered for central texts that many pairs in a row share."""
     return shingle_set(text)
 
 

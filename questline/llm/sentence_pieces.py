@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import filterfalse
 from pathlib import Path
@@ -29,8 +30,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from questline.llm.tables import free_name, read_table, text_batches
+from questline.llm.tables import read_table, text_batches
 
 MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -204,22 +206,24 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
-ENCODED = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+NEW_COLUMNS = "ids binary, n_tokens long, decoded string"
 
 
-def encoded_and_decoded(text_col, model: bytes):
-    """A struct column: the ids of each text as little-endian 32-bit integers, and the text they decode to."""
+def _encode_batches(model: bytes, at: int, kept: list[int]):
+    """Rows with their new columns, handed on a few texts at a time so that no batch is held in full."""
 
-    @F.arrow_udf("ids binary, decoded string")
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        out = []
-        for part in text_batches(column):
-            ids = pieces.encode(part)
-            out += [{"ids": i, "decoded": pieces.decode(i)} for i in ids]
-        return pa.array(out, type=ENCODED)
-
-    return encode.asNondeterministic()(text_col)
+        for batch in batches:
+            done = 0
+            for part in text_batches(batch.column(at)):
+                rows, ids = batch.slice(done, len(part)), pieces.encode(part)
+                done += len(part)
+                new = {"ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                       "decoded": pa.array(map(pieces.decode, ids), pa.string())}
+                yield pa.record_batch([*(rows.column(k) for k in kept), *new.values()],
+                                      names=[*(batch.schema.names[k] for k in kept), *new])
+    return encode
 
 
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -236,10 +240,10 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, ``n_tokens`` and ``decoded`` beside its columns, one row for each row.
 
-    A column of ``docs`` that has one of these names is replaced.
+    The ids are little-endian 32-bit integers in a row. Null texts count as
+    empty. A column of ``docs`` that has one of these names is replaced.
     """
-    pieces = free_name(docs, "pieces")
-    out = docs.withColumn(pieces, encoded_and_decoded(F.col(f"`{text}`"), model))
-    return out.withColumns({
-        "ids": F.col(pieces)["ids"], "n_tokens": (F.octet_length(F.col(pieces)["ids"]) / 4).cast("long"),
-        "decoded": F.col(pieces)["decoded"]}).drop(pieces)
+    new = StructType.fromDDL(NEW_COLUMNS)
+    kept = [k for k, c in enumerate(docs.columns) if c.lower() not in new.names]
+    schema = StructType([docs.schema.fields[k] for k in kept] + new.fields)
+    return docs.mapInArrow(_encode_batches(model, docs.columns.index(text), kept), schema)
