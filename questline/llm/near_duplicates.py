@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from questline.llm.components import connected_components
 from questline.llm.shingles import (
     SHINGLE_WORDS, distinct_counts, shingle_codes, signatures, text_slices, word_codes)
-from questline.llm.tables import free_name, read_table, stored
+from questline.llm.tables import free_name, give_back, read_table, remembered, stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -90,6 +90,7 @@ def fewest_matches(seen: int, threshold: float, miss: float) -> int:
 
 def _sketch_batches(rules: SimilarityRules):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("near duplicates", dict)
         for batch in batches:
             ids, column, done = batch.column(0), batch.column(1), 0
             for data, offsets in text_slices(column):
@@ -106,6 +107,10 @@ def _sketch_batches(rules: SimilarityRules):
                     pa.array([row.tobytes() for row in signed], pa.binary()),
                 ], names=["id", "words_key", "n_shingles", "signature"])
                 done += n
+                del data, codes, shingles, signed, raw, keys
+            del batch, ids, column
+        give_back()
+
     return sketch
 
 
@@ -122,6 +127,7 @@ def _still_possible(rules: SimilarityRules):
 
     @F.arrow_udf("boolean")
     def survives(a: pa.Array, b: pa.Array) -> pa.Array:
+        remembered("near duplicates", dict)
         left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, rules.size) for x in (a, b))
         alive, matches, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
         for seen, least in steps:
@@ -137,13 +143,19 @@ def _still_possible(rules: SimilarityRules):
 def _linked(rules: SimilarityRules):
     """UDF on two text columns: is the exact similarity of the full sets high enough?"""
     @F.arrow_udf("boolean")
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b):
-            left, right = shingle_set(x.as_py() or ""), recent_shingle_set(y.as_py() or "")
-            both = len(left & right)
-            out.append(both > 0 and 100 * both >= rules.threshold_pct * (len(left) + len(right) - both))
-        return pa.array(out, pa.bool_())
+    def linked(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        remembered("near duplicates", dict)
+        for a, b in pairs:
+            out = []
+            for x, y in zip(a, b):
+                left, right = shingle_set(x.as_py() or ""), recent_shingle_set(y.as_py() or "")
+                both = len(left & right)
+                out.append(both > 0 and 100 * both >= rules.threshold_pct * (len(left) + len(right) - both))
+                del left, right
+            yield pa.array(out, pa.bool_())
+            del a, b
+        recent_shingle_set.cache_clear()
+        give_back()
 
     return linked
 
@@ -164,6 +176,7 @@ def _shingles_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """``(id, shingle)`` for every distinct shingle of the texts named in ``ids``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("near duplicates", dict)
         for batch in batches:
             done = 0
             for data, offsets in text_slices(batch.column(1)):
@@ -176,6 +189,9 @@ def _shingles_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(own[fresh]), pa.array(shingles[fresh].view(np.int64))],
                                       names=["id", "shingle"])
                 done += len(counts)
+                del data, shingles, own, order, fresh
+            del batch
+        give_back()
 
     return texts.join(ids, "id").select("id", "text").mapInArrow(explode, "id long, shingle long")
 

@@ -10,6 +10,7 @@ Markup and table debris repeats its symbols instead, which has a limit per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.tables import free_name, read_table, texts
+from questline.llm.tables import free_name, give_back, read_table, remembered, texts
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -129,8 +130,12 @@ def repetition_measures(text_col, rules: RepetitionRules = RepetitionRules()):
     """
 
     @F.arrow_udf(MEASURES_DDL)
-    def measured(column: pa.Array) -> pa.Array:
-        return pa.array([measure(t, rules) for t in texts(column)], type=MEASURES)
+    def measured(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered("repetition", dict)
+        for column in columns:
+            yield pa.array([measure(t, rules) for t in texts(column)], type=MEASURES)
+            del column
+        give_back()
 
     return measured.asNondeterministic()(text_col)
 

@@ -21,7 +21,6 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import filterfalse
 from pathlib import Path
 
@@ -32,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from questline.llm.tables import read_table, text_batches
+from questline.llm.tables import give_back, read_table, remembered, text_batches
 
 MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -195,10 +194,9 @@ class PieceModel:
         return joined.removeprefix(b" ").decode("utf-8", "each-byte")
 
 
-@lru_cache(maxsize=2)
 def piece_model(model: bytes) -> PieceModel:
-    """The model, loaded once per Python process."""
-    return PieceModel(model)
+    """The model, kept by a Python process until another operator's turn."""
+    return remembered(("pieces", model), lambda: PieceModel(model))
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -223,6 +221,9 @@ def _encode_batches(model: bytes, at: int, kept: list[int]):
                        "decoded": pa.array(map(pieces.decode, ids), pa.string())}
                 yield pa.record_batch([*(rows.column(k) for k in kept), *new.values()],
                                       names=[*(batch.schema.names[k] for k in kept), *new])
+                del part, rows, ids, new
+        give_back()
+
     return encode
 
 

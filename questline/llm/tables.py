@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -38,6 +39,30 @@ def text_batches(column: pa.Array, characters: int = 4_000_000) -> Iterator[list
         yield held
 
 
+_remembered: dict = {}
+
+
+def remembered(key, make: Callable):
+    """The object that ``make`` builds, kept in this Python process until another one is asked for.
+
+    Spark hands its Python processes on from job to job, so what one operator
+    remembers must not stay when the next has begun.
+    """
+    if key not in _remembered:
+        _remembered.clear()
+        give_back()
+        _remembered[key] = make()
+    return _remembered[key]
+
+
+def give_back() -> None:
+    """Return memory that this Python process has freed to the system, for waiting processes to be small."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_key(text: Column) -> Column:
     """A stable 64-bit key of a text, so that rows sharing an id but not a text stay apart."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
