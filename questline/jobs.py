@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from questline.config import Config
-from questline.plans import analyses, engagement, history, metrics, quality
+from questline.plans import analyses, churn, concurrency, engagement, finance, history, metrics, quality, reception
 from questline.plans.marts import leaderboard_best_scores
 from questline.plans.warehouse import Warehouse
 
@@ -465,6 +465,42 @@ def snapshot_account_status(spark, raw_dir):
     return history.account_status_history_all(_wh(spark, raw_dir).raw("account_extracts"))
 
 
+def account_status_transitions(spark, raw_dir):
+    """Account state changes by month, with the time spent in the state left."""
+    return history.account_status_transitions(snapshot_account_status(spark, raw_dir))
+
+
+# ---- planning and finance ------------------------------------------------------------------
+def peak_concurrent_players(spark, raw_dir):
+    """Most players in a title at the same moment, per week, and when."""
+    return concurrency.peak_concurrent_players(_wh(spark, raw_dir).session_fact)
+
+
+def churn_forecast(spark, raw_dir):
+    """Each active player's risk of staying away for thirty days, with a backtest."""
+    w = _wh(spark, raw_dir)
+    return churn.churn_forecast(w.session_fact, w.config)
+
+
+def campaign_payback(spark, raw_dir):
+    """What each campaign's players earned against its spend, and the day it had paid back."""
+    w = _wh(spark, raw_dir)
+    return finance.campaign_payback(w.clean_marketing_spend, w.clean_players, w.transaction_fact)
+
+
+def finance_revenue_book(spark, raw_dir):
+    """Revenue by month, title and platform with streams, reversals and studio net."""
+    w = _wh(spark, raw_dir)
+    return finance.finance_revenue_book(w.transaction_fact, w.clean_titles)
+
+
+def review_sentiment_by_release(spark, raw_dir):
+    """Ratings and recommendations before and after each release, beside its engagement."""
+    w = _wh(spark, raw_dir)
+    return reception.review_sentiment_by_release(w.clean_releases, w.clean_reviews, w.release_fact, w.clean_titles,
+                                                 w.config, releases_rows=w.row_count("releases"))
+
+
 # ---- engagement --------------------------------------------------------------------------
 def weekly_active_players_by_platform(spark, raw_dir):
     """Distinct players and sessions per platform and ISO week."""

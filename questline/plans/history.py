@@ -12,9 +12,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from questline.functions import calendar_days, exact, month_start, ratio
 from questline.operators import scd2_apply
+from questline.plans.core import conform
 from questline.sources import fs
+from questline.sql_text import exact_ratio
 
 TITLE_TRACKED = ["list_price_usd", "sunset_date"]
 TITLE_CARRIED = ["title_name", "monetization_model"]
@@ -96,8 +100,6 @@ def account_status_history_all(account_extracts: DataFrame) -> DataFrame:
     version opens exactly where the status differs from the player's previous
     extract (NULL-safe), and closes where the next one opens.
     """
-    from pyspark.sql.window import Window
-
     rows = account_extracts.select("player_id", "extracted_at", "account_status", "last_login_at").distinct()
     w = Window.partitionBy("player_id").orderBy("extracted_at")
     opens = rows.withColumn("_prev_at", F.lag("extracted_at").over(w)) \
@@ -127,3 +129,38 @@ opened AS (
 SELECT player_id, account_status, last_login_at, extracted_at AS valid_from,
        lead(extracted_at) OVER (PARTITION BY player_id ORDER BY extracted_at) AS valid_to
 FROM opened"""
+
+
+def account_status_transitions(status_history: DataFrame) -> DataFrame:
+    """Account state changes by month: how many, of how many players, and after how long in the state left.
+
+    Statuses are compared without case and outer spaces, and a player's
+    successive versions with the same status count as one period.
+    """
+    own = Window.partitionBy("player_id").orderBy("valid_from")
+    named = status_history.select("player_id", "valid_from", F.lower(F.trim("account_status")).alias("to_status"))
+    periods = named.withColumn("from_status", F.lag("to_status").over(own)).where(
+        ~F.col("to_status").eqNullSafe(F.col("from_status")))
+    moves = periods.withColumn("_since", F.lag("valid_from").over(own)).where(F.col("_since").isNotNull())
+    days = calendar_days("_since", "valid_from")
+    return conform(
+        moves.groupBy(month_start("valid_from").alias("transition_month"), "from_status", "to_status").agg(
+            F.count("*").alias("transitions"), F.countDistinct("player_id").alias("players"),
+            ratio(exact(F.sum(days)), exact(F.count("*")), 2).alias("avg_days_in_from_status")),
+        "transition_month date, from_status string, to_status string, transitions bigint, players bigint, "
+        "avg_days_in_from_status decimal(12,2)")
+
+
+ACCOUNT_STATUS_TRANSITIONS_SQL = f"""
+WITH states AS (SELECT DISTINCT player_id, extracted_at, lower(trim(account_status)) AS status FROM account_extracts),
+starts AS (
+  SELECT s.player_id, s.extracted_at, s.status FROM states s
+  WHERE (SELECT arg_max(e.status, e.extracted_at) FROM states e
+         WHERE e.player_id = s.player_id AND e.extracted_at < s.extracted_at) IS DISTINCT FROM s.status),
+moves AS (
+  SELECT player_id, extracted_at, status AS to_status,
+         lag(status) OVER w AS from_status, extracted_at::DATE - (lag(extracted_at) OVER w)::DATE AS days
+  FROM starts WINDOW w AS (PARTITION BY player_id ORDER BY extracted_at))
+SELECT date_trunc('month', extracted_at)::DATE AS transition_month, from_status, to_status, count(*) AS transitions,
+       count(DISTINCT player_id) AS players, {exact_ratio('sum(days)', 'count(*)', 2)} AS avg_days_in_from_status
+FROM moves WHERE from_status IS NOT NULL GROUP BY ALL"""
