@@ -14,17 +14,17 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from questline.config import Config
 from questline.operators.checks import enforce_contract
-from questline.plans import cleaning, core, history, quality
+from questline.plans import cleaning, core, history, published, quality
 from questline.plans.warehouse import Warehouse
 from questline.schemas import CORE_DDL, CORE_KEYS, RAW_TABLES
 from questline.session import work_dir
 from questline.sources.raw import append_table, read_raw, write_table
+from questline.sources.versions import latest_path, store_version
 
 COUNTS_DDL = "table_name string, row_count bigint"
 
@@ -36,10 +36,6 @@ def default_root(spark: SparkSession, raw_dir: str, kind: str) -> str:
     return work_dir(spark, "questline", tag, kind)
 
 
-def _stored_count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def _in_parallel(tasks, workers: int) -> list:
     """Run independent Spark actions from a few threads of the Spark driver; results in task order.
 
@@ -63,9 +59,7 @@ def ingest_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     frames = {name: read_raw(spark, raw_dir, name, check=True) for name in RAW_TABLES}
 
     def store(name):
-        path = os.path.join(out_dir, name)
-        write_table(frames[name], path)
-        return name, _stored_count(spark, path)
+        return name, store_version(frames[name], os.path.join(out_dir, name)).count()
 
     rows = _in_parallel([lambda n=n: store(n) for n in RAW_TABLES], workers)
     return spark.createDataFrame(rows, COUNTS_DDL)
@@ -79,31 +73,19 @@ class _Store:
         self.counts: dict[str, int] = {}
 
     def _put(self, w: Warehouse, name: str, df: DataFrame, partition_by: list[str] | None, core_table: bool):
-        if core_table:
-            # The contract check and the write are two actions over one plan;
-            # keeping the rows between them avoids computing the table twice.
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                enforce_contract(df, name, CORE_DDL[name], CORE_KEYS[name])
-                path = self._write(name, df, partition_by)
-            finally:
-                df.unpersist()
-        else:
-            path = self._write(name, df, partition_by)
-        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        return name, stored, stored.count()
+        def contract(staged: DataFrame) -> None:
+            enforce_contract(staged, name, CORE_DDL[name], CORE_KEYS[name])
 
-    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
-        path = os.path.join(self.root, "tables", name)
-        write_table(df, path, partition_by)
-        return path
+        # The contract is checked on the staged files, so the table is computed once and never cached.
+        stored = store_version(df, os.path.join(self.root, "tables", name), partition_by, contract if core_table else None)
+        return name, stored, stored.count()
 
     def level(self, w: Warehouse, specs: list[tuple[str, list[str] | None, bool]]) -> None:
         """Store a set of tables that do not depend on each other, then read them back.
 
         Each spec is (table name, partition columns, is a contracted core table).
-        Contracted tables are checked before they are written and a failing one
-        is not written.
+        Contracted tables are checked before they are published; where one
+        fails, its earlier version stays.
         """
         frames = [(name, getattr(w, name), parts, core_table) for name, parts, core_table in specs]
         results = _in_parallel([lambda f=f: self._put(w, *f) for f in frames], self.workers)
@@ -131,7 +113,7 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
     root = root or default_root(spark, raw_dir, "warehouse")
     raw_root = os.path.join(root, "raw")
     ingest_raw_tables(spark, raw_dir, raw_root, workers)
-    raw = {n: spark.read.parquet(os.path.join(raw_root, n)) for n in RAW_TABLES}
+    raw = {n: spark.read.parquet(latest_path(spark, os.path.join(raw_root, n))) for n in RAW_TABLES}
     w = Warehouse(spark, raw_dir, config, raw=raw)
     s = _Store(spark, root, workers)
     s.level(w, [(name, None, False) for name in quality.CLEAN_TABLES])
@@ -156,7 +138,7 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
         rules = quality.business_rules(w.sessions_enriched, w.session_fact, w.clean_title_platforms,
                                        w.transaction_fact, w.row_count("title_platforms"), config.broadcast_row_limit)
         table = quality.quality_report({t: getattr(w, t) for t in quality.CLEAN_TABLES}, rules)
-        write_table(table, os.path.join(root, "tables", "quality_report"))
+        store_version(table, os.path.join(root, "tables", "quality_report"))
 
     marts = [(name, getattr(w, name), None, False) for name in (
         "monetization_mart", "title_performance_mart", "studio_kpis_mart", "live_ops_health_mart",
@@ -170,6 +152,16 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None,
     return spark.createDataFrame(counts, COUNTS_DDL)
 
 
+def published_table_checks(spark: SparkSession, raw_dir: str, root: str | None = None,
+                           config: Config = Config(), workers: int = 4) -> DataFrame:
+    """Build and store the warehouse, then count the violations of every check on the tables people read."""
+    root = root or default_root(spark, raw_dir, "warehouse")
+    full_build(spark, raw_dir, root, config, workers)
+    return published.published_table_checks({
+        name: spark.read.parquet(latest_path(spark, os.path.join(root, "tables", name)))
+        for name in published.PUBLISHED_KEYS})
+
+
 # ---- incremental session fact ---------------------------------------------------------
 
 def _enrich_sessions(raw_sessions: DataFrame, w: Warehouse) -> DataFrame:

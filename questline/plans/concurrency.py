@@ -18,13 +18,17 @@ from questline.plans.core import SESSION_CTES, conform
 from questline.sql_text import with_ctes
 
 HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def presence_changes(sessions: DataFrame, slice_micros: int = HOUR_MICROS) -> DataFrame:
     """``(title_id, slice, at, change)``: net arrivals of distinct players at each instant of a slice.
 
-    Times are microseconds; a session ends before the instant of its end.
+    Times are microseconds; a session ends before the instant of its end. A day
+    must hold a whole number of slices, so that weeks begin with one.
     """
+    if slice_micros <= 0 or DAY_MICROS % slice_micros:
+        raise ValueError(f"a day is no whole number of slices of {slice_micros} microseconds")
     start = F.unix_micros(F.col("session_start_at").cast("timestamp"))
     timed = sessions.select("title_id", "player_id", start.alias("start"),
                             (start + F.col("duration_seconds").cast("bigint") * 1_000_000).alias("end"))

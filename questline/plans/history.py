@@ -7,9 +7,6 @@ intact and readers always see a complete table.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +14,7 @@ from pyspark.sql.window import Window
 from questline.functions import calendar_days, exact, month_start, ratio
 from questline.operators import scd2_apply
 from questline.plans.core import conform
-from questline.sources import fs
+from questline.sources.versions import latest_path, store_version
 from questline.sql_text import exact_ratio
 
 TITLE_TRACKED = ["list_price_usd", "sunset_date"]
@@ -34,35 +31,17 @@ SNAPSHOT_STATUS_DDL = (
     "valid_to timestamp_ntz"
 )
 
-_VERSION = re.compile(r"^v(\d{6})$")
-
-
-def _versions(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
-    """Version numbers under ``root``; a version counts as complete once its write committed."""
-    found = []
-    for name in fs.child_dirs(spark, root):
-        m = _VERSION.match(name)
-        if m and (not complete_only or fs.exists(spark, os.path.join(root, name, "_SUCCESS"))):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
 
 def latest_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete history version under ``root``, or None."""
-    v = _versions(spark, root)
-    return spark.read.parquet(os.path.join(root, f"v{v[-1]:06d}")) if v else None
+    path = latest_path(spark, root)
+    return spark.read.parquet(path) if path else None
 
 
 def store_history(history: DataFrame, root: str) -> str:
-    """Write ``history`` as the next version under ``root`` and return its path.
-
-    The number is past every version folder, complete or not, so a write cut
-    short by a failure is never written over and never read.
-    """
-    v = _versions(history.sparkSession, root, complete_only=False)
-    path = os.path.join(root, f"v{(v[-1] + 1) if v else 1:06d}")
-    history.write.mode("errorifexists").parquet(path)
-    return path
+    """Write ``history`` as the next version under ``root`` and return its path."""
+    store_version(history, root)
+    return latest_path(history.sparkSession, root)
 
 
 def snapshot_titles_run(history: DataFrame | None, clean_titles: DataFrame, at) -> DataFrame:

@@ -32,3 +32,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run, with all it holds; never one named by a user."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name on the same store; fails where the target exists."""
+    fs, p = _fs_and_path(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"cannot rename {source} to {target}")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from questline.schemas import RAW_DDL
 
@@ -56,17 +57,22 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, check: bool = True)
 
 
 def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed CSV with declared types; an empty field is NULL, padding is kept.
+    """Read a headed CSV with declared types; an empty field is NULL, padding and line breaks in quotes are kept.
 
     The header must name the declared columns in order and every value must
     parse as its declared type; otherwise the read fails instead of guessing.
     """
-    return (
-        spark.read.schema(StructType.fromDDL(ddl))
-        .options(header=True, mode="FAILFAST", enforceSchema=False, escape='"', ignoreLeadingWhiteSpace=False,
-                 ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    schema = StructType.fromDDL(ddl)
+    fractions = "".join(f"[.{'S' * digits}]" for digits in range(6, 0, -1))
+    rows = (
+        spark.read.schema(schema)
+        .options(header=True, mode="FAILFAST", enforceSchema=False, multiLine=True, escape='"',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                 timestampNTZFormat="yyyy-MM-dd HH:mm:ss" + fractions)
         .csv(path)
     )
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
+                         else F.col(f.name) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
