@@ -4,15 +4,17 @@ A text is read as symbols: each common word is one, a rarer word is spelled in
 bytes between two marks, and an end follows the last word. White space only
 parts words. Each symbol is a path of yes-or-no decisions through a code tree
 that gives frequent symbols short paths. Several predictors guess every
-decision, each from counts under a hashed context of its own: none, the last
-symbol, or the last three. Their guesses are combined in the logistic domain
-with weights picked by a gate, how many of the contexts have an opinion, and
-refined after every decision as the text is read on.
+decision: one knows only how often each branch is taken, the others count it
+under hashed contexts, the last symbol and the last three. Their guesses are
+combined in the logistic domain with weights picked by a gate, how many of the
+contexts have an opinion, and refined block by block as the text is read on.
 
 The counts cover every training document and are summed by slot across the
-cluster. The gated weights are fitted on every training document too, each step
-from slopes summed over the cluster. Beside the model the module gives the plain
-unigram score of the same text.
+cluster. The gated weights are fitted on every training document too: guesses
+are rounded to levels, one pass counts how often each combination of levels
+occurs, and the fit runs on these counts. Both the number of slots and of words
+with a symbol grow with the square root of the training words. Beside the model
+the module gives the plain unigram score of the same text.
 """
 
 from __future__ import annotations
@@ -28,72 +30,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.llm.shingles import BASE, scrambled, text_slices
-from questline.llm.tables import read_table, stored
+from questline.llm.tables import free_name, read_table, stored
 
 # Symbols: the 256 bytes, then the end of a text, the marks around a spelled word, and the common words.
 END, SPELL, SPELLED, WORDS = 256, 257, 258, 259
 END_WORD = b""
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
-ORDERS = (0, 1, 3)
-CONTEXTS = len(ORDERS)
+ORDERS = (1, 3)
+GUESSES = len(ORDERS) + 1
 PIECE_SYMBOLS = 4096
 SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
 LEAN = 50.0  # how firmly the fitted weights hold to equal shares
-MOST_STEPS = 30
-FARTHEST_STEP = 0.5
-SETTLED = 0.01  # each step squares the error, so after one this small the next would not matter
-LEAST_CHANCE = np.float32(1e-6)
+LEVELS = 81  # odd, so that the middle one stands for no opinion
+LEVEL_ODDS = (0.1 * np.sinh(np.linspace(-5.7, 5.7, LEVELS))).round(6)
+SURE = np.float32(40)
 
 
 @dataclass(frozen=True)
 class MixingRules:
     """Sizes and rates of the model.
 
-    ``slot_bits`` sizes the hashed table of each context, ``stretch_decisions``
-    is how many decisions are read before the refined weights start anew,
-    ``sample`` the number of documents that give the fit of the gated weights its start,
-    ``word_symbols`` how many words have a symbol of their own, and
-    ``common_words`` how many travel to the executors with their counts.
+    ``slots_per_root`` and ``words_per_root`` are how many slots each hashed
+    context has, and how many words have a symbol of their own, for every unit
+    of the square root of the training words; ``block`` is the number of
+    decisions after which the weights are refined, at ``rate``, and
+    ``common_words`` how many words travel to the executors with their counts.
     """
 
-    slot_bits: int = 18
-    stretch_decisions: int = 2048
-    rate: float = 0.015
-    sample: int = 200
-    word_symbols: int = 30_000
+    slots_per_root: float = 50.0
+    words_per_root: float = 6.0
+    block: int = 256
+    rate: float = 0.002
     common_words: int = 100_000
 
+    def slot_bits(self, words: int) -> int:
+        return max(10, round(np.log2(self.slots_per_root * max(1, words) ** 0.5)))
 
-def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Paths of a Huffman tree: lengths and starts by symbol, then node codes and bits of all paths in a row."""
-    heap = [(int(n) + 1, s, (s,)) for s, n in enumerate(counts)]
+
+def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Paths of a Huffman tree: lengths and starts by symbol, then of all paths in a row node codes, bits and log odds."""
+    size = len(counts)
+    heap = [(int(n) + 1, s) for s, n in enumerate(counts)]
     heapq.heapify(heap)
-    paths: list[list[tuple[int, int]]] = [[] for _ in counts]
-    for node in range(len(counts) - 1):
-        (n, _, left), (m, _, right) = heapq.heappop(heap), heapq.heappop(heap)
-        for bit, side in enumerate((left, right)):
-            for symbol in side:
-                paths[symbol].append((node, bit))
-        heapq.heappush(heap, (n + m, len(counts) + node, left + right))
-    lengths = np.array([len(p) for p in paths])
-    flat = np.array([step for p in paths for step in reversed(p)])
-    nodes = scrambled((flat[:, 0].astype(np.uint64) + np.uint64(1)) * BASE) >> np.uint64(32)
-    return lengths, np.cumsum(lengths) - lengths, nodes.astype(np.uint32), flat[:, 1].astype(np.uint8)
+    uses, parent, side = np.zeros(2 * size - 1), np.zeros(2 * size - 1, np.int64), np.zeros(2 * size - 1, np.uint32)
+    for node in range(size, 2 * size - 1):
+        pair = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, (n, child) in enumerate(pair):
+            uses[child], parent[child], side[child] = n, node, bit
+        heapq.heappush(heap, (pair[0][0] + pair[1][0], node))
+    symbols, at, steps = np.arange(size), np.arange(size), []
+    while len(at):
+        steps.append((symbols, at))
+        on = parent[at] < 2 * size - 2
+        symbols, at = symbols[on], parent[at[on]]
+    owner = np.concatenate([s for s, _ in steps])
+    taken = np.concatenate([a for _, a in steps])[np.argsort(owner, kind="stable")]
+    lengths = np.bincount(owner, minlength=size)
+    other = np.zeros(2 * size - 1)
+    np.add.at(other, parent, uses)
+    odds = np.log(uses[taken] / (other[parent[taken]] - uses[taken]))
+    nodes = scrambled((parent[taken].astype(np.uint64) + np.uint64(1)) * BASE) >> np.uint64(32)
+    return lengths, np.cumsum(lengths) - lengths, nodes.astype(np.uint32), side[taken], odds.astype(np.float32)
 
 
 class Alphabet(dict):
-    """Each word's symbols as packed 16-bit numbers; a word without a symbol of its own is spelled."""
+    """Each word's symbols as packed 32-bit numbers; a word without a symbol of its own is spelled."""
 
     def __init__(self, words: list[bytes]):
-        super().__init__((w, np.uint16(WORDS + k).tobytes()) for k, w in enumerate(words))
+        super().__init__((w, np.uint32(WORDS + k).tobytes()) for k, w in enumerate(words))
 
     def __missing__(self, word: bytes) -> bytes:
-        return SPELL_MARK + word.decode("latin-1").encode("utf-16-le") + SPELLED_MARK
+        return SPELL_MARK + word.decode("latin-1").encode("utf-32-le") + SPELLED_MARK
 
 
-SPELL_MARK, SPELLED_MARK, END_MARK = (np.uint16(s).tobytes() for s in (SPELL, SPELLED, END))
+SPELL_MARK, SPELLED_MARK, END_MARK = (np.uint32(s).tobytes() for s in (SPELL, SPELLED, END))
 
 
 def symbols_of(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
@@ -101,16 +113,15 @@ def symbols_of(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tup
     raw = LOWER_BYTES[data].tobytes()
     packed = [b"".join(map(alphabet.__getitem__, raw[a:b].split())) + END_MARK
               for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    sizes = np.array([len(p) // 2 for p in packed])
-    symbols = np.frombuffer(b"".join(packed), np.uint16)
+    sizes = np.array([len(p) // 4 for p in packed])
+    symbols = np.frombuffer(b"".join(packed), np.uint32)
     return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def context_hashes(symbols: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
     """For every symbol a hash of each context before it; none reaches into the text before."""
     codes = scrambled((symbols.astype(np.uint64) + np.uint64(1)) * BASE)
-    rolling = np.zeros(len(symbols), np.uint64)
-    out = [rolling] if 0 in ORDERS else []
+    rolling, out = np.zeros(len(symbols), np.uint64), []
     for back, factor in enumerate(np.cumprod(np.full(max(ORDERS), BASE, np.uint64)), 1):
         before = np.zeros(len(symbols), np.uint64)
         before[back:] = codes[:-back] * factor
@@ -125,7 +136,7 @@ class Decisions:
     """All decisions of consecutive texts, worked out a piece at a time so that the pieces stay in cache."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet, tree: tuple, slot_bits: int):
-        self.lengths, self.starts, self.nodes, self.bits = tree
+        self.lengths, self.starts, self.nodes, self.bits, _ = tree
         self.slot_bits = slot_bits
         self.symbols, place = symbols_of(data, offsets, alphabet)
         self.contexts = [(c >> np.uint64(32)).astype(np.uint32) for c in context_hashes(self.symbols, place)]
@@ -136,19 +147,29 @@ class Decisions:
     def __len__(self) -> int:
         return int(self.ends[-1]) if len(self.ends) else 0
 
-    def pieces(self) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
-        """Place of the piece, the slots of its decisions under each context, and the bits taken."""
+    def pieces(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Place of the piece, the steps taken in the tree, and under each context the cell of the answer given.
+
+        The two answers to one question have neighbouring cells, which differ in the last bit.
+        """
+        shift = np.uint32(31 - self.slot_bits)
         for low in range(0, len(self.symbols), PIECE_SYMBOLS):
             part = slice(low, low + PIECE_SYMBOLS)
             symbols = self.symbols[part]
             steps = self.lengths[symbols]
             first = np.cumsum(steps) - steps
-            owner = np.repeat(np.arange(len(symbols)), steps)
-            at = (self.starts[symbols] - first).take(owner) + np.arange(len(owner))
-            node = self.nodes.take(at)
-            yield int(self.ends[low] - steps[0]), [
-                (((context[part].take(owner) ^ node) * SPREAD) >> np.uint32(32 - self.slot_bits)).astype(np.int64)
-                + (k << self.slot_bits) for k, context in enumerate(self.contexts)], self.bits.take(at)
+            at = np.repeat(self.starts[symbols] - first, steps)
+            at += np.arange(len(at))
+            node, bits = self.nodes.take(at), self.bits.take(at)
+            cells = []
+            for k, context in enumerate(self.contexts):
+                cell = np.repeat(context[part], steps)
+                cell ^= node
+                cell *= SPREAD
+                cell >>= shift
+                cell ^= bits
+                cells.append(cell.astype(np.int64) + (k << self.slot_bits + 1))
+            yield int(self.ends[low] - steps[0]), at, cells
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,132 +199,160 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_contexts(words: list[bytes], tree: tuple, slot_bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, alphabet = np.zeros(CONTEXTS << slot_bits + 1, np.int64), Alphabet(words)
+        held, alphabet = np.zeros(len(ORDERS) << slot_bits + 1, np.uint32), Alphabet(words)
         for batch in batches:
             for data, offsets in text_slices(batch.column(0), 1_000_000):
-                for _, slots, bits in Decisions(data, offsets, alphabet, tree, slot_bits).pieces():
-                    for own in slots:
-                        np.add.at(held, 2 * own + bits, 1)
-        used = np.flatnonzero(held)
-        for k in range(0, len(used), 100_000):
-            part = used[k:k + 100_000]
-            yield pa.record_batch([pa.array(part), pa.array(held[part])], names=["slot", "n"])
+                for _, _, cells in Decisions(data, offsets, alphabet, tree, slot_bits).pieces():
+                    for own in cells:
+                        np.add.at(held, own, np.uint32(1))
+        yield from _used(held)
     return count
 
 
+def _used(held: np.ndarray) -> Iterator[pa.RecordBatch]:
+    used = np.flatnonzero(held)
+    for k in range(0, len(used), 100_000):
+        part = used[k:k + 100_000]
+        yield pa.record_batch([pa.array(part), pa.array(held[part].astype(np.int64))], names=["cell", "n"])
+
+
+def _summed(docs: DataFrame, text: str, count, size: int) -> np.ndarray:
+    """Counts by cell over all texts; at most ``size`` rows reach the driver, as two flat columns."""
+    found = (docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    out = np.zeros(size, np.float32)
+    out[np.asarray(found["cell"], np.int64)] = np.asarray(found["n"], np.float32)
+    return out
+
+
+def guesses(counts: np.ndarray, own: int = 0) -> np.ndarray:
+    """Log odds for the answer of each cell against its neighbour's; 0 where nothing speaks for either.
+
+    ``own`` is taken out of the answer's count, for decisions that were counted themselves.
+    """
+    against = counts.reshape(-1, 2)[:, ::-1].ravel()
+    return np.log((np.maximum(counts - np.float32(own), 0) + np.float32(0.4)) / (against + np.float32(0.4)))
+
+
+def nearest_levels(odds: np.ndarray) -> np.ndarray:
+    return np.searchsorted((LEVEL_ODDS[1:] + LEVEL_ODDS[:-1]) / 2, odds).astype(np.int32)
+
+
+def opinions(odds: np.ndarray) -> np.ndarray:
+    """The nearest level of each guess, where only a guess of exactly 0 gets the middle one: the gate counts the others."""
+    found = nearest_levels(odds)
+    return np.where(found == LEVELS // 2, found + np.sign(odds).astype(np.int32), found)
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """Words with symbols, code tree, counts of both answers in every slot, and the mixing weights of each gate."""
+    """Words with symbols, code tree, the guess of every cell, and the mixing weights of each gate."""
 
     words: list[bytes]
     tree: tuple
-    counts: np.ndarray
+    slot_bits: int
+    odds: np.ndarray
     weights: np.ndarray
     rules: MixingRules
 
-    def guesses(self, slots: np.ndarray, without: np.ndarray | None = None) -> np.ndarray:
-        """Log odds of a decision in each slot; 0 where nothing speaks for either answer.
-
-        ``without`` has the answers to take out of the counts, for decisions that were counted themselves.
-        """
-        no, yes = (self.counts[slots, k] for k in (0, 1))
-        if without is not None:
-            no, yes = np.maximum(no - (without == 0), 0), np.maximum(yes - (without == 1), 0)
-        return np.log((yes + np.float32(0.4)) / (no + np.float32(0.4))).astype(np.float32)
-
 
-def _slopes(model: MixingModel, weights: np.ndarray):
-    """Sums over a partition's texts, by gate: the matrix of second slopes and, as its last column, the first slopes."""
+def _count_levels(words: list[bytes], tree: tuple, slot_bits: int, by_cell: np.ndarray):
+    """How often each combination of guesses, as levels, is met in a partition."""
 
-    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = np.arange(len(model.counts))
-        table = np.stack([model.guesses(every, np.full(len(every), bit)) for bit in (0, 1)], axis=1).ravel()
-        alphabet, sums = Alphabet(model.words), np.zeros((CONTEXTS + 1, CONTEXTS, CONTEXTS + 1))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, alphabet = np.zeros(LEVELS ** GUESSES, np.uint32), Alphabet(words)
+        by_step = nearest_levels(tree[4])
         for batch in batches:
             for data, offsets in text_slices(batch.column(0), 1_000_000):
-                for _, slots, bits in Decisions(data, offsets, alphabet, model.tree, model.rules.slot_bits).pieces():
-                    x = np.stack([table.take(2 * own + bits) for own in slots], axis=1)
-                    gate = np.count_nonzero(x, axis=1)
-                    for g in range(1, CONTEXTS + 1):
-                        rows, answers = x[gate == g], bits[gate == g]
-                        p = 1 / (1 + np.exp(-np.clip(rows @ weights[g].astype(np.float32), -20, 20)))
-                        sums[g, :, :CONTEXTS] += rows.T @ (rows * (p * (1 - p))[:, None])
-                        sums[g, :, CONTEXTS] += rows.T @ (answers - p)
-        yield pa.record_batch([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["place", "value"])
+                for _, at, cells in Decisions(data, offsets, alphabet, tree, slot_bits).pieces():
+                    code = by_step.take(at)
+                    for own in cells:
+                        code *= LEVELS
+                        code += by_cell.take(own)
+                    np.add.at(held, code, np.uint32(1))
+        yield from _used(held)
 
-    return slopes
+    return count
 
 
-def fitted_weights(docs: DataFrame, text: str, model: MixingModel, weights: np.ndarray) -> np.ndarray:
-    """Mixing weights by gate, from logistic regression over all texts of ``docs``, which were among those counted.
+def fitted_weights(counts: np.ndarray) -> np.ndarray:
+    """Mixing weights by gate, from logistic regression on counted combinations of levels.
 
-    A step that turns back goes half as far as the one before at most, so that none swings around the answer.
+    Guesses are log odds for the answer that was given, so every row is a success.
     """
-    reach, last = np.full(CONTEXTS + 1, FARTHEST_STEP), np.zeros((CONTEXTS + 1, CONTEXTS))
-    for _ in range(MOST_STEPS):
-        sums = np.zeros((CONTEXTS + 1, CONTEXTS, CONTEXTS + 1))
-        for place, value in (docs.select(text).mapInArrow(_slopes(model, weights), "place long, value double")
-                             .groupBy("place").agg(F.sum("value")).collect()):
-            sums.flat[place] = value
-        before, weights = weights, weights.copy()
-        for g in range(1, CONTEXTS + 1):
-            step = np.linalg.solve(sums[g, :, :CONTEXTS] + LEAN * np.eye(CONTEXTS),
-                                   sums[g, :, CONTEXTS] - LEAN * (weights[g] - 1 / CONTEXTS))
-            if step @ last[g] < 0:
-                reach[g] = np.linalg.norm(last[g]) / 2
-            step *= min(1, reach[g] / max(np.linalg.norm(step), 1e-12))
-            weights[g] = np.clip(weights[g] + step, -1, 2)
-        last = weights - before
-        if np.abs(weights - before).max() < SETTLED:
-            break
+    used = np.flatnonzero(counts)
+    level = np.stack(np.unravel_index(used, (LEVELS,) * GUESSES), axis=1)
+    x, n = LEVEL_ODDS[level], counts[used].astype(np.float64)
+    gate = np.count_nonzero(level[:, 1:] != LEVELS // 2, axis=1)
+    weights = np.full((GUESSES, GUESSES), 1 / GUESSES)
+    for g in range(GUESSES):
+        rows, times, w = x[gate == g], n[gate == g], weights[g]
+
+        def loss(w: np.ndarray) -> float:
+            return times @ np.logaddexp(0, -rows @ w) + LEAN / 2 * np.sum((w - 1 / GUESSES) ** 2)
+
+        moved = True
+        while moved:
+            miss = 1 / (1 + np.exp(np.clip(rows @ w, -500, 500)))
+            slope = rows.T @ (times * miss) - LEAN * (w - 1 / GUESSES)
+            step = np.linalg.solve(rows.T @ (rows * (times * miss * (1 - miss))[:, None]) + LEAN * np.eye(GUESSES), slope)
+            while loss(w + step) > loss(w) and np.abs(step).max() > 1e-7:
+                step /= 2
+            moved = np.abs(step).max() > 1e-7
+            w = w + step if moved else w
+        weights[g] = w
     return weights.round(6)  # the order of summing shows in later digits
 
 
 class Scorer:
-    """Reads texts with a model; the log table of guesses is made once."""
+    """Reads texts with a model."""
 
     def __init__(self, model: MixingModel):
         self.model = model
-        self.table = model.guesses(np.arange(len(model.counts)))
+        self.odds = model.odds.astype(np.float32)
         self.weights = model.weights.astype(np.float32)
         self.alphabet = Alphabet(model.words)
 
     def log10_probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each of consecutive texts, its end included."""
-        rules = self.model.rules
-        found = Decisions(data, offsets, self.alphabet, self.model.tree, rules.slot_bits)
-        rows = np.empty((len(found), CONTEXTS + 2), np.float32)  # guesses, their gated mix, the answer
-        for at, slots, bits in found.pieces():
-            part = rows[at:at + len(bits)]
-            for k, own in enumerate(slots):
-                part[:, k] = self.table[own]
-            x = part[:, :CONTEXTS]
-            part[:, CONTEXTS] = np.einsum("ij,ij->i", x, self.weights.take(np.count_nonzero(x, axis=1), axis=0))
-            part[:, CONTEXTS + 1] = bits
-
-        # Stretches of all texts are read side by side, the longest first, so that those left form a prefix.
-        stretch = rules.stretch_decisions
-        per_text = -(-found.per_text // stretch)
-        text = np.repeat(np.arange(len(per_text)), per_text)
-        inner = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        starts = (np.cumsum(found.per_text) - found.per_text)[text] + inner * stretch
-        sizes = np.minimum(found.per_text[text] - inner * stretch, stretch)
-        order = np.argsort(-sizes, kind="stable")
-        text, at = text[order], starts[order]
-        left = len(order) - np.searchsorted(np.sort(sizes), np.arange(stretch), "right")
-        refined = np.zeros((len(order), CONTEXTS), np.float32)
+        block, rate = self.model.rules.block, np.float32(self.model.rules.rate)
+        found = Decisions(data, offsets, self.alphabet, self.model.tree, self.model.slot_bits)
+        rows = np.zeros((GUESSES + 1, len(found) + block), np.float32)  # guesses for the answer given, their gated mix
+        for begin, at, cells in found.pieces():
+            part = rows[:, begin:begin + len(at)]
+            self.model.tree[4].take(at, out=part[0], mode="clip")
+            gate = np.zeros(len(at), np.int8)
+            for k, own in enumerate(cells, 1):
+                self.odds.take(own, out=part[k], mode="clip")
+                gate += part[k] != 0
+            for k in range(GUESSES):
+                part[GUESSES] += self.weights[:, k].take(gate) * part[k]
+
+        # Texts are read side by side, a block of each at a time, the longest first so that those left form a prefix.
+        order = np.argsort(-found.per_text, kind="stable")
+        at, left = (np.cumsum(found.per_text) - found.per_text)[order], found.per_text[order]
+        blocks = np.lib.stride_tricks.sliding_window_view(rows, block, axis=1)
+        refined = np.zeros((GUESSES, len(order), 1), np.float32)
         total = np.zeros(len(order))
-        for active in left.tolist():
-            if not active:
-                break
-            now = rows.take(at[:active], axis=0)
-            x, answer, own = now[:, :CONTEXTS], now[:, CONTEXTS + 1], refined[:active]
-            odds = now[:, CONTEXTS] + np.einsum("ij,ij->i", x, own)
-            chance = np.float32(1) / (np.float32(1) + np.exp(-odds))
-            total[:active] += np.log(np.maximum(np.abs(np.float32(1) - answer - chance), LEAST_CHANCE))
-            own += (np.float32(rules.rate) * (answer - chance))[:, None] * x
-            at[:active] += 1
-        return np.bincount(text, total, minlength=len(per_text)) / np.log(10)
+        while len(at):
+            now = blocks[:, at]
+            x, odds = now[:GUESSES], now[GUESSES]
+            for row in np.flatnonzero(left < block).tolist():
+                x[:, row, left[row]:], odds[row, left[row]:] = 0, SURE
+            own = refined[:, :len(at)]
+            for k in range(GUESSES):
+                odds += own[k] * x[k]
+            np.clip(odds, -SURE, SURE, out=odds)
+            against = np.exp(np.negative(odds, out=odds), out=odds)
+            chance = 1 / (1 + against)
+            total[:len(at)] += np.log(chance).sum(axis=1, dtype=np.float64)
+            against *= chance
+            for k in range(GUESSES):
+                own[k, :, 0] += rate * np.einsum("ij,ij->i", against, x[k])
+            going = int(np.count_nonzero(left > block))
+            at, left = at[:going] + block, left[:going] - block
+        out = np.empty(len(order))
+        out[order] = total / np.log(10)
+        return out
 
 
 def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules()) -> tuple[MixingModel, DataFrame]:
@@ -311,34 +360,26 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
     counted = stored(docs.select(text).mapInArrow(_count_words, "word binary, symbol long, n long")
                      .groupBy("word", "symbol").agg(F.sum("n").alias("n")), "words")
     worded = counted.where("word is not null").select("word", "n")
-    common = worded.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(rules.word_symbols).collect()
     total = worded.agg(F.sum("n")).first()[0] or 0
+    common = (worded.where(F.length("word") > 0).orderBy(F.desc("n"), "word")
+              .limit(int(rules.words_per_root * total ** 0.5)).collect())
     words = [bytes(w) for w, _ in common]
     histogram = np.zeros(WORDS + len(words))
     for symbol, n in counted.where("symbol is not null").select("symbol", "n").collect():
         histogram[symbol] = n
+    for word, n in common:  # what is left are the bytes of spelled words
+        np.subtract.at(histogram, np.frombuffer(word, np.uint8), n)
+    histogram[list(b" \t\n\r\x0b\x0c")] = 0
     histogram[WORDS:] = [n for _, n in common]
-    spelled = total - histogram[END] - histogram[WORDS:].sum()
-    histogram[:END] *= spelled / max(1, total)  # as many bytes as the spelled words' share
-    histogram[[SPELL, SPELLED]] = spelled
-    tree = code_tree(histogram)
-    # At most one row per slot and answer reaches the driver, as two flat columns.
-    slots = (docs.select(text).mapInArrow(_count_contexts(words, tree, rules.slot_bits), "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(CONTEXTS << rules.slot_bits + 1, np.float32)
-    counts[np.asarray(slots["slot"], np.int64)] = np.asarray(slots["n"], np.float32)
-    model = MixingModel(words, tree, counts.reshape(-1, 2), np.zeros((CONTEXTS + 1, CONTEXTS)), rules)
-    few = stored(docs.select(text).orderBy(F.xxhash64(text), text).limit(rules.sample), "first-texts")
-    start = fitted_weights(few, text, model, np.full((CONTEXTS + 1, CONTEXTS), 1 / CONTEXTS))
-    weights = fitted_weights(docs, text, model, start)
-    return MixingModel(words, tree, model.counts, weights, rules), worded
-
-
-SCORED = pa.struct([("score", pa.float64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()),
-                    ("n_common", pa.int64()), ("common_logs", pa.float64()),
-                    ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))])
+    histogram[[SPELL, SPELLED]] = total - histogram[END] - histogram[WORDS:].sum()
+    tree, bits = code_tree(histogram), rules.slot_bits(total)
+    counts = _summed(docs, text, _count_contexts(words, tree, bits), len(ORDERS) << bits + 1)
+    met = _summed(docs, text, _count_levels(words, tree, bits, opinions(guesses(counts, own=1))), LEVELS ** GUESSES)
+    return MixingModel(words, tree, bits, guesses(counts).astype(np.float16), fitted_weights(met), rules), worded
+
+
 SCORED_TYPE = ("struct<score: double, n_bytes: long, n_tokens: long, n_common: long, common_logs: double, "
-               "rare: array<struct<word: binary, times: long>>>")
+               "rare: array<binary>>")
 
 
 def _score_udf(model: MixingModel, common: dict[bytes, float]):
@@ -346,17 +387,26 @@ def _score_udf(model: MixingModel, common: dict[bytes, float]):
 
     @F.arrow_udf(SCORED_TYPE)
     def score(column: pa.Array) -> pa.Array:
-        scorer, out = Scorer(model), []
+        scorer, scores, sizes, rows, rare, ends = Scorer(model), [np.zeros(0)], [np.zeros(0, np.int64)], [], [], [0]
         for data, offsets in text_slices(column, 1_000_000):
-            scores = scorer.log10_probabilities(data, offsets)
+            scores.append(scorer.log10_probabilities(data, offsets))
+            sizes.append(np.diff(offsets))
             raw = LOWER_BYTES[data].tobytes()
-            for value, a, b in zip(scores.tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                words = raw[a:b].split() + [END_WORD]
-                logs = [common[w] for w in words if w in common]
-                rare = Counter(w for w in words if w not in common) if len(logs) < len(words) else {}
-                out.append({"score": value, "n_bytes": b - a, "n_tokens": len(words), "n_common": len(logs),
-                            "common_logs": sum(logs), "rare": [{"word": w, "times": n} for w, n in rare.items()]})
-        return pa.array(out, type=SCORED)
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                words = raw[a:b].split()
+                words.append(END_WORD)
+                logs = list(map(common.get, words))
+                if None in logs:
+                    rare += [w for w, known in zip(words, logs) if known is None]
+                    logs = [known for known in logs if known is not None]
+                rows.append((len(words), len(logs), sum(logs)))
+                ends.append(len(rare))
+        n_tokens, n_common, logs = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(scores)), pa.array(np.concatenate(sizes)), pa.array(n_tokens, pa.int64()),
+             pa.array(n_common, pa.int64()), pa.array(logs, pa.float64()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary()))],
+            names=["score", "n_bytes", "n_tokens", "n_common", "common_logs", "rare"])
 
     return score.asNondeterministic()
 
@@ -365,26 +415,30 @@ def score_texts(docs: DataFrame, model: MixingModel, words: DataFrame, text: str
     """``docs`` without the text, with the model's score, the unigram score and their counts.
 
     Null and empty texts are scored as an end alone. Repeated rows get the same
-    scores and all come back. Words common enough to be listed are looked up in
+    scores and all come back. A column that has the name of a result is replaced by it. Words common enough to be listed are looked up in
     place; the others meet their counts in a join, so no word's share of the
     corpus weighs on one task.
     """
     n, v = words.agg(F.sum("n"), F.count("*")).first()
     common = {bytes(w): float(np.log10(c + 1)) for w, c in
               words.orderBy(F.desc("n"), "word").limit(model.rules.common_words).collect()}
-    scored = stored(docs.withColumn("m", _score_udf(model, common)(F.col(text))).drop(text)
-                    .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("row", F.explode("m.rare").alias("r")).select("row", "r.*").join(words, "word", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"),
-                                F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare")))
-    tokens = F.col("m.n_tokens")
-    base: Column = (F.col("m.common_logs") + F.coalesce("rare_logs", F.lit(0.0))
+    row, m = free_name(docs, "scored_row"), free_name(docs, "scored_text")
+    scored = stored(docs.withColumn(m, _score_udf(model, common)(F.col(text))).drop(text)
+                    .withColumn(row, F.monotonically_increasing_id()), "scores")
+    rare = (scored.select(F.col(row).alias("rare_row"), F.explode(f"{m}.rare").alias("word"))
+            .join(words, "word", "left").groupBy("rare_row")
+            .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs"), F.count("n").alias("known"))
+            .select("rare_row", F.struct("logs", "known").alias("of_rare")))
+    rare_row, of_rare = free_name(scored, "rare_row"), free_name(scored, "of_rare")
+    tokens = F.col(f"{m}.n_tokens")
+    base: Column = (F.col(f"{m}.common_logs") + F.coalesce(f"{of_rare}.logs", F.lit(0.0))
                     - tokens * F.log10(F.lit(float((n or 0) + v + 1))))
-    return scored.join(rare, "row", "left").select(
-        *(c for c in docs.columns if c != text), tokens.alias("n_tokens"),
-        (F.col("m.n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(n or 0).cast("long").alias("train_tokens"), base.alias("base_score"), F.col("m.score").alias("score"),
-        (-F.col("m.score") * float(np.log2(10)) / F.greatest(F.col("m.n_bytes"), F.lit(1))).alias("bits_per_byte"))
+    own = {"n_tokens": tokens, "n_known": F.col(f"{m}.n_common") + F.coalesce(f"{of_rare}.known", F.lit(0)),
+           "train_tokens": F.lit(n or 0).cast("long"), "base_score": base, "score": F.col(f"{m}.score"),
+           "bits_per_byte": -F.col(f"{m}.score") * float(np.log2(10)) / F.greatest(F.col(f"{m}.n_bytes"), F.lit(1))}
+    return scored.join(rare.toDF(rare_row, of_rare), F.col(row) == F.col(rare_row), "left").select(
+        *(F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in own),
+        *(value.alias(name) for name, value in own.items()))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import re
 import numpy as np
 
 from questline.llm.benchmark_overlap import drop_contaminated, normal_words, with_overlap
-from questline.llm.context_mixing import MixingRules, train
 from questline.llm.dom import read_html
 from questline.llm.main_text import Trees, block_text, describe, kept_elements
 from questline.llm.near_duplicates import near_duplicate_groups, shingle_set
@@ -132,11 +131,3 @@ def test_a_head_without_end_tag_hides_no_text():
         elements = read_html(head + rest)
         assert block_text(elements, np.ones(len(elements), bool)) == "one\ntwo"
         assert HIDDEN.sub(" ", head + rest).split() == ["one", "two"]
-
-
-def test_mixing_weights_are_those_of_all_texts(spark):
-    texts = [" ".join(WORDS[k % 7:300:k % 5 + 1]) for k in range(60)] + [prose(300) for _ in range(60)]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    one, every = (train(docs, rules=MixingRules(sample=n))[0].weights for n in (1, len(texts)))
-    assert np.abs(one - every).max() < 0.01
-    assert np.abs(every[1:] - 1 / 3).max() > 0.05
