@@ -12,6 +12,7 @@ lean on their domain, and small domains on all pages.
 
 from __future__ import annotations
 
+import html as markup
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,16 +25,20 @@ from pyspark.sql import functions as F
 from questline.llm.tables import read_table, stored, texts
 
 BUCKETS = 1 << 16
-HIDDEN = re.compile(r"(?is)<(script|style|title|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)|&\w+;?")
+HIDDEN = re.compile(r"(?is)<(script|style|title|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
 DECLARED = r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})"
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)"
 
 
 @dataclass(frozen=True)
 class EvidenceRules:
-    """``most_triples`` bounds the weight of long texts; ``lean`` is how many pages a broader group is worth."""
+    """``overlap`` is how many letter triples count as one witness; ``lean`` is how many pages a broader group is worth.
 
-    most_triples: int = 25
+    Neighbouring triples share letters, so they are no independent witnesses.
+    The weight of a text grows with its length without bound.
+    """
+
+    overlap: float = 3.0
     lean: float = 5.0
 
 
@@ -74,15 +79,19 @@ def language_models(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     return langs, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _text_posterior(models: np.ndarray, most: int):
+def visible_text(page: str) -> str:
+    """The text of a page without markup, its character references decoded."""
+    return markup.unescape(HIDDEN.sub(" ", page))
+
+
+def _text_posterior(models: np.ndarray, overlap: float):
     @F.arrow_udf("array<double>")
     def posterior(column: pa.Array) -> pa.Array:
         out = []
         for page in texts(column):
-            text = HIDDEN.sub(" ", page)
+            text = visible_text(page)
             codes = triple_codes(text) if text.strip() else np.zeros(0, np.int64)
-            score = models[:, codes].mean(axis=1, dtype=np.float64) * min(len(codes), most) if len(codes) \
-                else np.zeros(len(models))
+            score = models[:, codes].sum(axis=1, dtype=np.float64) / overlap
             p = np.exp(score - score.max())
             out.append((p / p.sum()).tolist())
         return pa.array(out, pa.list_(pa.float64()))
@@ -112,19 +121,22 @@ def page_languages_by_evidence(pages: DataFrame, langs: list[str], models: np.nd
 
     A page without text is judged by the other evidence. Pages without an
     address share one group; so do those that declare nothing. Repeated rows
-    each count and each come back. Without any language model nothing is told
-    and ``lang`` is null.
+    each count and each come back. Of equally likely languages the first by
+    name is told. Without any language model nothing is told and ``lang`` is
+    null. A column that has the name of a result is replaced by it.
     """
+    results = ("lang", "probability", "text_lang", "declared")
+    others_of_page = [F.col(f"`{c}`") for c in pages.columns if c != html and c.lower() not in results]
     if not langs:
-        return pages.drop(html).selectExpr("*", "cast(null as string) lang", "cast(null as double) probability",
-                                           "cast(null as string) text_lang", "cast(null as string) declared")
+        return pages.select(*others_of_page, *(F.lit(None).cast("double" if name == "probability" else "string").alias(name)
+                                               for name in results))
     n, lean = len(langs), rules.lean
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST, 1))
     seen = stored(pages.select(
-        *(c for c in pages.columns if c != html), host.alias("host"),
+        F.struct(F.lit(0).alias("_"), *others_of_page).alias("page"), host.alias("host"),
         F.substring_index(host, ".", -2).alias("domain"), F.substring_index(host, ".", -1).alias("suffix"),
         F.lower(F.regexp_extract(F.coalesce(html, F.lit("")), DECLARED, 1)).alias("declared"),
-        _text_posterior(models, rules.most_triples)(F.col(html)).alias("by_text")), "page-evidence")
+        _text_posterior(models, rules.overlap)(F.col(html)).alias("by_text")), "page-evidence")
 
     totals = seen.agg(*(F.sum(F.col("by_text")[k]) for k in range(n))).first()
     known = [t or 0.0 for t in totals]
@@ -154,7 +166,8 @@ def page_languages_by_evidence(pages: DataFrame, langs: list[str], models: np.nd
             .withColumn("probability", F.array_max("fused") / F.aggregate("fused", F.lit(0.0), lambda s, x: s + x))
             .withColumn("lang", best("fused")).withColumn("text_lang", best("by_text"))
             .withColumn("declared", F.nullif("declared", F.lit("")))
-            .select(*(c for c in pages.columns if c != html), "lang", "probability", "text_lang", "declared"))
+            .select(*(F.col("page").getField(c).alias(c) for c in pages.columns if c != html and c.lower() not in results),
+                    *results))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

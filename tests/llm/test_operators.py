@@ -12,7 +12,7 @@ from questline.llm.near_duplicates import near_duplicate_groups, shingle_set
 from questline.llm.page_language import HIDDEN
 from questline.llm.repetition import RepetitionRules, measure
 from questline.llm.secrets import KINDS, find_secrets
-from questline.llm.site_lines import without_boilerplate
+from questline.llm.site_lines import BoilerplateRules, without_boilerplate
 
 random.seed(5)
 WORDS = [f"w{k}" for k in range(400)]
@@ -107,6 +107,31 @@ def test_boilerplate_goes_from_short_pages_and_near_copies_keep_their_prose(spar
     assert sorted(r.text for r in kept) == sorted("\n".join(own) for own in long + short + copies)
 
 
+def test_a_host_of_short_pages_loses_its_menu_and_near_copies_keep_their_prose(spark):
+    menu = ["Home | News | Shop | Contact", "All rights reserved by the publisher"]
+    own = [prose(9) for _ in range(100)]
+    base = [prose(10) for _ in range(12)]
+    copies = ["\n".join(base[:k] + [changed(base[k], 1, k)] + base[k + 1:]) for k in range(12)]
+    rows = [("short", "\n".join([menu[0], line, menu[1]])) for line in own] + [("copied", text) for text in copies]
+    rows += [("copied", prose(30)) for _ in range(3)]
+    kept = without_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()
+    assert sorted(r.text for r in kept if r.source == "short") == sorted(own)
+    assert sorted(r.text for r in kept if r.source == "copied") == sorted(t for s, t in rows if s == "copied")
+
+
+def test_line_frequencies_match_a_plain_count(spark):
+    lines = [prose(6) for _ in range(30)]
+    texts = ["\n".join(random.sample(lines, 2) + [prose(25) for _ in range(3)]) for _ in range(150)]
+    found = {line: sum(line in t.split("\n") for t in texts) for line in lines}
+    rules = BoilerplateRules(ratio=0.07)
+    expected = ["\n".join(x for x in t.split("\n") if found.get(x, 0) <= 0.07 * len(texts)) for t in texts]
+    docs = spark.createDataFrame([("h", t, 1, 2) for t in texts * 2], "source string, text string, lines int, id int")
+    kept = without_boilerplate(docs, rules=rules)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(expected * 2) and expected != texts
+    assert without_boilerplate(docs.limit(0)).collect() == []
+
+
 def test_repetition_measures():
     rules = RepetitionRules()
     assert measure("", rules)["base_failed"] and not measure("a b c " * 40, rules)["kept"]
