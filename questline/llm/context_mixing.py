@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.shingles import BASE, scrambled, text_slices
+from questline.llm.shingles import BASE, SPACES, scrambled, text_slices, word_codes
 from questline.llm.tables import free_name, read_table, stored
 
 # Symbols: the 256 bytes, then the end of a text, the marks around a spelled word, and the common words.
@@ -37,11 +37,15 @@ END, SPELL, SPELLED, WORDS = 256, 257, 258, 259
 END_WORD = b""
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[list(SPACES)] = False
+LOOKUP_BITS = 16
 ORDERS = (1, 3)
 GUESSES = len(ORDERS) + 1
 PIECE_SYMBOLS = 4096
 SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
+CELLS = 1 << 14
 LEAN = 50.0  # how firmly the fitted weights hold to equal shares
 LEVELS = 81  # odd, so that the middle one stands for no opinion
 LEVEL_ODDS = (0.1 * np.sinh(np.linspace(-5.7, 5.7, LEVELS))).round(6)
@@ -61,7 +65,7 @@ class MixingRules:
 
     slots_per_root: float = 50.0
     words_per_root: float = 6.0
-    block: int = 256
+    block: int = 512
     rate: float = 0.002
     common_words: int = 100_000
 
@@ -95,27 +99,67 @@ def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return lengths, np.cumsum(lengths) - lengths, nodes.astype(np.uint32), side[taken], odds.astype(np.float32)
 
 
-class Alphabet(dict):
-    """Each word's symbols as packed 32-bit numbers; a word without a symbol of its own is spelled."""
+class Alphabet:
+    """The words with symbols of their own, found by their codes; any other word is spelled."""
 
     def __init__(self, words: list[bytes]):
-        super().__init__((w, np.uint32(WORDS + k).tobytes()) for k, w in enumerate(words))
-
-    def __missing__(self, word: bytes) -> bytes:
-        return SPELL_MARK + word.decode("latin-1").encode("utf-32-le") + SPELLED_MARK
-
-
-SPELL_MARK, SPELLED_MARK, END_MARK = (np.uint32(s).tobytes() for s in (SPELL, SPELLED, END))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        codes, _ = word_codes(data, np.cumsum([0, *map(len, words)]))
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+        # Where to look for a code by its first bits: most words are told apart at the first look.
+        self.first = np.searchsorted(self.codes, np.arange(1 << LOOKUP_BITS, dtype=np.uint64) << np.uint64(64 - LOOKUP_BITS))
+
+    def symbols(self, codes: np.ndarray) -> np.ndarray:
+        """The symbol of each word, 0 for words without one."""
+        found = np.zeros(len(codes), np.uint32)
+        if not len(self.codes):
+            return found
+        at, left = self.first.take((codes >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)), np.arange(len(codes))
+        while len(left):
+            there = self.codes.take(at, mode="clip")
+            same = there == codes[left]
+            found[left[same]] = WORDS + self.order.take(at[same])
+            on = (there < codes[left]) & (at < len(self.codes) - 1)
+            at, left = at[on] + 1, left[on]
+        return found
 
 
 def symbols_of(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of consecutive texts, each closed by an end, and the place of each symbol in its text."""
-    raw = LOWER_BYTES[data].tobytes()
-    packed = [b"".join(map(alphabet.__getitem__, raw[a:b].split())) + END_MARK
-              for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    sizes = np.array([len(p) // 4 for p in packed])
-    symbols = np.frombuffer(b"".join(packed), np.uint32)
-    return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes, per_text = word_codes(data, offsets)
+    starts, sizes = word_spans(data, offsets)
+    known = alphabet.symbols(codes)
+    spelled = known == 0
+    lengths = np.where(spelled, sizes + 2, 1)
+    ends = np.cumsum(lengths)
+    # An end follows the last word of each text, so every earlier text moves a word by one.
+    text_ends = np.concatenate([[0], ends])[np.cumsum(per_text)] + np.arange(len(per_text))
+    places = ends - lengths + np.repeat(np.arange(len(per_text)), per_text)
+    symbols = np.empty(int(text_ends[-1]) + 1 if len(text_ends) else 0, np.uint32)
+    symbols[text_ends] = END
+    symbols[places[~spelled]] = known[~spelled]
+    first, size = places[spelled], sizes[spelled]
+    symbols[first], symbols[first + size + 1] = SPELL, SPELLED
+    inner = np.arange(int(size.sum()))
+    before = np.cumsum(size) - size
+    symbols[inner + np.repeat(first + 1 - before, size)] = LOWER_BYTES[data[inner + np.repeat(starts[spelled] - before, size)]]
+    per_text_symbols = np.diff(text_ends, prepend=-1)
+    return symbols, np.arange(len(symbols)) - np.repeat(text_ends + 1 - per_text_symbols, per_text_symbols)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length in bytes of every word of consecutive texts."""
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = WORD_BYTES[data]
+    begins = inside[:-1].copy()
+    begins[1:] &= ~inside[:-2]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[heads] = inside[heads]
+    last = inside[:-1] & ~inside[1:]
+    last[heads[1:] - 1] = inside[heads[1:] - 1]
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(last) + 1 - starts
 
 
 def context_hashes(symbols: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
@@ -210,17 +254,32 @@ def _count_contexts(words: list[bytes], tree: tuple, slot_bits: int):
 
 
 def _used(held: np.ndarray) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(held)
-    for k in range(0, len(used), 100_000):
-        part = used[k:k + 100_000]
-        yield pa.record_batch([pa.array(part), pa.array(held[part].astype(np.int64))], names=["cell", "n"])
+    """The blocks of neighbouring cells that hold anything, each as packed counts."""
+    for k in range(0, len(held), CELLS):
+        part = held[k:k + CELLS]
+        if part.any():
+            yield pa.record_batch([pa.array([k]), pa.array([part.tobytes()], pa.binary())], names=["cell", "counts"])
+
+
+def _added(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the blocks that begin at the same cell, of all that reach a task."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in blocks:
+        for cell, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            part = np.frombuffer(counts.as_buffer(), np.uint32)
+            sums[cell] = sums[cell] + part if cell in sums else part.astype(np.int64)
+    for cell, part in sums.items():
+        yield pa.record_batch([pa.array([cell]), pa.array([part.astype(np.float32).tobytes()], pa.binary())], names=["cell", "counts"])
 
 
 def _summed(docs: DataFrame, text: str, count, size: int) -> np.ndarray:
-    """Counts by cell over all texts; at most ``size`` rows reach the driver, as two flat columns."""
-    found = (docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    """Counts by cell over all texts; the driver gets one packed number for each of the ``size`` cells."""
+    found = (docs.select(text).mapInArrow(count, "cell long, counts binary").repartition("cell")
+             .mapInArrow(_added, "cell long, counts binary").toArrow())
     out = np.zeros(size, np.float32)
-    out[np.asarray(found["cell"], np.int64)] = np.asarray(found["n"], np.float32)
+    for cell, counts in zip(found["cell"].to_pylist(), found["counts"]):
+        part = np.frombuffer(counts.as_buffer(), np.float32)
+        out[cell:cell + len(part)] = part
     return out
 
 
@@ -369,7 +428,7 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
         histogram[symbol] = n
     for word, n in common:  # what is left are the bytes of spelled words
         np.subtract.at(histogram, np.frombuffer(word, np.uint8), n)
-    histogram[list(b" \t\n\r\x0b\x0c")] = 0
+    histogram[list(SPACES)] = 0
     histogram[WORDS:] = [n for _, n in common]
     histogram[[SPELL, SPELLED]] = total - histogram[END] - histogram[WORDS:].sum()
     tree, bits = code_tree(histogram), rules.slot_bits(total)

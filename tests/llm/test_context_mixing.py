@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from questline.llm.context_mixing import (
-    GUESSES, LEAN, ORDERS, Alphabet, Decisions, MixingRules, Scorer, code_tree, guesses, score_texts, train)
+    END, GUESSES, LEAN, ORDERS, SPELL, SPELLED, WORDS, Alphabet, Decisions, MixingRules, Scorer, code_tree, guesses, score_texts,
+    symbols_of, train)
 from questline.llm.shingles import text_slices
 
 random.seed(9)
@@ -98,6 +99,18 @@ def test_an_empty_table_trains_a_model_that_scores(spark):
     assert score_texts(spark.createDataFrame([(1, "a b")], none.schema), model, words).first().n_known == 0
 
 
+def test_symbols_equal_those_of_a_word_by_word_reading():
+    words = [b"w1", "été".encode(), b"a"]
+    parts = [b"", b"W1 zz  a", " é été".encode(), b"a", b"a ", b"\n", b"w1", b""]
+    symbols, place = symbols_of(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]), Alphabet(words))
+    expected = []
+    for part in parts:
+        own = [[WORDS + words.index(w)] if w in words else [SPELL, *w, SPELLED] for w in part.lower().split()]
+        expected.append([*sum(own, []), END])
+    assert symbols.tolist() == sum(expected, [])
+    assert place.tolist() == [k for own in expected for k in range(len(own))]
+
+
 def test_common_symbols_have_short_paths():
     lengths, *_ = code_tree(np.array([100, 1, 1, 50, 10]))
     assert lengths.tolist()[0] == 1 and sum(2.0 ** -lengths) == 1
