@@ -47,7 +47,7 @@ SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
 CELLS = 1 << 14
 LEAN = 50.0  # how firmly the fitted weights hold to equal shares
-LEVELS = 81  # odd, so that the middle one stands for no opinion
+LEVELS = 121  # odd, so that the middle one stands for no opinion
 LEVEL_ODDS = (0.1 * np.sinh(np.linspace(-5.7, 5.7, LEVELS))).round(6)
 SURE = np.float32(40)
 
@@ -333,14 +333,16 @@ def _count_levels(words: list[bytes], tree: tuple, slot_bits: int, by_cell: np.n
     return count
 
 
-def fitted_weights(counts: np.ndarray) -> np.ndarray:
+def fitted_weights(counts: np.ndarray, first_odds: np.ndarray = LEVEL_ODDS) -> np.ndarray:
     """Mixing weights by gate, from logistic regression on counted combinations of levels.
 
     Guesses are log odds for the answer that was given, so every row is a success.
+    ``first_odds`` has the mean guess without context at each level, as its guesses are few and often met.
     """
     used = np.flatnonzero(counts)
     level = np.stack(np.unravel_index(used, (LEVELS,) * GUESSES), axis=1)
     x, n = LEVEL_ODDS[level], counts[used].astype(np.float64)
+    x[:, 0] = first_odds[level[:, 0]]
     gate = np.count_nonzero(level[:, 1:] != LEVELS // 2, axis=1)
     weights = np.full((GUESSES, GUESSES), 1 / GUESSES)
     for g in range(GUESSES):
@@ -434,7 +436,10 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
     tree, bits = code_tree(histogram), rules.slot_bits(total)
     counts = _summed(docs, text, _count_contexts(words, tree, bits), len(ORDERS) << bits + 1)
     met = _summed(docs, text, _count_levels(words, tree, bits, opinions(guesses(counts, own=1))), LEVELS ** GUESSES)
-    return MixingModel(words, tree, bits, guesses(counts).astype(np.float16), fitted_weights(met), rules), worded
+    level, met_steps = nearest_levels(tree[4]), np.repeat(histogram + 1, tree[0])
+    uses = np.bincount(level, met_steps, minlength=LEVELS)
+    first_odds = np.bincount(level, met_steps * tree[4], minlength=LEVELS) / np.maximum(uses, 1)
+    return MixingModel(words, tree, bits, guesses(counts).astype(np.float16), fitted_weights(met, first_odds), rules), worded
 
 
 SCORED_TYPE = ("struct<score: double, n_bytes: long, n_tokens: long, n_common: long, common_logs: double, "

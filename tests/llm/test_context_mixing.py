@@ -1,8 +1,8 @@
 """Scores, unigram scores and fitted weights against plain counts, on texts made up for the test."""
 
 import math
-import random
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from questline.llm.context_mixing import (
     symbols_of, train)
 from questline.llm.shingles import text_slices
 
-random.seed(9)
+random = Random(9)
 NEXT = {f"w{k}": [f"w{random.randrange(300)}" for _ in range(4)] for k in range(300)}
 
 
