@@ -43,6 +43,7 @@ LOOKUP_BITS = 16
 ORDERS = (1, 3)
 GUESSES = len(ORDERS) + 1
 PIECE_SYMBOLS = 4096
+SIDE_BY_SIDE = 32
 SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
 CELLS = 1 << 14
@@ -381,39 +382,46 @@ class Scorer:
         for begin, at, cells in found.pieces():
             part = rows[:, begin:begin + len(at)]
             self.model.tree[4].take(at, out=part[0], mode="clip")
-            gate = np.zeros(len(at), np.int8)
             for k, own in enumerate(cells, 1):
                 self.odds.take(own, out=part[k], mode="clip")
-                gate += part[k] != 0
-            for k in range(GUESSES):
-                part[GUESSES] += self.weights[:, k].take(gate) * part[k]
-
-        # Texts are read side by side, a block of each at a time, the longest first so that those left form a prefix.
+            # Nearly always every context has an opinion; the other gates are then put right.
+            np.dot(self.weights[-1], part[:GUESSES], out=part[GUESSES])
+            silent = np.flatnonzero((part[1:GUESSES] == 0).any(axis=0))
+            if len(silent):
+                x = part[:GUESSES, silent]
+                part[GUESSES, silent] = np.einsum("ji,ij->j", self.weights[np.count_nonzero(x[1:], axis=0)], x)
+
+        # Texts of like length are read side by side, a block of each at a time, few enough to stay in cache.
         order = np.argsort(-found.per_text, kind="stable")
-        at, left = (np.cumsum(found.per_text) - found.per_text)[order], found.per_text[order]
+        begins, lengths = (np.cumsum(found.per_text) - found.per_text)[order], found.per_text[order]
         blocks = np.lib.stride_tricks.sliding_window_view(rows, block, axis=1)
-        refined = np.zeros((GUESSES, len(order), 1), np.float32)
         total = np.zeros(len(order))
+        for first in range(0, len(order), SIDE_BY_SIDE):
+            part = slice(first, first + SIDE_BY_SIDE)
+            self._read(blocks, begins[part], lengths[part], block, rate, total[part])
+        out = np.empty(len(order))
+        out[order] = total / np.log(10)
+        return out
+
+    @staticmethod
+    def _read(blocks: np.ndarray, at: np.ndarray, left: np.ndarray, block: int, rate: np.float32, total: np.ndarray) -> None:
+        """Add to ``total`` the log probability of texts, the longest first, refining each one's weights block by block."""
+        refined = np.zeros((len(at), 1, GUESSES), np.float32)
         while len(at):
             now = blocks[:, at]
             x, odds = now[:GUESSES], now[GUESSES]
             for row in np.flatnonzero(left < block).tolist():
                 x[:, row, left[row]:], odds[row, left[row]:] = 0, SURE
-            own = refined[:, :len(at)]
-            for k in range(GUESSES):
-                odds += own[k] * x[k]
+            own = refined[:len(at)]
+            odds += np.matmul(own, x.swapaxes(0, 1))[:, 0]
             np.clip(odds, -SURE, SURE, out=odds)
             against = np.exp(np.negative(odds, out=odds), out=odds)
             chance = 1 / (1 + against)
-            total[:len(at)] += np.log(chance).sum(axis=1, dtype=np.float64)
             against *= chance
-            for k in range(GUESSES):
-                own[k, :, 0] += rate * np.einsum("ij,ij->i", against, x[k])
+            own[:, 0] += rate * np.vecdot(against, x).T
+            total[:len(at)] += np.log(chance, out=chance).sum(axis=1, dtype=np.float64)
             going = int(np.count_nonzero(left > block))
             at, left = at[:going] + block, left[:going] - block
-        out = np.empty(len(order))
-        out[order] = total / np.log(10)
-        return out
 
 
 def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules()) -> tuple[MixingModel, DataFrame]:
