@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from questline.config import Config
-from questline.plans import analyses, churn, concurrency, engagement, finance, history, metrics, quality, reception
+from questline.plans import analyses, churn, concurrency, engagement, finance, history, metrics, quality, reception, sketches, sunset
 from questline.plans.marts import leaderboard_best_scores
 from questline.plans.warehouse import Warehouse
 
@@ -501,6 +501,12 @@ def review_sentiment_by_release(spark, raw_dir):
                                                  w.config, releases_rows=w.row_count("releases"))
 
 
+def sunset_exposure(spark, raw_dir):
+    """Players who play nothing but a title, their revenue, and where its other players are."""
+    w = _wh(spark, raw_dir)
+    return sunset.sunset_exposure(w.clean_titles, w.session_fact, w.transaction_fact, w.config)
+
+
 # ---- engagement --------------------------------------------------------------------------
 def weekly_active_players_by_platform(spark, raw_dir):
     """Distinct players and sessions per platform and ISO week."""
@@ -526,8 +532,8 @@ def payer_migration(spark, raw_dir):
 
 
 def title_day_sketch_rollup(spark, raw_dir):
-    """Approximate monthly actives per title merged from per-day player sketches."""
-    return analyses.sketch_rollup(analyses.daily_player_sketches(_wh(spark, raw_dir).session_fact), "month")
+    """Approximate monthly actives per title merged from stored per-day player sketches."""
+    return sketches.title_day_sketch_rollup(_wh(spark, raw_dir).clean_players, raw_dir)
 
 
 def cohort_ltv_curve(spark, raw_dir):
