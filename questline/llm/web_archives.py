@@ -37,6 +37,15 @@ PAGES_DDL = ("page_id long, url string, payload_bytes long, payload_digest strin
              "refers_to long, payload string")
 
 
+def object_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder as Spark names it; Arrow knows ``s3a`` and ``s3n`` as ``s3``."""
+    return fs.FileSystem.from_uri(arrow_address(folder))
+
+
+def arrow_address(folder: str) -> str:
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> tuple[bytes, str]:
     """One WARC record, compressed on its own, and its payload digest."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -73,7 +82,7 @@ def _archive_writer(folder: str, archive_bytes: int):
     """Write the pages of a partition to archives of bounded size; give back one row per archive."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = object_store(folder)
         rows = (dict(zip(batch.schema.names, (value.as_py() for value in row)))
                 for batch in batches for row in zip(*batch.columns))
         row = next(rows, None)
@@ -100,21 +109,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
     """Write ``pages`` (page_id, url, html) as archives into ``folder``; ``(path, records)`` of each archive.
 
     A null page is an empty one. Pages with payloads under ``least_bytes`` are
-    always responses. Ids should be unique; repeated rows give repeated records.
+    always responses, and so are pages without an id. Repeated rows give repeated
+    records; other payloads under a repeated id are kept. No pages give no archives.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("size"))
-    digests = digests.where(F.col("size") >= least_bytes)
+    pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"))
+    digests = pages.where(F.length(payload) >= least_bytes).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
-    revisits = (digests.join(firsts.where("copies > 1"), "digest").where("page_id <> refers_to")
-                .select("page_id", "refers_to").distinct())
-    placed = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    revisits = digests.join(firsts.where("copies > 1"), "digest").where("page_id <> refers_to").distinct()
+    # The digest is part of the key, so that of pages sharing an id only the one with a known payload is a revisit.
+    placed = pages.join(revisits, ["page_id", "digest"], "left")
     return stored(placed.mapInArrow(_archive_writer(folder, archive_bytes), "path string, records long"), "archives")
 
 
 def _archive_reader(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = object_store(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload", pa.string())])
