@@ -49,8 +49,9 @@ def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, or
                        partition_col: str) -> DataFrame:
     """Store the rows of ``batch`` whose ``key`` is new, keeping the first by ``order``.
 
-    Returns the newly stored rows. Rows stored by this same batch id before a
-    restart are not treated as known, and their partitions are replaced.
+    Returns the newly stored rows as read back from the store. Rows stored by
+    this same batch id before a restart are not treated as known, and their
+    partitions are replaced.
     """
     spark = batch.sparkSession
     first = keep_first(batch, [key], order)
@@ -62,7 +63,7 @@ def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, or
         first = first.join(known, key, "left_anti")
     tagged = first.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     write_table(tagged, store, [partition_col, BATCH_COLUMN], replace_touched_partitions_only=True)
-    return tagged
+    return spark.read.schema(tagged.schema).parquet(store).where(F.col(BATCH_COLUMN) == batch_id)
 
 
 def start_session_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -187,7 +187,9 @@ def test_replayed_micro_batch_is_written_once(spark, small_dir):
     ingest.append_first_loads(first, 0, store, "session_id", order, "session_month")
     ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
     once = spark.read.parquet(store).count()
-    ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
+    again = ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
+    # What comes back is read from the store, not found a second time.
+    assert all("_batch_id=1/" in f for f in again.inputFiles()) and again.count() > 0
     assert spark.read.parquet(store).count() == once
     assert spark.read.parquet(store).select("session_id").distinct().count() == once
 
