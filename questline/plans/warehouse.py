@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from questline.config import Config
 from questline.plans import cleaning, core, intermediate, marts
 from questline.schemas import RAW_TABLES
-from questline.sources.raw import read_raw
-from questline.session import apply_runtime_conf
+from questline.sources import fs
+from questline.sources.raw import read_raw, table_path
+from questline.session import apply_runtime_conf, spread_shuffles
 
 
 class Warehouse:
@@ -29,6 +30,8 @@ class Warehouse:
         self.config = config
         self._raw = dict(raw or {})
         self._counts: dict[str, int] = {}
+        if raw_dir:
+            spread_shuffles(spark, sum(fs.size(spark, table_path(raw_dir, name)) for name in RAW_TABLES))
 
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:

@@ -62,6 +62,22 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
 
 
+# Stored bytes of input behind each partition that a shuffle starts with.
+INPUT_PER_PARTITION = 32 << 20
+
+
+def spread_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let shuffles start with more partitions for a larger input, so that the memory of one task does not grow with it.
+
+    Adaptive execution merges partitions that turn out small. The number is only
+    ever raised: a larger one set for the session stays.
+    """
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    now = int(spark.conf.get(name, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if input_bytes // INPUT_PER_PARTITION > now:
+        spark.conf.set(name, str(input_bytes // INPUT_PER_PARTITION))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, checkpoints and stream progress.
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files under a folder; 0 when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)

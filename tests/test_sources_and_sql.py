@@ -11,6 +11,7 @@ from questline import jobs
 from questline.plans import metrics
 from questline.plans.warehouse import Warehouse
 from questline.schemas import RAW_DDL
+from questline.session import INPUT_PER_PARTITION, spread_shuffles
 from questline.sources import SchemaDriftError, check_schema, read_typed_csv
 
 
@@ -93,3 +94,15 @@ def test_contract_report_names_missing_extra_and_null_keys(spark):
     with pytest.raises(ContractViolation):
         enforce_contract(df, "t", ddl, "id")
     enforce_contract(good, "t", ddl, "id")
+
+
+def test_larger_inputs_start_with_more_shuffle_partitions(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        found = []
+        for size in (1 << 20, 100 * INPUT_PER_PARTITION, 50 * INPUT_PER_PARTITION):
+            spread_shuffles(spark, size)
+            found.append(spark.conf.get(name, None))
+        assert found == [None, "100", "100"]
+    finally:
+        spark.conf.unset(name)
