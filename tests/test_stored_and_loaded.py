@@ -10,7 +10,7 @@ from questline.config import Config
 from questline.plans.churn import churn_forecast
 from questline.plans.concurrency import peak_concurrent_players
 from questline.plans.published import CATEGORIES, PUBLISHED_KEYS, REFERENCES, published_table_checks, required_columns
-from questline.sources.csv_tables import CsvLoadError, load_csv_tables
+from questline.sources.csv_tables import CsvLoadError, column_profile, load_csv_tables
 from questline.sources.versions import latest_path, store_version
 
 AS_OF = Config().as_of_date
@@ -51,6 +51,14 @@ def test_csv_text_survives_and_a_bad_table_stores_nothing(spark, tmp_path):
     assert latest_path(spark, os.path.join(root, "skus")).endswith("v000004")
 
 
+def test_columns_are_profiled_without_copying_rows(spark, capsys):
+    rows = spark.createDataFrame([("a", 1), ("a", None), (None, 2)], "word string, number int")
+    profile = column_profile("made_up", rows)
+    assert sorted(map(tuple, profile.collect())) == [("made_up", "number", "int", 3, 2, 2), ("made_up", "word", "string", 3, 2, 1)]
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_published_checks_find_planted_violations(spark):
     good = {"lifecycle_stage": "mature", "payer_segment": "whale", "revenue_stream_group": "catalog",
             "purchase_category": "other", "sku_category": "cosmetic", "monetization_model": "f2p",
