@@ -77,7 +77,9 @@ class _Store:
             enforce_contract(staged, name, CORE_DDL[name], CORE_KEYS[name])
 
         # The contract is checked on the staged files, so the table is computed once and never cached.
-        stored = store_version(df, os.path.join(self.root, "tables", name), partition_by, contract if core_table else None)
+        # Facts are by far the widest rows of the build: their months are written where the rows are, not gathered.
+        stored = store_version(df, os.path.join(self.root, "tables", name), partition_by,
+                               contract if core_table else None, gather=False)
         return name, stored, stored.count()
 
     def level(self, w: Warehouse, specs: list[tuple[str, list[str] | None, bool]]) -> None:

@@ -76,15 +76,17 @@ def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                replace_touched_partitions_only: bool = False) -> None:
+                replace_touched_partitions_only: bool = False, gather: bool = True) -> None:
     """Store ``df`` as Parquet at ``path``.
 
     By default the whole table is replaced. With
     ``replace_touched_partitions_only`` only the partitions present in ``df``
-    are replaced and the others are left as they are.
+    are replaced and the others are left as they are. ``gather`` brings the rows
+    of a partition together first, which moves the whole table once; without it
+    every task writes a file for each partition it meets.
     """
     mode = "dynamic" if replace_touched_partitions_only else "static"
-    if partition_by:
+    if partition_by and gather:
         # Rebalance on the partition columns: adaptive execution then splits a
         # very large month across several writers and merges small ones, so
         # each partition gets a few well-sized files instead of one per task.

@@ -37,10 +37,11 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
 
 
 def store_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                  check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+                  check: Callable[[DataFrame], None] | None = None, gather: bool = True) -> DataFrame:
     """Store ``df`` as the next version of the table at ``root`` and return it as stored.
 
     ``check`` gets the staged rows and raises to keep them from being published.
+    ``gather`` is that of :func:`~questline.sources.raw.write_table`.
     """
     spark = df.sparkSession
     staged = os.path.join(root, f"staged-{uuid.uuid4().hex}")
@@ -49,7 +50,7 @@ def store_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     try:
-        write_table(df, staged, partition_by)
+        write_table(df, staged, partition_by, gather=gather)
         if check:
             check(read(staged))
     except Exception:

@@ -59,6 +59,16 @@ def test_columns_are_profiled_without_copying_rows(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
 
 
+def test_facts_are_stored_by_month_without_moving_them(spark, tmp_path):
+    rows = spark.range(0, 90, 1, 3).selectExpr("id", "id % 2 as month")
+    files = {}
+    for gather in (True, False):
+        stored = store_version(rows, str(tmp_path / str(gather)), ["month"], gather=gather)
+        assert sorted(stored.collect()) == sorted(rows.collect())
+        files[gather] = len(stored.inputFiles())
+    assert files == {True: 2, False: 6}
+
+
 def test_published_checks_find_planted_violations(spark):
     good = {"lifecycle_stage": "mature", "payer_segment": "whale", "revenue_stream_group": "catalog",
             "purchase_category": "other", "sku_category": "cosmetic", "monetization_model": "f2p",
