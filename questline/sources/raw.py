@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from questline.schemas import RAW_DDL
 
@@ -56,6 +56,13 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, check: bool = True)
     return spark.read.schema(declared).parquet(path)
 
 
+def _time(text: Column, name: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` with up to six digits of a fraction as a time; any other text is an error."""
+    spelled = text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z")
+    wrong = F.raise_error(F.concat(F.lit(f"{name} is not a time: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNotNull(), F.coalesce(F.when(spelled, text.try_cast("timestamp_ntz")), wrong))
+
+
 def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a headed CSV with declared types; an empty field is NULL, padding and line breaks in quotes are kept.
 
@@ -63,16 +70,23 @@ def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     parse as its declared type; otherwise the read fails instead of guessing.
     """
     schema = StructType.fromDDL(ddl)
-    fractions = "".join(f"[.{'S' * digits}]" for digits in range(6, 0, -1))
+    # Times are read as text and cast, which is several times faster than parsing them by a pattern.
+    as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, TimestampNTZType) else f.dataType)
+                          for f in schema.fields])
     rows = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .options(header=True, mode="FAILFAST", enforceSchema=False, multiLine=True, escape='"',
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                 timestampNTZFormat="yyyy-MM-dd HH:mm:ss" + fractions)
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
-    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
-                         else F.col(f.name) for f in schema.fields])
+
+    def typed(f: StructField) -> Column:
+        if not isinstance(as_text[f.name].dataType, StringType):
+            return F.col(f.name)
+        text = F.nullif(F.col(f.name), F.lit(""))
+        return _time(text, f.name) if isinstance(f.dataType, TimestampNTZType) else text
+
+    return rows.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -106,3 +106,15 @@ def test_larger_inputs_start_with_more_shuffle_partitions(spark):
         assert found == [None, "100", "100"]
     finally:
         spark.conf.unset(name)
+
+
+def test_typed_csv_takes_times_as_declared_and_nothing_near(spark, tmp_path):
+    def read(text):
+        (tmp_path / "times.csv").write_text(f"id,at\na,{text}\n")
+        return read_typed_csv(spark, str(tmp_path / "times.csv"), "id string, at timestamp_ntz")
+
+    assert [str(read(t).first().at) for t in ("2026-01-02 03:04:05", "2026-01-02 03:04:05.25", '""')] == [
+        "2026-01-02 03:04:05", "2026-01-02 03:04:05.250000", "None"]
+    for text in ("2026-01-02", "2026-01-02T03:04:05", "2026-02-30 03:04:05", "2026-01-02 03:04:05.1234567", " 2026-01-02 03:04:05"):
+        with pytest.raises(Exception, match="not a time"):
+            read(text).collect()
