@@ -175,7 +175,7 @@ def test_large_side_fallbacks_give_the_same_tables(spark, small_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_replayed_micro_batch_is_written_once(spark, small_dir):
+def test_replayed_micro_batch_is_written_once(spark, small_dir, capsys):
     """A batch replayed after a failure rewrites its own partitions instead of adding rows."""
     from questline.plans import cleaning
     from questline.functions import month_start
@@ -189,7 +189,9 @@ def test_replayed_micro_batch_is_written_once(spark, small_dir):
     once = spark.read.parquet(store).count()
     again = ingest.append_first_loads(second, 1, store, "session_id", order, "session_month")
     # What comes back is read from the store, not found a second time.
-    assert all("_batch_id=1/" in f for f in again.inputFiles()) and again.count() > 0
+    again.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert [r[0] for r in again.select("_batch_id").distinct().collect()] == [1]
     assert spark.read.parquet(store).count() == once
     assert spark.read.parquet(store).select("session_id").distinct().count() == once
 
