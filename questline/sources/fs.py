@@ -26,6 +26,12 @@ def size(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
 
 
+def matched_size(spark: SparkSession, pattern: str) -> int:
+    """Bytes of all files and folders whose path matches ``pattern`` (a plain path matches itself)."""
+    fs, p = _fs_and_path(spark, pattern)
+    return sum(fs.getContentSummary(st.getPath()).getLength() for st in fs.globStatus(p) or [])
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)

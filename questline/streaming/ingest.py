@@ -25,6 +25,7 @@ from questline.functions import month_start
 from questline.operators import keep_first
 from questline.plans import cleaning, core, intermediate
 from questline.schemas import RAW_DDL
+from questline.session import spread_shuffles
 from questline.sources import fs
 from questline.sources.raw import write_table
 from questline.sql_text import with_ctes
@@ -45,6 +46,21 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
     return w.start()
 
 
+def _start_batches(spark: SparkSession, landing: str, table: str, process, checkpoint: str, available_now: bool,
+                   files_per_batch: int | None) -> StreamingQuery:
+    """Run ``process`` on each micro-batch of ``table``.
+
+    Its shuffles start with more partitions as more has landed: both a batch
+    and the stored ids it is compared with can be as large as all that arrived.
+    """
+    def spread(batch: DataFrame, batch_id: int) -> None:
+        spread_shuffles(batch.sparkSession, fs.matched_size(spark, landing))
+        process(batch, batch_id)
+
+    return _start(_raw_stream(spark, landing, table, files_per_batch).writeStream.foreachBatch(spread),
+                  checkpoint, available_now)
+
+
 def append_first_loads(batch: DataFrame, batch_id: int, store: str, key: str, order: list,
                        partition_col: str) -> DataFrame:
     """Store the rows of ``batch`` whose ``key`` is new, keeping the first by ``order``.
@@ -76,8 +92,7 @@ def start_session_ingest(spark: SparkSession, landing: str, target: str, checkpo
         append_first_loads(cleaned, batch_id, target, "session_id",
                            cleaning.first_load_order(cleaning.SESSION_COLUMNS), "session_month")
 
-    return _start(_raw_stream(spark, landing, "play_sessions", files_per_batch).writeStream
-                  .foreachBatch(process), checkpoint, available_now)
+    return _start_batches(spark, landing, "play_sessions", process, checkpoint, available_now, files_per_batch)
 
 
 def read_session_table(spark: SparkSession, target: str) -> DataFrame:
@@ -136,8 +151,7 @@ def start_title_day_activity(spark: SparkSession, landing: str, target: str, che
             F.count_if(F.coalesce(F.col("crashed_flag"), F.lit(False))).alias("crashed_sessions"))
         write_table(figures, result, ["session_month"], replace_touched_partitions_only=True)
 
-    return _start(_raw_stream(spark, landing, "play_sessions", files_per_batch).writeStream
-                  .foreachBatch(process), checkpoint, available_now)
+    return _start_batches(spark, landing, "play_sessions", process, checkpoint, available_now, files_per_batch)
 
 
 def read_title_day_activity(spark: SparkSession, target: str) -> DataFrame:

@@ -117,6 +117,25 @@ def test_session_stream_with_restart_equals_batch(spark, small_dir):
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
 
 
+def test_stream_shuffles_spread_with_what_has_landed(spark, small_dir, monkeypatch):
+    landing = _landing(spark, small_dir, "play_sessions", 2)
+    monkeypatch.setattr("questline.session.INPUT_PER_PARTITION", 1 << 10)
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before, used, store = spark.conf.get(name, None), [], ingest.append_first_loads
+
+    def seen(batch, *rest):
+        used.append(int(batch.sparkSession.conf.get(name, None) or 0))
+        return store(batch, *rest)
+
+    monkeypatch.setattr(ingest, "append_first_loads", seen)
+    out = tempfile.mkdtemp(prefix="stream-")
+    ingest.start_session_ingest(spark, landing + "/*", f"{out}/t", f"{out}/c", files_per_batch=None).awaitTermination()
+    landed = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(landing) for f in files
+                 if f.endswith(".parquet"))
+    assert used and min(used) >= landed >> 10
+    assert spark.conf.get(name, None) == before  # the caller's own session keeps its setting
+
+
 def test_title_day_stream_with_restart(spark, small_dir):
     parts = _landing_parts(spark, small_dir, "play_sessions", 3)
     landing = tempfile.mkdtemp(prefix="landing-")
