@@ -57,7 +57,8 @@ def orphans(child: DataFrame, child_table: str, child_column: str, parent: DataF
     counted = child.where(F.col(child_column).isNotNull()).groupBy(F.col(child_column).alias("_v")).agg(
         F.count(F.lit(1)).alias("violating_rows"))
     keys = parent.select(F.col(parent_column).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    missing = counted.join(keys, F.col("_v") == F.col("_p"), "left_anti")
+    # An outer join, as in :func:`orphans_by_child`.
+    missing = counted.join(keys, F.col("_v") == F.col("_p"), "left").where(F.col("_p").isNull())
     return missing.select(
         F.lit(child_table).alias("child_table"), F.lit(child_column).alias("child_column"),
         F.lit(parent_table).alias("parent_table"), F.col("_v").cast("string").alias("orphan_value"),
@@ -117,7 +118,9 @@ def orphans_by_child(child: DataFrame, child_table: str,
         k = parent.select(F.lit(cc).alias("_kcol"), F.col(pc).cast("string").alias("_k")).where(F.col("_k").isNotNull())
         keys = k if keys is None else keys.unionByName(k)
     keys = keys.distinct()
-    missing = counted.join(keys, (F.col("_col") == F.col("_kcol")) & (F.col("_v") == F.col("_k")), "left_anti")
+    # An outer join, since Spark may move an anti join ahead of the counting, where every row of the child takes part.
+    missing = counted.join(keys, (F.col("_col") == F.col("_kcol")) & (F.col("_v") == F.col("_k")), "left") \
+        .where(F.col("_k").isNull())
     parent_of = F.create_map(*[x for cc, _, pt, _ in checks for x in (F.lit(cc), F.lit(pt))])
     return missing.select(
         F.lit(child_table).alias("child_table"), F.col("_col").alias("child_column"),

@@ -1,6 +1,9 @@
 """Physical plans stay on the JVM and never pair every row with every row."""
 
+from pyspark.sql import functions as F
+
 from questline import jobs
+from questline.operators.checks import orphans_by_child
 
 JOB_NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
              and getattr(getattr(jobs, n), "__module__", "") == "questline.jobs"]
@@ -23,3 +26,12 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_small_calendars_are_broadcast(spark, small_dir):
     plan = jobs.sessions_enriched(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_references_are_counted_before_they_are_looked_up(spark):
+    child = spark.createDataFrame([("1",), ("1",), ("x",), ("x",), (None,)], "title_id string")
+    parent = spark.range(3).select(F.col("id").cast("string").alias("title_id"))  # small enough to be broadcast
+    found = orphans_by_child(child, "child", [("title_id", parent, "titles", "title_id")])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("count(1) AS violating_rows")
+    assert [(r.orphan_value, r.violating_rows) for r in found.collect()] == [("x", 2)]
