@@ -23,26 +23,26 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questline.llm.shingles import BASE, SPACES, scrambled, text_slices, word_codes
+from questline.llm.shingles import BASE, SPACES, scrambled, text_slices
 from questline.llm.tables import free_name, read_table, stored
 
 # Symbols: the 256 bytes, then the end of a text, the marks around a spelled word, and the common words.
 END, SPELL, SPELLED, WORDS = 256, 257, 258, 259
 END_WORD = b""
-LOWER_BYTES = np.arange(256, dtype=np.uint8)
-LOWER_BYTES[65:91] += 32
-WORD_BYTES = np.ones(256, bool)
-WORD_BYTES[list(SPACES)] = False
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
+LONG_WORD = 64
 LOOKUP_BITS = 16
 ORDERS = (1, 3)
 GUESSES = len(ORDERS) + 1
-PIECE_SYMBOLS = 4096
+PIECE_SYMBOLS = 2048
 SIDE_BY_SIDE = 32
 SPREAD = np.uint32(0x9E3779B1)
 HELD_IN_TASK = 500_000
@@ -75,7 +75,7 @@ class MixingRules:
 
 
 def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Paths of a Huffman tree: lengths and starts by symbol, then of all paths in a row node codes, bits and log odds."""
+    """Paths of a Huffman tree: lengths and starts by symbol, then of all paths in a row the steps, levels and log odds."""
     size = len(counts)
     heap = [(int(n) + 1, s) for s, n in enumerate(counts)]
     heapq.heapify(heap)
@@ -95,21 +95,73 @@ def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     lengths = np.bincount(owner, minlength=size)
     other = np.zeros(2 * size - 1)
     np.add.at(other, parent, uses)
-    odds = np.log(uses[taken] / (other[parent[taken]] - uses[taken]))
+    odds = np.log(uses[taken] / (other[parent[taken]] - uses[taken])).astype(np.float32)
     nodes = scrambled((parent[taken].astype(np.uint64) + np.uint64(1)) * BASE) >> np.uint64(32)
-    return lengths, np.cumsum(lengths) - lengths, nodes.astype(np.uint32), side[taken], odds.astype(np.float32)
+    path = np.empty(len(taken), [("node", np.uint32), ("bit", np.uint32)])  # side by side, to be fetched at once
+    path["node"], path["bit"] = nodes, side[taken]
+    return lengths, np.cumsum(lengths) - lengths, path, nearest_levels(odds), odds
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z as small letters."""
+    return data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
+
+
+class Words:
+    """The words of consecutive texts with small letters: starts and lengths in bytes, 64-bit codes, and how many each text has."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.data = lowered(data)
+        inside = np.zeros(len(data) + 1, bool)
+        inside[:-1] = (data != 32) & (data - np.uint8(9) > 4)
+        begins = inside[:-1].copy()
+        begins[1:] &= ~inside[:-2]
+        heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+        begins[heads] = inside[heads]
+        last = inside[:-1] & ~inside[1:]
+        last[heads[1:] - 1] = inside[heads[1:] - 1]
+        self.inside = inside[:-1]
+        self.starts = np.flatnonzero(begins)
+        self.sizes = np.flatnonzero(last) + 1 - self.starts
+        self.per_text = np.diff(np.searchsorted(self.starts, offsets))
+        self.codes = self._codes()
+
+    def _codes(self) -> np.ndarray:
+        """Words are read eight bytes at a time; the few very long ones get a digest."""
+        eights = np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        codes = self.sizes.astype(np.uint64)
+        left, done = np.arange(len(codes)), 0
+        while len(left) and done < LONG_WORD:
+            part = eights[self.starts[left] + done] & FIRST_BYTES[np.minimum(self.sizes[left] - done, 8)]
+            codes[left] = scrambled(codes[left] * BASE + part)
+            done += 8
+            left = left[self.sizes[left] > done]
+        for k in left.tolist():
+            word = self.data[self.starts[k]:self.starts[k] + self.sizes[k]]
+            codes[k] = int.from_bytes(blake2b(word, digest_size=8).digest())
+        return codes
+
+    def tokens(self) -> pa.Array:
+        """The words themselves, each text followed by an empty one for its end."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts] = 1
+        edges[self.starts + self.sizes] -= 1
+        letters = self.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+        sizes = np.insert(self.sizes, np.cumsum(self.per_text), 0)
+        ends = np.cumsum(np.concatenate([[0], sizes])).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
 
 
 class Alphabet:
     """The words with symbols of their own, found by their codes; any other word is spelled."""
 
     def __init__(self, words: list[bytes]):
-        data = np.frombuffer(b"".join(words), np.uint8)
-        codes, _ = word_codes(data, np.cumsum([0, *map(len, words)]))
+        codes = Words(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])).codes
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
         # Where to look for a code by its first bits: most words are told apart at the first look.
         self.first = np.searchsorted(self.codes, np.arange(1 << LOOKUP_BITS, dtype=np.uint64) << np.uint64(64 - LOOKUP_BITS))
+        self.scrambled = scrambled((np.arange(WORDS + len(words), dtype=np.uint64) + np.uint64(1)) * BASE)
 
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         """The symbol of each word, 0 for words without one."""
@@ -126,96 +178,118 @@ class Alphabet:
         return found
 
 
-def symbols_of(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+def symbols_of(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet,
+               words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of consecutive texts, each closed by an end, and the place of each symbol in its text."""
-    codes, per_text = word_codes(data, offsets)
-    starts, sizes = word_spans(data, offsets)
-    known = alphabet.symbols(codes)
+    words = words or Words(data, offsets)
+    known = alphabet.symbols(words.codes)
     spelled = known == 0
-    lengths = np.where(spelled, sizes + 2, 1)
+    lengths = np.where(spelled, words.sizes + 2, 1)
     ends = np.cumsum(lengths)
     # An end follows the last word of each text, so every earlier text moves a word by one.
-    text_ends = np.concatenate([[0], ends])[np.cumsum(per_text)] + np.arange(len(per_text))
-    places = ends - lengths + np.repeat(np.arange(len(per_text)), per_text)
-    symbols = np.empty(int(text_ends[-1]) + 1 if len(text_ends) else 0, np.uint32)
-    symbols[text_ends] = END
-    symbols[places[~spelled]] = known[~spelled]
-    first, size = places[spelled], sizes[spelled]
-    symbols[first], symbols[first + size + 1] = SPELL, SPELLED
-    inner = np.arange(int(size.sum()))
-    before = np.cumsum(size) - size
-    symbols[inner + np.repeat(first + 1 - before, size)] = LOWER_BYTES[data[inner + np.repeat(starts[spelled] - before, size)]]
+    texts = np.arange(len(words.per_text))
+    text_ends = np.concatenate([[0], ends])[np.cumsum(words.per_text)] + texts
+    places = ends - lengths + np.repeat(texts, words.per_text)
+    size = int(text_ends[-1]) + 1 if len(text_ends) else 0
+    symbols, letters = np.empty(size, np.uint32), np.ones(size, bool)
+    known[spelled] = SPELL
+    closed = places[spelled] + words.sizes[spelled] + 1
+    for at, symbol in ((text_ends, END), (places, known), (closed, SPELLED)):
+        symbols[at], letters[at] = symbol, False
+    # Letters of spelled words stand in the same order in the texts and among the symbols.
+    spans = np.diff(words.starts, append=len(data))
+    within = np.zeros(len(data), bool)
+    within[len(data) - int(spans.sum()):] = np.repeat(spelled, spans)
+    symbols[letters] = words.data[within & words.inside]
     per_text_symbols = np.diff(text_ends, prepend=-1)
-    return symbols, np.arange(len(symbols)) - np.repeat(text_ends + 1 - per_text_symbols, per_text_symbols)
+    return symbols, np.arange(size) - np.repeat(text_ends + 1 - per_text_symbols, per_text_symbols)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length in bytes of every word of consecutive texts."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = WORD_BYTES[data]
-    begins = inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[heads] = inside[heads]
-    last = inside[:-1] & ~inside[1:]
-    last[heads[1:] - 1] = inside[heads[1:] - 1]
-    starts = np.flatnonzero(begins)
-    return starts, np.flatnonzero(last) + 1 - starts
-
-
-def context_hashes(symbols: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+def context_hashes(symbols: np.ndarray, place: np.ndarray, alphabet: Alphabet) -> list[np.ndarray]:
     """For every symbol a hash of each context before it; none reaches into the text before."""
-    codes = scrambled((symbols.astype(np.uint64) + np.uint64(1)) * BASE)
+    codes, heads = alphabet.scrambled.take(symbols), np.flatnonzero(place == 0)
     rolling, out = np.zeros(len(symbols), np.uint64), []
     for back, factor in enumerate(np.cumprod(np.full(max(ORDERS), BASE, np.uint64)), 1):
         before = np.zeros(len(symbols), np.uint64)
-        before[back:] = codes[:-back] * factor
-        before[place < back] = 0
-        rolling = rolling + before
+        np.multiply(codes[:-back], factor, out=before[back:])
+        for k in range(back):
+            before[heads[heads < len(before) - k] + k] = 0
+        rolling += before
         if back in ORDERS:
-            out.append(rolling)
+            out.append((rolling >> np.uint64(32)).astype(np.uint32))
     return out
 
 
 class Decisions:
     """All decisions of consecutive texts, worked out a piece at a time so that the pieces stay in cache."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet, tree: tuple, slot_bits: int):
-        self.lengths, self.starts, self.nodes, self.bits, _ = tree
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet, tree: tuple, slot_bits: int,
+                 words: Words | None = None):
+        self.lengths, self.starts, self.steps, _, _ = tree
         self.slot_bits = slot_bits
-        self.symbols, place = symbols_of(data, offsets, alphabet)
-        self.contexts = [(c >> np.uint64(32)).astype(np.uint32) for c in context_hashes(self.symbols, place)]
-        steps = self.lengths[self.symbols]
+        self.symbols, place = symbols_of(data, offsets, alphabet, words)
+        self.contexts = context_hashes(self.symbols, place, alphabet)
+        steps = self.lengths.take(self.symbols)
         self.ends = np.cumsum(steps)
         self.per_text = np.add.reduceat(steps, np.flatnonzero(place == 0)) if len(steps) else steps
 
     def __len__(self) -> int:
         return int(self.ends[-1]) if len(self.ends) else 0
 
+    def _cells(self, symbols: np.ndarray, contexts: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Path lengths of symbols, the steps taken in the tree, and under each numbered context the cells of the answers."""
+        shift = np.uint32(31 - self.slot_bits)
+        steps = self.lengths.take(symbols)
+        at = np.repeat(self.starts.take(symbols) - (np.cumsum(steps) - steps), steps)
+        at += np.arange(len(at))
+        taken = self.steps.take(at, mode="clip")
+        node, bits = taken["node"], taken["bit"]
+        cells = []
+        for k, context in contexts.items():
+            cell = np.repeat(context, steps)
+            cell ^= node
+            cell *= SPREAD
+            cell >>= shift
+            cell ^= bits
+            cell |= np.uint32(k << self.slot_bits + 1)
+            cells.append(cell.astype(np.int64))
+        return steps, at, cells
+
     def pieces(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
         """Place of the piece, the steps taken in the tree, and under each context the cell of the answer given.
 
         The two answers to one question have neighbouring cells, which differ in the last bit.
         """
-        shift = np.uint32(31 - self.slot_bits)
         for low in range(0, len(self.symbols), PIECE_SYMBOLS):
             part = slice(low, low + PIECE_SYMBOLS)
-            symbols = self.symbols[part]
-            steps = self.lengths[symbols]
-            first = np.cumsum(steps) - steps
-            at = np.repeat(self.starts[symbols] - first, steps)
-            at += np.arange(len(at))
-            node, bits = self.nodes.take(at), self.bits.take(at)
-            cells = []
-            for k, context in enumerate(self.contexts):
-                cell = np.repeat(context[part], steps)
-                cell ^= node
-                cell *= SPREAD
-                cell >>= shift
-                cell ^= bits
-                cells.append(cell.astype(np.int64) + (k << self.slot_bits + 1))
+            steps, at, cells = self._cells(self.symbols[part], {k: c[part] for k, c in enumerate(self.contexts)})
             yield int(self.ends[low] - steps[0]), at, cells
 
+    def counted(self, *orders: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """How often decisions are met, their steps and cells under the numbered contexts, in no order.
+
+        A symbol that follows the same context many times is worked out once.
+        """
+        keys = self.symbols.astype(np.uint64) << np.uint64(32) | self.contexts[orders[-1]]
+        if len(orders) == 1:
+            keys.sort()
+            others = {}
+        else:
+            order = np.argsort(keys)
+            keys, others = keys[order], {k: self.contexts[k][order] for k in orders[:-1]}
+        fresh = np.ones(len(keys), bool)
+        fresh[1:] = keys[1:] != keys[:-1]
+        for other in others.values():
+            fresh[1:] |= other[1:] != other[:-1]
+        first = np.flatnonzero(fresh)
+        times, keys = np.diff(first, append=len(keys)).astype(np.uint32), keys[first]
+        contexts = {k: c[first] for k, c in others.items()} | {orders[-1]: keys.astype(np.uint32)}
+        symbols = (keys >> np.uint64(32)).astype(np.uint32)
+        for low in range(0, len(symbols), PIECE_SYMBOLS):
+            part = slice(low, low + PIECE_SYMBOLS)
+            steps, at, cells = self._cells(symbols[part], {k: c[part] for k, c in contexts.items()})
+            yield np.repeat(times[part], steps), at, cells
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and ends, and of symbols as rows without a word."""
@@ -228,11 +302,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for data, offsets in text_slices(batch.column(0)):
-            lowered = LOWER_BYTES[data]
-            symbols[:END] += np.bincount(lowered, minlength=END)
+            small = lowered(data)
+            symbols[:END] += np.bincount(small, minlength=END)
             symbols[END] += len(offsets) - 1
             words[END_WORD] += len(offsets) - 1
-            raw = lowered.tobytes()
+            raw = small.tobytes()
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 words.update(raw[a:b].split())
             if len(words) > HELD_IN_TASK:
@@ -247,9 +321,10 @@ def _count_contexts(words: list[bytes], tree: tuple, slot_bits: int):
         held, alphabet = np.zeros(len(ORDERS) << slot_bits + 1, np.uint32), Alphabet(words)
         for batch in batches:
             for data, offsets in text_slices(batch.column(0), 1_000_000):
-                for _, _, cells in Decisions(data, offsets, alphabet, tree, slot_bits).pieces():
-                    for own in cells:
-                        np.add.at(held, own, np.uint32(1))
+                found = Decisions(data, offsets, alphabet, tree, slot_bits)
+                for k in range(len(ORDERS)):
+                    for times, _, (own,) in found.counted(k):
+                        np.add.at(held, own, times)
         yield from _used(held)
     return count
 
@@ -320,15 +395,15 @@ def _count_levels(words: list[bytes], tree: tuple, slot_bits: int, by_cell: np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, alphabet = np.zeros(LEVELS ** GUESSES, np.uint32), Alphabet(words)
-        by_step = nearest_levels(tree[4])
+        by_step, small = tree[3], by_cell.astype(np.uint8)  # small enough to stay in cache
         for batch in batches:
             for data, offsets in text_slices(batch.column(0), 1_000_000):
-                for _, at, cells in Decisions(data, offsets, alphabet, tree, slot_bits).pieces():
+                for times, at, cells in Decisions(data, offsets, alphabet, tree, slot_bits).counted(*range(len(ORDERS))):
                     code = by_step.take(at)
                     for own in cells:
                         code *= LEVELS
-                        code += by_cell.take(own)
-                    np.add.at(held, code, np.uint32(1))
+                        code += small.take(own, mode="clip")
+                    np.add.at(held, code, times)
         yield from _used(held)
 
     return count
@@ -374,10 +449,10 @@ class Scorer:
         self.weights = model.weights.astype(np.float32)
         self.alphabet = Alphabet(model.words)
 
-    def log10_probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, data: np.ndarray, offsets: np.ndarray, words: Words | None = None) -> np.ndarray:
         """The log10 probability of each of consecutive texts, its end included."""
         block, rate = self.model.rules.block, np.float32(self.model.rules.rate)
-        found = Decisions(data, offsets, self.alphabet, self.model.tree, self.model.slot_bits)
+        found = Decisions(data, offsets, self.alphabet, self.model.tree, self.model.slot_bits, words)
         rows = np.zeros((GUESSES + 1, len(found) + block), np.float32)  # guesses for the answer given, their gated mix
         for begin, at, cells in found.pieces():
             part = rows[:, begin:begin + len(at)]
@@ -385,8 +460,10 @@ class Scorer:
             for k, own in enumerate(cells, 1):
                 self.odds.take(own, out=part[k], mode="clip")
             # Nearly always every context has an opinion; the other gates are then put right.
-            np.dot(self.weights[-1], part[:GUESSES], out=part[GUESSES])
-            silent = np.flatnonzero((part[1:GUESSES] == 0).any(axis=0))
+            np.multiply(part[0], self.weights[-1, 0], out=part[GUESSES])
+            for k in range(1, GUESSES):
+                part[GUESSES] += part[k] * self.weights[-1, k]
+            silent = np.flatnonzero(np.multiply.reduce(part[1:GUESSES], axis=0) == 0)
             if len(silent):
                 x = part[:GUESSES, silent]
                 part[GUESSES, silent] = np.einsum("ji,ij->j", self.weights[np.count_nonzero(x[1:], axis=0)], x)
@@ -414,12 +491,12 @@ class Scorer:
                 x[:, row, left[row]:], odds[row, left[row]:] = 0, SURE
             own = refined[:len(at)]
             odds += np.matmul(own, x.swapaxes(0, 1))[:, 0]
-            np.clip(odds, -SURE, SURE, out=odds)
+            np.maximum(odds, -SURE, out=odds)
             against = np.exp(np.negative(odds, out=odds), out=odds)
             chance = 1 / (1 + against)
             against *= chance
             own[:, 0] += rate * np.vecdot(against, x).T
-            total[:len(at)] += np.log(chance, out=chance).sum(axis=1, dtype=np.float64)
+            total[:len(at)] += np.log(chance, out=chance).sum(axis=1)
             going = int(np.count_nonzero(left > block))
             at, left = at[:going] + block, left[:going] - block
 
@@ -444,7 +521,7 @@ def train(docs: DataFrame, text: str = "text", rules: MixingRules = MixingRules(
     tree, bits = code_tree(histogram), rules.slot_bits(total)
     counts = _summed(docs, text, _count_contexts(words, tree, bits), len(ORDERS) << bits + 1)
     met = _summed(docs, text, _count_levels(words, tree, bits, opinions(guesses(counts, own=1))), LEVELS ** GUESSES)
-    level, met_steps = nearest_levels(tree[4]), np.repeat(histogram + 1, tree[0])
+    level, met_steps = tree[3], np.repeat(histogram + 1, tree[0])
     uses = np.bincount(level, met_steps, minlength=LEVELS)
     first_odds = np.bincount(level, met_steps * tree[4], minlength=LEVELS) / np.maximum(uses, 1)
     return MixingModel(words, tree, bits, guesses(counts).astype(np.float16), fitted_weights(met, first_odds), rules), worded
@@ -459,26 +536,24 @@ def _score_udf(model: MixingModel, common: dict[bytes, float]):
 
     @F.arrow_udf(SCORED_TYPE)
     def score(column: pa.Array) -> pa.Array:
-        scorer, scores, sizes, rows, rare, ends = Scorer(model), [np.zeros(0)], [np.zeros(0, np.int64)], [], [], [0]
-        for data, offsets in text_slices(column, 1_000_000):
-            scores.append(scorer.log10_probabilities(data, offsets))
-            sizes.append(np.diff(offsets))
-            raw = LOWER_BYTES[data].tobytes()
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                words = raw[a:b].split()
-                words.append(END_WORD)
-                logs = list(map(common.get, words))
-                if None in logs:
-                    rare += [w for w, known in zip(words, logs) if known is None]
-                    logs = [known for known in logs if known is not None]
-                rows.append((len(words), len(logs), sum(logs)))
-                ends.append(len(rare))
-        n_tokens, n_common, logs = zip(*rows) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(scores)), pa.array(np.concatenate(sizes)), pa.array(n_tokens, pa.int64()),
-             pa.array(n_common, pa.int64()), pa.array(logs, pa.float64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary()))],
-            names=["score", "n_bytes", "n_tokens", "n_common", "common_logs", "rare"])
+        scorer, listed = Scorer(model), pa.array(common, pa.binary())
+        log_counts = np.array([*common.values(), 0.0])  # the last for words that are not listed
+
+        def scored(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+            words = Words(data, offsets)
+            tokens, n_tokens = words.tokens(), words.per_text + 1
+            found = pc.index_in(tokens, value_set=listed).fill_null(len(listed)).to_numpy()
+            owner, rare = np.repeat(np.arange(len(n_tokens)), n_tokens), found == len(listed)
+            n_rare = np.bincount(owner[rare], minlength=len(n_tokens))
+            return pa.StructArray.from_arrays(
+                [pa.array(scorer.log10_probabilities(data, offsets, words)), pa.array(np.diff(offsets)), pa.array(n_tokens),
+                 pa.array(n_tokens - n_rare), pa.array(np.bincount(owner, log_counts[found], len(n_tokens)), pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32()),
+                                          tokens.filter(pa.array(rare)))],
+                names=["score", "n_bytes", "n_tokens", "n_common", "common_logs", "rare"])
+
+        parts = [scored(*part) for part in text_slices(column, 1_000_000)]
+        return pa.concat_arrays(parts or [scored(np.zeros(0, np.uint8), np.zeros(1, np.int64))])
 
     return score.asNondeterministic()
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from questline.llm.context_mixing import (
-    END, GUESSES, LEAN, ORDERS, SPELL, SPELLED, WORDS, Alphabet, Decisions, MixingRules, Scorer, code_tree, guesses, score_texts,
-    symbols_of, train)
+    END, GUESSES, LEAN, ORDERS, SPELL, SPELLED, WORDS, Alphabet, Decisions, MixingRules, Scorer, Words, code_tree, guesses,
+    score_texts, symbols_of, train)
 from questline.llm.shingles import text_slices
 
 random = Random(9)
@@ -114,3 +114,26 @@ def test_symbols_equal_those_of_a_word_by_word_reading():
 def test_common_symbols_have_short_paths():
     lengths, *_ = code_tree(np.array([100, 1, 1, 50, 10]))
     assert lengths.tolist()[0] == 1 and sum(2.0 ** -lengths) == 1
+
+
+def test_decisions_met_often_are_worked_out_once_and_counted_in_full(trained):
+    model, _ = trained
+    parts = [b"", b"W1 zz  a\x00", b"a" * 200, b"w1 w2 w1 w2 w1", b"w1 w2 w1 w2 w1"] * 3
+    found = Decisions(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]),
+                      Alphabet(model.words), model.tree, model.slot_bits)
+    every = Counter(row for _, at, cells in found.pieces() for row in zip(at.tolist(), *(c.tolist() for c in cells)))
+    grouped, worked_out = Counter(), 0
+    for times, at, cells in found.counted(*range(len(ORDERS))):
+        worked_out += len(at)
+        for n, *row in zip(times.tolist(), at.tolist(), *(c.tolist() for c in cells)):
+            grouped[tuple(row)] += n
+    assert grouped == every and worked_out < len(found) / 2
+
+
+def test_words_are_those_of_a_plain_split():
+    parts = [b"", b"Ab  cd\n", "É".encode() + b"x" * 70 + b" " + b"x" * 71, b"a\x00", b"a", b"\t", b"ab"]
+    words = Words(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    expected = [part.lower().split() for part in parts]
+    assert words.tokens().to_pylist() == sum(([*own, b""] for own in expected), [])
+    codes = dict(zip(sum(expected, []), words.codes.tolist()))
+    assert len(set(codes.values())) == len(codes) and words.codes[0] == words.codes[-1]
